@@ -243,3 +243,282 @@ def dated_status_pivot_inactive(
 ) -> DataFrame:
     """Era-by-status cross-tab of the inactive benefit list, with grand totals."""
     return load_report(spark, data_dir, params).dated_status_pivot_inactive
+
+
+# ---- quality counters and notes ------------------------------------------------------
+def visit_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, blank-code, guest and duplicate counters of the visit report."""
+    return vis.visit_quality_counts(vis.clean_visit_rows(_read(spark, data_dir, "guest_visits")))
+
+
+def _invoice_counts(r: LapseReport) -> DataFrame:
+    colliding = inv.colliding_invoice_numbers(r.clean_invoices)
+    return qa.invoice_quality_counts(r.raw_invoices, r.best_visits, r.clean_invoices, colliding)
+
+
+def invoice_quality_counts(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Counters of the invoicing report's cleaning stages."""
+    return _invoice_counts(load_report(spark, data_dir, params))
+
+
+def benefit_match_counts(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Counters of benefit matching, visit gaps and the inclusion split."""
+    r = load_report(spark, data_dir, params)
+    return qa.benefit_match_counts(r.raw_benefits, r.decided, params)
+
+
+def run_counters(r: LapseReport) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three one-row counter tables of a report run."""
+    return (
+        vis.visit_quality_counts(r.visit_rows),
+        _invoice_counts(r),
+        qa.benefit_match_counts(r.raw_benefits, r.decided, r.params),
+    )
+
+
+def metric_value_table(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Every counter of a run as (Metric, Value) text rows."""
+    r = load_report(spark, data_dir, params)
+    has_guest = str("guest_code" in r.raw_benefits.columns)
+    return qa.metric_value_table(*run_counters(r), extra={"benefit_has_guest_code": has_guest})
+
+
+def guest_count_integrity(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Distinct guests of the inactivity list never exceed those of the visit report."""
+    r = load_report(spark, data_dir, params)
+    return qa.guest_count_integrity(r.inactive_decided, vis.visit_quality_counts(r.visit_rows))
+
+
+def rule_split_counts(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Inactivity-list invoices, guests and balance per inclusion reason."""
+    return qa.rule_split_counts(load_report(spark, data_dir, params).inactive_decided)
+
+
+def missing_visit_sample(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """First 15 scoped guests without a usable visit date, and how many more there are."""
+    return qa.missing_visit_sample(load_report(spark, data_dir, params).decided)
+
+
+def quality_notes(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Warnings and errors derived from a run's counters, one row per triggered condition."""
+    from lapsewatch.operators.notes import quality_notes as notes
+
+    r = load_report(spark, data_dir, params)
+    visits, invoices, benefits = run_counters(r)
+    sample = qa.missing_visit_sample(r.decided)
+    integrity = qa.guest_count_integrity(r.inactive_decided, visits)
+    return notes(visits, invoices, benefits, integrity, sample, r.key_mode)
+
+
+# ---- diagnostics ---------------------------------------------------------------------
+def exact_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of invoicing rows repeated exactly, with their first line and size."""
+    return inv.exact_repeat_groups(_read(spark, data_dir, "package_invoices"))
+
+
+def colliding_invoice_numbers(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Invoice numbers held by two or more scoped guests."""
+    return inv.colliding_invoice_numbers(load_report(spark, data_dir, params).clean_invoices)
+
+
+def ambiguous_invoice_rows(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Scoped invoice rows whose number collides across guests."""
+    r = load_report(spark, data_dir, params)
+    colliding = inv.colliding_invoice_numbers(r.clean_invoices).select("invoice_no")
+    return r.clean_invoices.join(colliding, "invoice_no", "left_semi").select(
+        "guest_code", "invoice_no", "package_name", "line_no"
+    )
+
+
+def out_of_scope_invoices(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Invoice guests absent from the visit report, with their invoice rows."""
+    r = load_report(spark, data_dir, params)
+    deduped = inv.drop_exact_repeats(r.raw_invoices).withColumn("guest_code", clean_code("guest_code"))
+    return inv.out_of_scope_guests(deduped, r.best_visits)
+
+
+def future_visit_rows(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Scoped invoices whose guest's chosen visit lies after today."""
+    d = load_report(spark, data_dir, params).decided
+    return d.where(F.col("visit_date") > F.lit(params.today)).select(
+        "guest_code", "invoice_no", F.col("visit_date").alias("reported_visit")
+    )
+
+
+def visit_fallback_rows(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Scoped invoices whose activity date fell back to the package creation date."""
+    d = load_report(spark, data_dir, params).decided
+    visit = F.col("visit_date")
+    future = visit > F.lit(params.today)
+    return d.where(visit.isNull() | future).select(
+        "guest_code",
+        "invoice_no",
+        "package_start_date",
+        F.when(future, F.lit("future")).otherwise(F.lit("missing")).alias("reason"),
+    )
+
+
+def unmatched_invoices(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Scoped invoices without a usable benefit balance, and why."""
+    d = load_report(spark, data_dir, params).decided
+    no_lines = F.col("invoice_no").isNull() | (F.coalesce(F.col("benefit_lines"), F.lit(0)) == 0)
+    return d.where(F.col("balance_sessions").isNull()).select(
+        "guest_code",
+        "invoice_no",
+        F.when(no_lines, F.lit("no_lines")).otherwise(F.lit("unreadable_balance")).alias("cause"),
+    )
+
+
+def blank_name_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose package-name key collapses to 'nan' or '' in either export."""
+    def count(table: str, source: str) -> DataFrame:
+        rows = _read(spark, data_dir, table).select(name_key("package_name").alias("name_key"))
+        return (
+            rows.where(F.col("name_key").isin("nan", ""))
+            .groupBy("name_key")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(source).alias("source"), "name_key", "rows")
+        )
+
+    return count("package_invoices", "invoices").unionByName(count("benefit_lines", "benefits"))
+
+
+def mixed_null_balance_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(guest, invoice) keys mixing readable and unreadable balances."""
+    return ben.mixed_null_balance_keys(ben.clean_benefit_lines(_read(spark, data_dir, "benefit_lines")))
+
+
+def largest_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top twenty guests by benefit lines, with their share of all lines."""
+    return ben.largest_guests(ben.clean_benefit_lines(_read(spark, data_dir, "benefit_lines")), 20)
+
+
+def category_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services listed more than once in the category table, with the winning category."""
+    cats = _read(spark, data_dir, "service_categories")
+    return cat.category_duplicates(cats, cat.service_category_dim(cats))
+
+
+def visit_duplicate_guests(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Guests listed more than once in the visit report, with what the rows disagree on."""
+    rows = vis.clean_visit_rows(_read(spark, data_dir, "guest_visits"))
+    return vis.visit_duplicate_guests(rows, params.today)
+
+
+def status_disagreement(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Scoped invoices whose benefit status contradicts the invoicing status."""
+    from lapsewatch.functions import is_blank, unicode_trim
+
+    d = load_report(spark, data_dir, params).decided
+    b, i = F.col("benefit_status"), F.col("status")
+    differs = F.lower(unicode_trim(b)) != F.lower(unicode_trim(i))
+    return d.where(~is_blank(b) & ~is_blank(i) & differs).select(
+        "guest_code", "invoice_no", b.alias("benefit_status"), i.alias("invoice_status")
+    )
+
+
+def package_name_mismatches(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Scoped invoices whose benefit lines name another package."""
+    r = load_report(spark, data_dir, params)
+    invoices = r.clean_invoices.where(F.col("invoice_no").isNotNull()).select(
+        "guest_code", "invoice_no", name_key("package_name").alias("invoice_key")
+    )
+    lines = r.benefit_lines.where(F.col("invoice_no").isNotNull()).select("guest_code", "invoice_no", "name_key")
+    return (
+        invoices.join(lines, ["guest_code", "invoice_no"], "inner")
+        .groupBy("guest_code", "invoice_no", "invoice_key")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("name_key") != F.col("invoice_key")).alias("differing_lines"),
+        )
+        .where(F.col("differing_lines") > 0)
+    )
+
+
+def orphan_benefit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benefit lines whose (guest, invoice) appears nowhere in the invoicing report."""
+    lines = ben.clean_benefit_lines(_read(spark, data_dir, "benefit_lines")).where(F.col("invoice_no").isNotNull())
+    invoices = inv.clean_invoice_rows(_read(spark, data_dir, "package_invoices")).select("guest_code", "invoice_no")
+    return lines.join(invoices, ["guest_code", "invoice_no"], "left_anti").select("line_no", "guest_code", "invoice_no")
+
+
+# ---- reconciliation with the package register --------------------------------------------
+def reconcile_control_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Package keys on exactly one side of the full list and the package register.
+
+    The full list's (guest, invoice) keys are those of its invoice grain, so the
+    set is taken there, before the benefit-line expansion.
+    """
+    r = load_report(spark, data_dir, params)
+    return qa.reconcile_keys(r.decided, _read(spark, data_dir, "package_register"))
+
+
+def control_list_subset(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Key-set sizes and differences between the report's lists and the package register."""
+    r = load_report(spark, data_dir, params)
+    return qa.control_list_subset(r.decided, r.inactive_decided, _read(spark, data_dir, "package_register"))
+
+
+# ---- what-if and breakdown runs --------------------------------------------------------
+def threshold_sweep(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Inactivity-list sizes for thresholds of 30 to 365 days."""
+    from lapsewatch.plans import whatif
+
+    return whatif.threshold_sweep(load_report(spark, data_dir, params))
+
+
+def as_of_snapshots(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Inactivity-list sizes as of each month start from January to July 2026."""
+    from lapsewatch.plans import whatif
+
+    return whatif.as_of_snapshots(load_report(spark, data_dir, params), whatif.month_starts(2026, 1, 7))
+
+
+def report_all_locations(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Invoice-grain inactivity list of every location at once, each scoped by its own visits."""
+    return load_report(spark, data_dir, params, scope=("location_code",)).inactivity_invoices
+
+
+def inactivity_by_location(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Inactivity-list counts per location of the chosen visit row and per reason."""
+    from lapsewatch.plans import whatif
+
+    return whatif.inactivity_by_location(load_report(spark, data_dir, params))
+
+
+def inactive_days_histogram(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Scoped invoices per 30-day bucket of inactive days."""
+    from lapsewatch.plans import whatif
+
+    return whatif.inactive_days_histogram(load_report(spark, data_dir, params))
+
+
+def idle_balance_by_category(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Unused sessions of quiet guests with active packages, per treatment category."""
+    from lapsewatch.params import REASON_ACTIVE_UNUSED
+    from lapsewatch.plans import whatif
+
+    return whatif.idle_balance_by_category(load_report(spark, data_dir, params), REASON_ACTIVE_UNUSED)
+
+
+def contact_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """One call-list row per quiet guest."""
+    from lapsewatch.plans import whatif
+
+    return whatif.contact_list(load_report(spark, data_dir, params))
+
+
+def approx_guests_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct guests per visit-export location."""
+    from lapsewatch.plans import whatif
+
+    return whatif.approx_guests_per_location(vis.clean_visit_rows(_read(spark, data_dir, "guest_visits")))
+
+
+def approx_inactive_days_quantiles(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """Approximate inactive-day percentiles per inclusion outcome."""
+    from lapsewatch.plans import whatif
+
+    return whatif.inactive_days_quantiles(load_report(spark, data_dir, params))

@@ -43,10 +43,11 @@ def effective_status(benefit_status: Column, invoice_status: Column) -> Column:
     return F.when(s.isNull() | (t == F.lit("")) | (F.lower(t) == F.lit("inactive")), F.lit(CLOSED)).otherwise(s)
 
 
-def match_reason(status: Column, balance: Column, inactive_days: Column, threshold: int) -> Column:
+def match_reason(status: Column, balance: Column, inactive_days: Column, threshold: int | Column) -> Column:
     """Inclusion reason: redeemed-and-quiet wins over active-but-quiet; otherwise null."""
     s = F.lower(unicode_trim(status))
-    quiet = inactive_days >= F.lit(threshold)
+    thr = threshold if isinstance(threshold, Column) else F.lit(threshold)
+    quiet = inactive_days >= thr
     return (
         F.when((s == F.lit("closed")) & (balance == F.lit(0.0)) & quiet, F.lit(REASON_REDEEMED))
         .when((s == F.lit("active")) & quiet, F.lit(REASON_ACTIVE_UNUSED))
@@ -64,15 +65,22 @@ def attach_totals(scoped: DataFrame, totals: DataFrame, mode: KeyMode) -> DataFr
     return left.join(totals, keys, "left")
 
 
-def decide(grain: DataFrame, params: ReportParams, threshold: int | None = None) -> DataFrame:
+def decide(
+    grain: DataFrame,
+    params: ReportParams,
+    threshold: int | Column | None = None,
+    today: Column | None = None,
+) -> DataFrame:
     """Apply the visit fallback, inactive-day count, status and inclusion rules.
 
     ``grain`` carries the chosen ``visit_date``, ``package_start_date``, ``status``,
     ``benefit_status`` and ``balance_sessions``.  A visit after today is a data
     error and is blanked; a missing visit falls back to the package creation date.
+    ``threshold`` and ``today`` may be columns, for what-if runs over several values.
     """
     thr = params.threshold_days if threshold is None else threshold
-    today = F.lit(params.today)
+    thr = thr if isinstance(thr, Column) else F.lit(thr)
+    today = F.lit(params.today) if today is None else today
     visit = F.col("visit_date")
     last = F.coalesce(F.when(~(visit > today), visit), F.col("package_start_date"))
     days = whole_days_between(last, today)
@@ -82,7 +90,7 @@ def decide(grain: DataFrame, params: ReportParams, threshold: int | None = None)
         .withColumn("inactive_days", days)
         .withColumn(
             "customer_activity",
-            F.when(F.col("inactive_days") >= F.lit(thr), F.lit(INACTIVE)).otherwise(F.lit(ACTIVE)),
+            F.when(F.col("inactive_days") >= thr, F.lit(INACTIVE)).otherwise(F.lit(ACTIVE)),
         )
         .withColumn("effective_status", eff)
         .withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import clean_code, parse_mixed_date
@@ -27,7 +27,7 @@ def clean_visit_rows(visits: DataFrame) -> DataFrame:
 
 
 def best_visit_per_guest(
-    visit_rows: DataFrame, today: dt.datetime, scope: Sequence[str] = ()
+    visit_rows: DataFrame, today: dt.datetime | Column, scope: Sequence[str] = ()
 ) -> DataFrame:
     """One row per guest (within each scope value): the latest visit not after today.
 
@@ -35,7 +35,7 @@ def best_visit_per_guest(
     rows.  Ties go to the smallest ``line_no``.
     """
     d = F.col("last_visit_date")
-    valid = d.isNotNull() & (d <= F.lit(today))
+    valid = d.isNotNull() & (d <= (today if isinstance(today, Column) else F.lit(today)))
     rows = visit_rows.where(F.col("guest_code").isNotNull())
     order = [valid.desc(), F.when(valid, d).desc_nulls_last(), F.col("line_no").asc()]
     return first_per_key(rows, [*scope, "guest_code"], order)

@@ -522,3 +522,149 @@ def approx_inactive_days_quantiles(
     from lapsewatch.plans import whatif
 
     return whatif.inactive_days_quantiles(load_report(spark, data_dir, params))
+
+
+# ---- header binding, table choice, export and the end-to-end run ---------------------------
+def bind_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binding of each export's headers to its report schema's logical fields.
+
+    Raises :class:`ReportValidationError` naming the export and its columns when a
+    required field has no header.  Only the exports' schemas are read.
+    """
+    from lapsewatch.sources.schemas import BENEFIT_SCHEMA, INVOICE_SCHEMA, VISIT_SCHEMA, bind_export
+
+    rows = []
+    for table, schema in (
+        ("guest_visits", VISIT_SCHEMA),
+        ("package_invoices", INVOICE_SCHEMA),
+        ("benefit_lines", BENEFIT_SCHEMA),
+    ):
+        rows += bind_export(_read(spark, data_dir, table), schema, table).binding_rows()
+    return spark.createDataFrame(rows, "report string, field string, column string, required boolean")
+
+
+def pick_best_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each report schema, the export table (among all tables of the folder) that covers it best.
+
+    Every table of the folder is a candidate for every report, the way a
+    workbook's sheets are; the chosen table, its bound columns and the number of
+    candidates checked are reported.
+    """
+    from lapsewatch.sources.exports import EXPORT_TABLES
+    from lapsewatch.sources.schemas import REPORT_SCHEMAS, pick_best_table
+
+    candidates = {stem: _read(spark, data_dir, stem) for stem in EXPORT_TABLES.values()}
+    rows = []
+    for report, schema in REPORT_SCHEMAS.items():
+        chosen = pick_best_table(candidates, schema)
+        rows.append(
+            (report, chosen.table_name, len(schema.fields), len(chosen.columns), ", ".join(sorted(chosen.columns)))
+        )
+    return spark.createDataFrame(
+        rows, "report string, table_name string, fields bigint, bound_fields bigint, bound string"
+    )
+
+
+def export_report_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: ReportParams = REPORT_PARAMS,
+) -> DataFrame:
+    """Write every report table to its own folder under ``out_dir`` and list what was written.
+
+    Without ``out_dir`` the tables go to a fresh folder under the session's
+    checkpoint folder.
+    """
+    from lapsewatch.plans.export import report_tables, write_tables, written_summary
+    from lapsewatch.session import new_work_dir
+
+    report = load_report(spark, data_dir, params, persist=True)
+    try:
+        written = write_tables(spark, report_tables(report), out_dir or new_work_dir(spark, "report"))
+    finally:
+        report.release()
+    return written_summary(spark, written)
+
+
+def build_lapse_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: ReportParams = REPORT_PARAMS,
+) -> DataFrame:
+    """End-to-end run: read and bind the exports, build and write every table, return the inactivity list.
+
+    Headers are bound first (a missing required field fails before any data is
+    read), whole-cell NA words become nulls, every list, rollup and counter
+    table is written under ``out_dir`` (replacing earlier content), and the
+    written inactivity list is returned.
+    """
+    from lapsewatch.plans.export import bound_report_inputs, report_tables, write_tables
+    from lapsewatch.session import new_work_dir
+
+    inputs = bound_report_inputs(spark, data_dir)
+    report = LapseReport(
+        inputs["visits"], inputs["invoices"], inputs["benefits"], inputs["categories"], params, persist=True
+    )
+    target = out_dir or new_work_dir(spark, "report")
+    try:
+        written = write_tables(spark, report_tables(report), target)
+    finally:
+        report.release()
+    path = next(w.path for w in written if w.table_name == "inactivity_list")
+    return spark.read.parquet(path)
+
+
+# ---- continuous and incremental runs ---------------------------------------------------------
+# Each run keeps its checkpoint and tables in a fresh folder under the session's
+# checkpoint folder; pass ``state_dir`` to resume an earlier run instead.
+def _state_dir(spark: SparkSession, purpose: str, state_dir: str | None) -> str:
+    from lapsewatch.session import new_work_dir
+
+    return state_dir or new_work_dir(spark, purpose)
+
+
+def stream_latest_visits(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """Best visit per guest maintained while the visit export streams in."""
+    from lapsewatch.streaming.visits import BEST_VISIT_COLUMNS
+    from lapsewatch.streaming.visits import stream_latest_visits as run
+
+    table = run(spark, data_dir, _state_dir(spark, "stream-visits", state_dir), params.today)
+    return table.read().select(*BEST_VISIT_COLUMNS)
+
+
+def incremental_visit_merge(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """Best visit per guest maintained by merging the visit export one export day at a time."""
+    from lapsewatch.streaming.visits import BEST_VISIT_COLUMNS
+    from lapsewatch.streaming.visits import incremental_visit_merge as run
+
+    table = run(spark, _read(spark, data_dir, "guest_visits"), _state_dir(spark, "merge-visits", state_dir), params.today)
+    return table.read().select(*BEST_VISIT_COLUMNS)
+
+
+def stream_invoice_dedup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Invoicing rows without their exact repeats, emitted as the export streams in."""
+    from lapsewatch.streaming.invoices import stream_invoice_dedup as run
+
+    return run(spark, data_dir, _state_dir(spark, "stream-invoices", state_dir))
+
+
+def stream_benefit_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Benefit totals per (guest, invoice) maintained while benefit lines stream in."""
+    from lapsewatch.streaming.benefits import stream_benefit_totals as run
+
+    return run(spark, data_dir, _state_dir(spark, "stream-benefits", state_dir)).read()
+
+
+def stream_inactivity_list(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """Invoice-grain inactivity list maintained while all three exports stream in."""
+    from lapsewatch.streaming.inactivity import stream_inactivity_list as run
+
+    return run(spark, data_dir, _state_dir(spark, "stream-inactivity", state_dir), params).current_list()

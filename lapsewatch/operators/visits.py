@@ -41,6 +41,30 @@ def best_visit_per_guest(
     return first_per_key(rows, [*scope, "guest_code"], order)
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def visit_choice(today: dt.datetime | Column) -> Column:
+    """Sortable struct whose minimum over a guest's rows is the best visit row.
+
+    Rows dated on or before today come first, the latest of them first; undated
+    or future rows follow; ties go to the smallest ``line_no``.  Being an
+    ordinary ``min``, the choice combines across partitions, micro-batches and
+    incremental loads in any order.
+    """
+    d = F.col("last_visit_date")
+    valid = d.isNotNull() & (d <= (today if isinstance(today, Column) else F.lit(today)))
+    recency = -F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), d)
+    return F.struct(
+        F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("_invalid"),
+        F.when(valid, recency).otherwise(F.lit(0)).cast("long").alias("_recency"),
+        F.col("line_no").alias("line_no"),
+        d.alias("last_visit_date"),
+        F.col("phone").alias("phone"),
+        F.col("location_code").alias("location_code"),
+    )
+
+
 def visit_duplicate_guests(visit_rows: DataFrame, today: dt.datetime) -> DataFrame:
     """Guests with two or more visit rows and what those rows disagree on."""
     d = F.col("last_visit_date")

@@ -149,15 +149,20 @@ def _describe(tables: dict[str, list[str]]) -> str:
     return "; ".join(f"{name}: [{', '.join(cols)}]" for name, cols in tables.items())
 
 
-def bind_export(df: DataFrame, schema: ReportSchema, table_name: str = "") -> BoundExport:
-    """Bind one table; fail naming the export and its columns when a required field is unbound."""
+def bind_export(
+    df: DataFrame, schema: ReportSchema, table_name: str = "", passthrough: tuple[str, ...] = ("line_no",)
+) -> BoundExport:
+    """Bind one table; fail naming the export and its columns when a required field is unbound.
+
+    ``passthrough`` columns (file order, provenance) are carried unchanged when present.
+    """
     bound, missing = schema.resolve(df.columns)
     if missing:
         raise ReportValidationError(
             f"{schema.label}: required field(s) {', '.join(missing)} not found; "
             f"columns of {table_name or 'the table'}: [{', '.join(df.columns)}]"
         )
-    return BoundExport(df, schema, bound, table_name)
+    return BoundExport(df, schema, bound, table_name, passthrough)
 
 
 def pick_best_table(candidates: dict[str, DataFrame], schema: ReportSchema) -> BoundExport:

@@ -2,7 +2,7 @@
 
 from lapsewatch.functions.text import clean_code, name_key, unicode_trim, is_blank
 from lapsewatch.functions.numbers import coerce_number
-from lapsewatch.functions.dates import parse_mixed_date, whole_days_between
+from lapsewatch.functions.dates import parse_mixed_date, whole_days_between, with_parsed_date
 
 __all__ = [
     "clean_code",
@@ -11,5 +11,6 @@ __all__ = [
     "is_blank",
     "coerce_number",
     "parse_mixed_date",
+    "with_parsed_date",
     "whole_days_between",
 ]

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() sees it: Java's Unicode \s plus the
-# four ASCII separator controls (0x1c-0x1f).
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Unicode white space as Python's str.strip() sees it: the Unicode White_Space
+# characters plus the four ASCII separator controls 0x1c-0x1f.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Whole-cell words that mean "no value" in a code column (compared lower-cased).
 NULL_CODE_WORDS = ("nan", "none", "null", "n/a", "na")
@@ -19,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def unicode_trim(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (tabs, newlines, NBSP, ...)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

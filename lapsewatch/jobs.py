@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import clean_code, coerce_number, name_key, parse_mixed_date
+from lapsewatch.functions import clean_code, coerce_number, name_key, with_parsed_date
 from lapsewatch.operators import benefits as ben
 from lapsewatch.operators import categories as cat
 from lapsewatch.operators import invoices as inv
@@ -74,21 +74,15 @@ def normalize_package_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_visit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed last-visit timestamp of every visit row, beside the raw cell."""
     v = _read(spark, data_dir, "guest_visits")
-    return v.select(
-        "line_no",
-        F.col("last_visit_date").alias("last_visit_date_raw"),
-        parse_mixed_date("last_visit_date").alias("last_visit_date"),
-    )
+    raw = v.select("line_no", F.col("last_visit_date").alias("last_visit_date_raw"))
+    return with_parsed_date(raw, "last_visit_date_raw", "last_visit_date")
 
 
 def parse_package_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed package creation timestamp of every invoicing row, beside the raw cell."""
     i = _read(spark, data_dir, "package_invoices")
-    return i.select(
-        "line_no",
-        F.col("package_start_date").alias("package_start_date_raw"),
-        parse_mixed_date("package_start_date").alias("package_start_date"),
-    )
+    raw = i.select("line_no", F.col("package_start_date").alias("package_start_date_raw"))
+    return with_parsed_date(raw, "package_start_date_raw", "package_start_date")
 
 
 def coerce_balance_qty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +94,8 @@ def coerce_balance_qty(spark: SparkSession, data_dir: str) -> DataFrame:
 def era_bucket(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Era label of every invoicing row's package creation date."""
     i = _read(spark, data_dir, "package_invoices")
-    d = parse_mixed_date("package_start_date")
-    return i.select("line_no", d.alias("package_start_date")).withColumn(
+    parsed = with_parsed_date(i.select("line_no", "package_start_date"), "package_start_date")
+    return parsed.withColumn(
         "era", inv.era_label(F.col("package_start_date"), params)
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import clean_code, name_key, parse_mixed_date
+from lapsewatch.functions import clean_code, name_key, with_parsed_date
 from lapsewatch.operators.keys import first_per_key, invoice_key
 from lapsewatch.params import ReportParams
 
@@ -92,8 +92,7 @@ def scope_invoices(
         .join(visits, "guest_code", "inner")
     )
     first = first_per_key(joined, [*scope, "guest_code", "inv_key"], [F.col("line_no").asc()])
-    start = parse_mixed_date("package_start_date")
-    return first.withColumn("package_start_date", start).withColumn(
+    return with_parsed_date(first, "package_start_date").withColumn(
         "package_year_bucket", era_label(F.col("package_start_date"), params)
     )
 
@@ -103,14 +102,9 @@ def first_invoice_per_key(invoice_rows: DataFrame) -> DataFrame:
     rows = invoice_rows.where(F.col("guest_code").isNotNull()).withColumn("inv_key", invoice_key("invoice_no"))
     copies = rows.groupBy("guest_code", "inv_key").agg(F.count(F.lit(1)).alias("copies"))
     first = first_per_key(rows, ["guest_code", "inv_key"], [F.col("line_no").asc()])
-    return first.join(copies, ["guest_code", "inv_key"]).select(
-        "guest_code",
-        "invoice_no",
-        "line_no",
-        "package_name",
-        "status",
-        parse_mixed_date("package_start_date").alias("package_start_date"),
-        "copies",
+    joined = first.join(copies, ["guest_code", "inv_key"])
+    return with_parsed_date(joined, "package_start_date").select(
+        "guest_code", "invoice_no", "line_no", "package_name", "status", "package_start_date", "copies"
     )
 
 

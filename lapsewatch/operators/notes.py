@@ -1,6 +1,6 @@
 """Human-readable notes of a report run, derived from its counters inside Spark.
 
-Each note is a candidate (level, code, count, message) guarded by a condition on
+Each note is a candidate (level, code, rows, message) guarded by a condition on
 the one-row counter tables; the triggered ones are exploded into rows.  Nothing
 is collected to the driver.
 """
@@ -20,7 +20,7 @@ def _note(cond: Column, level: str, code: str, count: Column, *message: Column |
         F.struct(
             F.lit(level).alias("level"),
             F.lit(code).alias("code"),
-            count.cast("long").alias("count"),
+            count.cast("long").alias("rows"),
             F.concat(*[p.cast("string") for p in parts]).alias("message"),
         ),
     )
@@ -34,7 +34,7 @@ def quality_notes(
     sample: DataFrame,
     key_mode: KeyMode,
 ) -> DataFrame:
-    """One row per triggered condition: level ('ERROR'/'WARNING'/'INFO'), code, count, message."""
+    """One row per triggered condition: level (ERROR, WARNING or INFO), code, rows affected, message."""
     row = visits
     for other in (invoices, benefits, integrity):
         row = row.select("*", *[other.select(c).scalar().alias(c) for c in other.columns])

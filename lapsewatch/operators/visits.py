@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import clean_code, parse_mixed_date
+from lapsewatch.functions import clean_code, with_parsed_date
 from lapsewatch.operators.keys import first_per_key
 
 
@@ -17,13 +17,13 @@ def clean_visit_rows(visits: DataFrame) -> DataFrame:
     cols = [
         F.col("line_no"),
         clean_code("guest_code").alias("guest_code"),
-        parse_mixed_date("last_visit_date").alias("last_visit_date"),
+        F.col("last_visit_date"),
     ]
     cols.append(F.col("phone") if "phone" in visits.columns else F.lit(None).cast("string").alias("phone"))
     for extra in ("location_code", "exported_at"):
         if extra in visits.columns:
             cols.append(F.col(extra))
-    return visits.select(*cols)
+    return with_parsed_date(visits.select(*cols), "last_visit_date")
 
 
 def best_visit_per_guest(

@@ -39,8 +39,13 @@ def load_report(
     key_mode: KeyMode | None = None,
     scope: tuple[str, ...] = (),
     persist: bool = False,
+    checkpoint: bool = False,
 ) -> LapseReport:
-    """A report run over the exports stored in ``data_dir``, as stored."""
+    """A report run over the exports stored in ``data_dir``, as stored.
+
+    ``checkpoint`` computes the invoice-grain decision once into the checkpoint
+    folder, for jobs that read it many times.
+    """
     benefits = _read(spark, data_dir, "benefit_lines")
     if key_mode is KeyMode.INVOICE_PACKAGE:
         benefits = benefits.drop("guest_code")
@@ -55,6 +60,7 @@ def load_report(
         key_mode=key_mode,
         scope=scope,
         persist=persist,
+        checkpoint=checkpoint,
     )
 
 
@@ -272,7 +278,7 @@ def run_counters(r: LapseReport) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def metric_value_table(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Every counter of a run as (Metric, Value) text rows."""
-    r = load_report(spark, data_dir, params)
+    r = load_report(spark, data_dir, params, checkpoint=True)
     has_guest = str("guest_code" in r.raw_benefits.columns)
     return qa.metric_value_table(*run_counters(r), extra={"benefit_has_guest_code": has_guest})
 
@@ -297,7 +303,7 @@ def quality_notes(spark: SparkSession, data_dir: str, params: ReportParams = REP
     """Warnings and errors derived from a run's counters, one row per triggered condition."""
     from lapsewatch.operators.notes import quality_notes as notes
 
-    r = load_report(spark, data_dir, params)
+    r = load_report(spark, data_dir, params, checkpoint=True)
     visits, invoices, benefits = run_counters(r)
     sample = qa.missing_visit_sample(r.decided)
     integrity = qa.guest_count_integrity(r.inactive_decided, visits)
@@ -449,7 +455,7 @@ def reconcile_control_list(spark: SparkSession, data_dir: str, params: ReportPar
 
 def control_list_subset(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Key-set sizes and differences between the report's lists and the package register."""
-    r = load_report(spark, data_dir, params)
+    r = load_report(spark, data_dir, params, checkpoint=True)
     return qa.control_list_subset(r.decided, r.inactive_decided, _read(spark, data_dir, "package_register"))
 
 

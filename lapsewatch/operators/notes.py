@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.quality import attach_row
 from lapsewatch.params import KeyMode
 
 
@@ -37,16 +38,12 @@ def quality_notes(
     """One row per triggered condition: level (ERROR, WARNING or INFO), code, rows affected, message."""
     row = visits
     for other in (invoices, benefits, integrity):
-        row = row.select("*", *[other.select(c).scalar().alias(c) for c in other.columns])
+        row = attach_row(row, other)
     sample_text = sample.agg(
-        F.array_join(F.array_sort(F.collect_list("guest_code")), ", ").alias("t"),
-        F.max("n_more").alias("m"),
-    )
-    row = row.select(
-        "*",
-        sample_text.select("t").scalar().alias("_sample"),
-        sample_text.select("m").scalar().alias("_more"),
+        F.array_join(F.array_sort(F.collect_list("guest_code")), ", ").alias("_sample"),
+        F.max("n_more").alias("_more"),
     )
+    row = attach_row(row, sample_text)
     c = F.col
     more = F.when(c("_more") > 0, F.concat(F.lit(", and "), c("_more").cast("string"), F.lit(" more"))).otherwise(F.lit(""))
     colliding = c("invoicing_colliding_invoice_numbers")

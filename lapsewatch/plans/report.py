@@ -4,7 +4,9 @@
 outputs of one run.  Every attribute is a lazy DataFrame built once and shared,
 so the lists, rollups and counters of a run read the same cleaned inputs; with
 ``persist=True`` the invoice-grain decision and the expanded lists are kept
-(memory and disk) for runs that write many outputs.
+(memory and disk) for runs that write many outputs, and with
+``checkpoint=True`` they are computed once into the session's reliable
+checkpoint folder, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -56,6 +58,7 @@ class LapseReport:
         key_mode: KeyMode | None = None,
         scope: Sequence[str] = (),
         persist: bool = False,
+        checkpoint: bool = False,
     ) -> None:
         self.raw_visits = visits
         self.raw_invoices = invoices
@@ -65,9 +68,15 @@ class LapseReport:
         self.key_mode = key_mode or choose_key_mode(benefits.columns, invoices.columns)
         self.scope = tuple(scope)
         self.persist = persist
+        self.checkpoint = checkpoint
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        if self.checkpoint:
+            from lapsewatch.session import checkpoint_root
+
+            checkpoint_root(df.sparkSession)
+            return df.checkpoint(eager=True)
         if self.persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(df)

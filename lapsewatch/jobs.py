@@ -200,49 +200,49 @@ def inactive_days(spark: SparkSession, data_dir: str, params: ReportParams = REP
 # ---- lists and rollups ------------------------------------------------------------
 def build_full_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Every scoped invoice expanded into its benefit lines, with categories and summary."""
-    return load_report(spark, data_dir, params).full_list
+    return load_report(spark, data_dir, params, checkpoint=True).full_list
 
 
 def inactivity_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """The actionable inactivity list at benefit-line grain."""
-    return load_report(spark, data_dir, params).inactivity_list
+    return load_report(spark, data_dir, params, checkpoint=True).inactivity_list
 
 
 def guest_category_summary(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Per guest of the full list: number of distinct categories and their sorted list."""
-    return load_report(spark, data_dir, params).full_category_summary
+    return load_report(spark, data_dir, params, checkpoint=True).full_category_summary
 
 
 def guest_summary_full(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """One row per guest of the full list."""
-    return load_report(spark, data_dir, params).guest_summary_full
+    return load_report(spark, data_dir, params, checkpoint=True).guest_summary_full
 
 
 def guest_summary_inactive(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """One row per guest of the inactivity list."""
-    return load_report(spark, data_dir, params).guest_summary_inactive
+    return load_report(spark, data_dir, params, checkpoint=True).guest_summary_inactive
 
 
 def full_benefit_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """The full list collapsed to one row per (guest, invoice)."""
-    return load_report(spark, data_dir, params).full_benefit_list
+    return load_report(spark, data_dir, params, checkpoint=True).full_benefit_list
 
 
 def full_benefit_list_inactive(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """The inactivity list collapsed to one row per (guest, invoice)."""
-    return load_report(spark, data_dir, params).full_benefit_list_inactive
+    return load_report(spark, data_dir, params, checkpoint=True).full_benefit_list_inactive
 
 
 def dated_status_pivot_full(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Era-by-status cross-tab of the full benefit list, with grand totals."""
-    return load_report(spark, data_dir, params).dated_status_pivot_full
+    return load_report(spark, data_dir, params, checkpoint=True).dated_status_pivot_full
 
 
 def dated_status_pivot_inactive(
     spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS
 ) -> DataFrame:
     """Era-by-status cross-tab of the inactive benefit list, with grand totals."""
-    return load_report(spark, data_dir, params).dated_status_pivot_inactive
+    return load_report(spark, data_dir, params, checkpoint=True).dated_status_pivot_inactive
 
 
 # ---- quality counters and notes ------------------------------------------------------
@@ -498,7 +498,7 @@ def idle_balance_by_category(spark: SparkSession, data_dir: str, params: ReportP
     from lapsewatch.params import REASON_ACTIVE_UNUSED
     from lapsewatch.plans import whatif
 
-    return whatif.idle_balance_by_category(load_report(spark, data_dir, params), REASON_ACTIVE_UNUSED)
+    return whatif.idle_balance_by_category(load_report(spark, data_dir, params, checkpoint=True), REASON_ACTIVE_UNUSED)
 
 
 def contact_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
@@ -579,11 +579,8 @@ def export_report_tables(
     from lapsewatch.plans.export import report_tables, write_tables, written_summary
     from lapsewatch.session import new_work_dir
 
-    report = load_report(spark, data_dir, params, persist=True)
-    try:
-        written = write_tables(spark, report_tables(report), out_dir or new_work_dir(spark, "report"))
-    finally:
-        report.release()
+    report = load_report(spark, data_dir, params, checkpoint=True)
+    written = write_tables(spark, report_tables(report), out_dir or new_work_dir(spark, "report"))
     return written_summary(spark, written)
 
 
@@ -605,13 +602,9 @@ def build_lapse_report(
 
     inputs = bound_report_inputs(spark, data_dir)
     report = LapseReport(
-        inputs["visits"], inputs["invoices"], inputs["benefits"], inputs["categories"], params, persist=True
+        inputs["visits"], inputs["invoices"], inputs["benefits"], inputs["categories"], params, checkpoint=True
     )
-    target = out_dir or new_work_dir(spark, "report")
-    try:
-        written = write_tables(spark, report_tables(report), target)
-    finally:
-        report.release()
+    written = write_tables(spark, report_tables(report), out_dir or new_work_dir(spark, "report"))
     path = next(w.path for w in written if w.table_name == "inactivity_list")
     return spark.read.parquet(path)
 

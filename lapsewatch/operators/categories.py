@@ -22,7 +22,7 @@ def service_category_dim(categories: DataFrame) -> DataFrame:
     rows = categories.where(F.col("treatment_type").isNotNull()).withColumn(
         "service_key", name_key("service_name")
     )
-    first = first_per_key(rows, ["service_key"], [F.col("line_no").asc()], repartition=False)
+    first = first_per_key(rows, ["service_key"], [F.col("line_no").asc()])
     return first.select("service_key", "service_name", "treatment_type", "line_no")
 
 

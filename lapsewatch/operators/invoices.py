@@ -66,11 +66,15 @@ def scope_invoices(
 ) -> DataFrame:
     """Scoped invoice grain: one row per (guest, invoice) of guests in the visit report.
 
-    The inner join with the best-visit table (one row per guest) both scopes the
-    invoices and attaches the guest's chosen visit, phone and location.  Then the
-    first row by ``line_no`` per (guest, invoice number) is kept, null numbers
-    being equal.  That keep-first also drops exact repeated export rows: a repeat
-    shares its key with an earlier row, so it is never first.
+    First the first row by ``line_no`` per (guest, invoice number) is kept, null
+    numbers being equal; this keep-first also drops exact repeated export rows,
+    since a repeat shares its key with an earlier row and is never first.  It
+    runs on the scanned rows, so Spark's exchange on the full key carries a
+    map-side limit and a hot key is cut before the shuffle.  Scope depends on
+    the guest only, so keeping first before scoping gives the same rows.  Then
+    the inner join with the best-visit table (one row per guest, or per scope
+    value and guest) scopes the invoices and attaches the chosen visit, phone
+    and location; adaptive execution may split a hot guest on the invoice side.
 
     Output: line_no, guest_code, invoice_no, inv_key, package_name,
     package_start_date (parsed), status, package_year_bucket, visit_date, phone,
@@ -86,13 +90,10 @@ def scope_invoices(
     if "location_code" in best_visits.columns and "location_code" not in scope:
         visit_cols.append(F.col("location_code").alias("visit_location_code"))
     visits = best_visits.select(*visit_cols)
-    joined = (
-        invoice_rows.where(F.col("guest_code").isNotNull())
-        .withColumn("inv_key", invoice_key("invoice_no"))
-        .join(visits, "guest_code", "inner")
-    )
-    first = first_per_key(joined, [*scope, "guest_code", "inv_key"], [F.col("line_no").asc()])
-    return with_parsed_date(first, "package_start_date").withColumn(
+    rows = invoice_rows.where(F.col("guest_code").isNotNull()).withColumn("inv_key", invoice_key("invoice_no"))
+    first = first_per_key(rows, ["guest_code", "inv_key"], [F.col("line_no").asc()])
+    joined = first.join(visits, "guest_code", "inner")
+    return with_parsed_date(joined, "package_start_date").withColumn(
         "package_year_bucket", era_label(F.col("package_start_date"), params)
     )
 

@@ -21,21 +21,14 @@ def invoice_key(c: Column | str = "invoice_no") -> Column:
 NULL_INVOICE_KEY = "n"
 
 
-def first_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    repartition: bool = True,
-) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key in the given order (``row_number() = 1``).
 
-    Spark plans this as a window group limit on both sides of the exchange, so
-    each map task already keeps one row per key before the shuffle; a key held by
-    a third of the rows never reaches one task whole.  ``repartition`` hashes on
-    the full key first, so that an upstream partitioning on a prefix of the key
-    (a hot guest, say) is not reused for the window.
+    Spark plans this as a window group limit on both sides of the exchange it
+    inserts, so each map task already keeps one row per key before the shuffle
+    and a key held by a third of the rows never reaches one task whole.  Call it
+    on input that is not already partitioned by a prefix of the key, or the
+    exchange (and with it the map-side limit) is skipped.
     """
-    if repartition:
-        df = df.repartition(*[F.col(k) for k in keys])
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -1,11 +1,13 @@
 """Writing a report run's tables, one folder per table, and the end-to-end run.
 
-Every table is first computed completely into Spark's reliable checkpoint
-folder (``checkpoint()`` cuts the lineage and survives the loss of executors),
-and only after all of them exist are they written, each with overwrite mode, to
-``<out_dir>/<table>``.  A failure while computing leaves the previous outputs
-untouched; a rerun with the same inputs replaces every table with identical
-content.  Row counts are observed while writing, so no table is read twice.
+The run's heavy intermediates (the invoice-grain decision and both expanded
+lists) are computed first into Spark's reliable checkpoint folder
+(``checkpoint()`` cuts the lineage and survives the loss of executors); the
+tables are cheap projections and rollups of those, written each with overwrite
+mode to ``<out_dir>/<table>``, so a failure in the heavy part leaves earlier
+outputs untouched and a rerun with the same inputs replaces every table with
+identical content.  Row counts are observed while writing, so no table is read
+twice.
 """
 
 from __future__ import annotations
@@ -49,7 +51,12 @@ def report_metrics(report: LapseReport) -> DataFrame:
 
 
 def report_tables(report: LapseReport) -> dict[str, DataFrame]:
-    """The written tables of a run, by table name (lazy)."""
+    """The written tables of a run, by table name.
+
+    The heavy intermediates are materialised here, before anything is written.
+    """
+    report.full_expanded
+    report.inactive_expanded
     return {
         "full_list": report.full_list,
         "inactivity_list": report.inactivity_list,
@@ -71,11 +78,10 @@ class WrittenTable:
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> list[WrittenTable]:
-    """Compute every table into the checkpoint folder, then publish each to ``out_dir/<name>``."""
+    """Write each table to ``out_dir/<name>`` (overwrite) and observe its row count."""
     checkpoint_root(spark)
-    computed = {name: df.checkpoint(eager=True) for name, df in tables.items()}
     written = []
-    for name, df in computed.items():
+    for name, df in tables.items():
         obs = Observation(f"rows_{name}")
         path = f"{out_dir.rstrip('/')}/{name}"
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)

@@ -44,4 +44,4 @@ def name_key(c: Column | str) -> Column:
     Names that differ in case, spacing or punctuation share a key; names without
     any ASCII letter or digit collapse to the empty key.
     """
-    return F.coalesce(F.regexp_replace(F.lower(_col(c)), "[^a-z0-9]", ""), F.lit("nan"))
+    return F.coalesce(F.regexp_replace(F.lower(_col(c)), "[^a-z0-9]+", ""), F.lit("nan"))

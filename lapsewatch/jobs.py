@@ -661,3 +661,22 @@ def stream_inactivity_list(
     from lapsewatch.streaming.inactivity import stream_inactivity_list as run
 
     return run(spark, data_dir, _state_dir(spark, "stream-inactivity", state_dir), params).current_list()
+
+
+# ---- reference-data and export gaps ---------------------------------------------------------
+def uncategorized_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services used by benefit lines but missing from the category table."""
+    from lapsewatch.operators.gaps import uncategorized_services as run
+
+    dim = cat.service_category_dim(_read(spark, data_dir, "service_categories"))
+    return run(ben.clean_benefit_lines(_read(spark, data_dir, "benefit_lines")), dim)
+
+
+def register_gap_causes(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Each reconciliation difference between report and package register with its likely cause."""
+    from lapsewatch.operators.gaps import register_gap_causes as run
+
+    r = load_report(spark, data_dir, params)
+    register = _read(spark, data_dir, "package_register")
+    deduped = inv.drop_exact_repeats(r.raw_invoices).withColumn("guest_code", clean_code("guest_code"))
+    return run(qa.reconcile_keys(r.decided, register), register, r.best_visits, deduped)

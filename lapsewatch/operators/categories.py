@@ -14,25 +14,21 @@ from lapsewatch.params import DEFAULT_CATEGORY
 MAX_BROADCAST_ROWS = 200_000
 
 
-def service_category_dim(categories: DataFrame) -> DataFrame:
+def service_category_dim(categories: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per normalized service name: the first row (by line_no) with a category.
 
-    Rows with a null category are dropped first; a blank category is kept as typed.
+    Rows with a null category are dropped first; a blank category is kept as
+    typed.  The dimension carries a broadcast hint when the category table has
+    at most ``max_broadcast_rows`` rows (a row count the parquet footers answer
+    without reading data); a larger table is joined by shuffle.
     """
     rows = categories.where(F.col("treatment_type").isNotNull()).withColumn(
         "service_key", name_key("service_name")
     )
     first = first_per_key(rows, ["service_key"], [F.col("line_no").asc()])
-    return first.select("service_key", "service_name", "treatment_type", "line_no")
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension whose row count is checked to be small.
-
-    The check is one count over the (small) dimension; above the bound the
-    dimension is left to an ordinary shuffle join.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    dim = first.select("service_key", "service_name", "treatment_type", "line_no")
+    small = categories.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    return F.broadcast(dim) if small else dim
 
 
 def attach_category(lines: DataFrame, dim: DataFrame, name_col: str = "benefit_name") -> DataFrame:
@@ -45,7 +41,7 @@ def attach_category(lines: DataFrame, dim: DataFrame, name_col: str = "benefit_n
         "_service_key", F.when(F.col(name_col).isNotNull(), name_key(name_col))
     )
     return (
-        keyed.join(bounded_broadcast(lookup), "_service_key", "left")
+        keyed.join(lookup, "_service_key", "left")
         .withColumn("individual_category", F.coalesce(F.col("_category"), F.lit(DEFAULT_CATEGORY)))
         .drop("_service_key", "_category")
     )

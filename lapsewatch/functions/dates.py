@@ -42,6 +42,13 @@ _ISO = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{2}:\d{2}:\d{2})?$"
 _SEPARATORS = r"[-/. :]|(?<=\d)T(?=\d)"
 
 
+def local_timestamp(value: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal, independent of the session time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _num(parts: Column, i: int) -> Column:
     return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
@@ -57,7 +64,7 @@ def _parse(t: Column, parts: Column) -> Column:
         F.timestamp_add(
             "MILLISECOND",
             F.round(number * F.lit(MS_PER_DAY)).cast("long"),
-            F.lit(SERIAL_EPOCH).cast("timestamp_ntz"),
+            local_timestamp(SERIAL_EPOCH),
         ),
     )
     day_first = F.try_make_timestamp_ntz(

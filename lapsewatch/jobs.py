@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import clean_code, coerce_number, name_key, with_parsed_date
+from lapsewatch.functions import clean_code, coerce_number, local_timestamp, name_key, with_parsed_date
 from lapsewatch.operators import benefits as ben
 from lapsewatch.operators import categories as cat
 from lapsewatch.operators import invoices as inv
@@ -191,7 +191,7 @@ def inactive_days(spark: SparkSession, data_dir: str, params: ReportParams = REP
     return r.decided.select(
         "guest_code",
         "invoice_no",
-        F.when(~(visit > F.lit(params.today)), visit).alias("visit_date"),
+        F.when(~(visit > local_timestamp(params.today)), visit).alias("visit_date"),
         F.col("last_visit_date").alias("last_activity"),
         "inactive_days",
     )
@@ -340,7 +340,7 @@ def out_of_scope_invoices(spark: SparkSession, data_dir: str, params: ReportPara
 def future_visit_rows(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Scoped invoices whose guest's chosen visit lies after today."""
     d = load_report(spark, data_dir, params).decided
-    return d.where(F.col("visit_date") > F.lit(params.today)).select(
+    return d.where(F.col("visit_date") > local_timestamp(params.today)).select(
         "guest_code", "invoice_no", F.col("visit_date").alias("reported_visit")
     )
 
@@ -349,7 +349,7 @@ def visit_fallback_rows(spark: SparkSession, data_dir: str, params: ReportParams
     """Scoped invoices whose activity date fell back to the package creation date."""
     d = load_report(spark, data_dir, params).decided
     visit = F.col("visit_date")
-    future = visit > F.lit(params.today)
+    future = visit > local_timestamp(params.today)
     return d.where(visit.isNull() | future).select(
         "guest_code",
         "invoice_no",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import clean_code, name_key, with_parsed_date
+from lapsewatch.functions import clean_code, local_timestamp, name_key, with_parsed_date
 from lapsewatch.operators.keys import first_per_key, invoice_key
 from lapsewatch.params import ReportParams
 
@@ -53,7 +53,7 @@ def clean_invoice_rows(invoices: DataFrame) -> DataFrame:
 
 def era_label(d: Column, params: ReportParams) -> Column:
     """Era of a package creation date; undated packages fall in the older era."""
-    return F.when(d >= F.lit(params.era_cutoff), F.lit(params.era_new_label)).otherwise(
+    return F.when(d >= local_timestamp(params.era_cutoff), F.lit(params.era_new_label)).otherwise(
         F.lit(params.era_old_label)
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import unicode_trim, whole_days_between
+from lapsewatch.functions import local_timestamp, unicode_trim, whole_days_between
 from lapsewatch.operators.benefits import benefit_keys
 from lapsewatch.params import (
     ACTIVE,
@@ -80,7 +80,7 @@ def decide(
     """
     thr = params.threshold_days if threshold is None else threshold
     thr = thr if isinstance(thr, Column) else F.lit(thr)
-    today = F.lit(params.today) if today is None else today
+    today = local_timestamp(params.today) if today is None else today
     visit = F.col("visit_date")
     last = F.coalesce(F.when(~(visit > today), visit), F.col("package_start_date"))
     days = whole_days_between(last, today)

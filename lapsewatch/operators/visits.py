@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import clean_code, with_parsed_date
+from lapsewatch.functions import clean_code, local_timestamp, with_parsed_date
 from lapsewatch.operators.keys import first_per_key
 
 
@@ -35,7 +35,7 @@ def best_visit_per_guest(
     rows.  Ties go to the smallest ``line_no``.
     """
     d = F.col("last_visit_date")
-    valid = d.isNotNull() & (d <= (today if isinstance(today, Column) else F.lit(today)))
+    valid = d.isNotNull() & (d <= (today if isinstance(today, Column) else local_timestamp(today)))
     rows = visit_rows.where(F.col("guest_code").isNotNull())
     order = [valid.desc(), F.when(valid, d).desc_nulls_last(), F.col("line_no").asc()]
     return first_per_key(rows, [*scope, "guest_code"], order)
@@ -53,8 +53,8 @@ def visit_choice(today: dt.datetime | Column) -> Column:
     incremental loads in any order.
     """
     d = F.col("last_visit_date")
-    valid = d.isNotNull() & (d <= (today if isinstance(today, Column) else F.lit(today)))
-    recency = -F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), d)
+    valid = d.isNotNull() & (d <= (today if isinstance(today, Column) else local_timestamp(today)))
+    recency = -F.timestamp_diff("MICROSECOND", local_timestamp(_EPOCH), d)
     return F.struct(
         F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("_invalid"),
         F.when(valid, recency).otherwise(F.lit(0)).cast("long").alias("_recency"),
@@ -74,7 +74,7 @@ def visit_duplicate_guests(visit_rows: DataFrame, today: dt.datetime) -> DataFra
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(d).alias("distinct_dates"),
-            F.count_if(d > F.lit(today)).alias("future_rows"),
+            F.count_if(d > local_timestamp(today)).alias("future_rows"),
             F.count_distinct("location_code").alias("locations"),
         )
         .where(F.col("rows") >= 2)

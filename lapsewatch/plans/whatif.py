@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions import local_timestamp
 from lapsewatch.operators import status as st
 from lapsewatch.operators import visits as vis
 from lapsewatch.plans.report import LapseReport
@@ -42,7 +43,7 @@ def threshold_sweep(report: LapseReport, thresholds: Sequence[int] = SWEEP_THRES
 
 def as_of_decisions(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFrame:
     """Invoice-grain decisions replayed as of each date (column ``as_of``)."""
-    dates = F.array(*[F.lit(d).cast("timestamp_ntz") for d in as_of])
+    dates = F.array(*[local_timestamp(d) for d in as_of])
     visit_rows = report.visit_rows.where(F.col("guest_code").isNotNull()).withColumn("as_of", F.explode(dates))
     best = vis.best_visit_per_guest(visit_rows, F.col("as_of"), scope=("as_of",)).select(
         "as_of", "guest_code", F.col("last_visit_date").alias("visit_date"), "phone"

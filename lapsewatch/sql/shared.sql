@@ -125,20 +125,51 @@ totals_invoice AS (
            count(*) AS lines
     FROM benefit_rows WHERE invoice_no IS NOT NULL GROUP BY invoice_no
 ),
+best_visits_by_location AS (
+    SELECT guest_code, last_visit_date, phone, location_code, line_no FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY location_code, guest_code
+            ORDER BY CASE WHEN last_visit_date <= __TODAY__ THEN 0 ELSE 1 END,
+                     CASE WHEN last_visit_date <= __TODAY__ THEN last_visit_date END DESC NULLS LAST,
+                     line_no) AS rn
+        FROM visit_rows WHERE guest_code IS NOT NULL) WHERE rn = 1
+),
+as_of_dates AS (
+    SELECT unnest([TIMESTAMP '2026-01-01', TIMESTAMP '2026-02-01', TIMESTAMP '2026-03-01', TIMESTAMP '2026-04-01',
+                   TIMESTAMP '2026-05-01', TIMESTAMP '2026-06-01', TIMESTAMP '2026-07-01']) AS as_of
+),
+best_visits_as_of AS (
+    SELECT as_of, guest_code, last_visit_date, phone, location_code, line_no FROM (
+        SELECT v.*, a.as_of, row_number() OVER (
+            PARTITION BY a.as_of, v.guest_code
+            ORDER BY CASE WHEN v.last_visit_date <= a.as_of THEN 0 ELSE 1 END,
+                     CASE WHEN v.last_visit_date <= a.as_of THEN v.last_visit_date END DESC NULLS LAST,
+                     v.line_no) AS rn
+        FROM visit_rows v CROSS JOIN as_of_dates a WHERE v.guest_code IS NOT NULL) WHERE rn = 1
+),
 grain_all AS (
-    SELECT 'gi' AS mode, c.*, v.phone, v.last_visit_date AS visit_date, v.location_code AS visit_location,
+    SELECT 'gi' AS mode, __TODAY__ AS today, CAST(NULL AS VARCHAR) AS scope_location, c.*, v.phone,
+           v.last_visit_date AS visit_date, v.location_code AS visit_location,
            t.balance_total AS balance_sessions, t.package_status AS benefit_status
     FROM clean_invoices c JOIN best_visits v USING (guest_code)
     LEFT JOIN totals_guest_invoice t ON t.guest_code = c.guest_code AND t.invoice_no = c.invoice_no
     UNION ALL
-    SELECT 'ip' AS mode, c.*, v.phone, v.last_visit_date, v.location_code, t.balance_total, t.package_status
+    SELECT 'ip', __TODAY__, NULL, c.*, v.phone, v.last_visit_date, v.location_code, t.balance_total, t.package_status
     FROM clean_invoices c JOIN best_visits v USING (guest_code)
     LEFT JOIN totals_invoice_package t ON t.invoice_no = c.invoice_no
         AND t.name_key = coalesce(regexp_replace(lower(c.package_name), '[^a-z0-9]', '', 'g'), 'nan')
     UNION ALL
-    SELECT 'io' AS mode, c.*, v.phone, v.last_visit_date, v.location_code, t.balance_total, t.package_status
+    SELECT 'io', __TODAY__, NULL, c.*, v.phone, v.last_visit_date, v.location_code, t.balance_total, t.package_status
     FROM clean_invoices c JOIN best_visits v USING (guest_code)
     LEFT JOIN totals_invoice t ON t.invoice_no = c.invoice_no
+    UNION ALL
+    SELECT 'loc', __TODAY__, v.location_code, c.*, v.phone, v.last_visit_date, v.location_code, t.balance_total, t.package_status
+    FROM clean_invoices c JOIN best_visits_by_location v USING (guest_code)
+    LEFT JOIN totals_guest_invoice t ON t.guest_code = c.guest_code AND t.invoice_no = c.invoice_no
+    UNION ALL
+    SELECT 'asof', v.as_of, NULL, c.*, v.phone, v.last_visit_date, v.location_code, t.balance_total, t.package_status
+    FROM clean_invoices c JOIN best_visits_as_of v USING (guest_code)
+    LEFT JOIN totals_guest_invoice t ON t.guest_code = c.guest_code AND t.invoice_no = c.invoice_no
 ),
 decided_all AS (
     SELECT *,
@@ -153,9 +184,9 @@ decided_all AS (
                        OR lower(regexp_replace(coalesce(benefit_status, status), '^__WS__+|__WS__+$', '', 'g')) = 'inactive'
                      THEN 'Closed' ELSE coalesce(benefit_status, status) END AS effective_status
             FROM (
-                SELECT *, CAST(floor(date_diff('microsecond', last_visit_date, __TODAY__) / 86400000000.0) AS INTEGER) AS inactive_days
+                SELECT *, CAST(floor(date_diff('microsecond', last_visit_date, today) / 86400000000.0) AS INTEGER) AS inactive_days
                 FROM (
-                    SELECT *, coalesce(CASE WHEN NOT (visit_date > __TODAY__) THEN visit_date END, package_start_date) AS last_visit_date
+                    SELECT *, coalesce(CASE WHEN NOT (visit_date > today) THEN visit_date END, package_start_date) AS last_visit_date
                     FROM grain_all))))
 ),
 decided AS (SELECT * FROM decided_all WHERE mode = 'gi'),

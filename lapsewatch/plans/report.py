@@ -108,7 +108,9 @@ class LapseReport:
 
     @cached_property
     def clean_invoices(self) -> DataFrame:
-        return self.scoped_invoices.select(
+        # A materialised decision already holds every scoped invoice row.
+        source = self.decided if self.checkpoint else self.scoped_invoices
+        return source.select(
             *self.scope,
             "line_no",
             "guest_code",

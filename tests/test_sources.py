@@ -1,7 +1,6 @@
 """Header binding, candidate-table choice and export writing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lapsewatch import jobs
 from lapsewatch.sources.exports import null_na_words, read_export

@@ -22,7 +22,7 @@ from lapsewatch.operators import visits as vis
 from lapsewatch.operators import invoices as inv
 from lapsewatch.plans.report import LapseReport
 from lapsewatch.session import checkpoint_root
-from lapsewatch.sources.exports import null_na_words, read_export
+from lapsewatch.sources.exports import drop_empty_rows, null_na_words, read_export
 from lapsewatch.sources.schemas import BENEFIT_SCHEMA, INVOICE_SCHEMA, VISIT_SCHEMA, bind_export
 
 # Tables a report run writes, in writing order.
@@ -95,9 +95,13 @@ def written_summary(spark: SparkSession, written: list[WrittenTable]) -> DataFra
     )
 
 
-def bound_report_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def bound_report_inputs(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", skip_empty_rows: bool = False
+) -> dict[str, DataFrame]:
     """Read the exports, bind their headers (failing early) and null whole-cell NA words.
 
+    With ``skip_empty_rows`` rows with no cell at all are dropped first (blank
+    spreadsheet rows); by default every stored row counts in the counters.
     Returns the logical visit, invoice and benefit tables and the category table.
     """
     visits = bind_export(
@@ -105,9 +109,16 @@ def bound_report_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet"
     )
     invoices = bind_export(read_export(spark, data_dir, "package_invoices", fmt), INVOICE_SCHEMA, "package_invoices")
     benefits = bind_export(read_export(spark, data_dir, "benefit_lines", fmt), BENEFIT_SCHEMA, "benefit_lines")
-    return {
+    tables = {
         "visits": null_na_words(visits.logical(), keep=("line_no", "location_code")),
         "invoices": null_na_words(invoices.logical()),
         "benefits": null_na_words(benefits.logical()),
+    }
+    if skip_empty_rows:
+        tables = {
+            name: drop_empty_rows(df, keep=("line_no", "location_code")) for name, df in tables.items()
+        }
+    return {
+        **tables,
         "categories": read_export(spark, data_dir, "service_categories", fmt),
     }

@@ -66,6 +66,21 @@ def read_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> di
     return {name: read_export(spark, data_dir, stem, fmt) for name, stem in EXPORT_TABLES.items()}
 
 
+def drop_empty_rows(df: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Drop rows whose every cell (besides ``keep`` columns such as the file order) is null.
+
+    Spreadsheet exports often end with blank rows; they carry no guest, invoice
+    or balance and would only inflate row counters.
+    """
+    cells = [F.col(f"`{c}`").isNull() for c in df.columns if c not in keep]
+    if not cells:
+        return df
+    all_null = cells[0]
+    for cell in cells[1:]:
+        all_null = all_null & cell
+    return df.where(~all_null)
+
+
 def null_na_words(df: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Turn whole-cell NA words into nulls in every string column, as spreadsheet readers do."""
     cols = []

@@ -75,3 +75,12 @@ def test_end_to_end_run_returns_the_inactivity_list(spark, data_root, scratch):
     result = jobs.build_lapse_report(spark, data, scratch)
     expected = jobs.inactivity_list(spark, data)
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_rows_without_any_cell_are_dropped_when_asked(spark):
+    from lapsewatch.sources.exports import drop_empty_rows
+
+    df = spark.createDataFrame(
+        [(1, "G1", None), (2, None, None), (3, None, "x")], "line_no long, guest_code string, phone string"
+    )
+    assert [r.line_no for r in drop_empty_rows(df).orderBy("line_no").collect()] == [1, 3]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.quality import attach_row
+from lapsewatch.operators.quality import combine_rows
 from lapsewatch.params import KeyMode
 
 
@@ -36,14 +36,11 @@ def quality_notes(
     key_mode: KeyMode,
 ) -> DataFrame:
     """One row per triggered condition: level (ERROR, WARNING or INFO), code, rows affected, message."""
-    row = visits
-    for other in (invoices, benefits, integrity):
-        row = attach_row(row, other)
     sample_text = sample.agg(
         F.array_join(F.array_sort(F.collect_list("guest_code")), ", ").alias("_sample"),
         F.max("n_more").alias("_more"),
     )
-    row = attach_row(row, sample_text)
+    row = combine_rows(visits, invoices, benefits, integrity, sample_text)
     c = F.col
     more = F.when(c("_more") > 0, F.concat(F.lit(", and "), c("_more").cast("string"), F.lit(" more"))).otherwise(F.lit(""))
     colliding = c("invoicing_colliding_invoice_numbers")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import clean_code, local_timestamp, name_key, with_parsed_date
-from lapsewatch.operators.keys import first_per_key, invoice_key
+from lapsewatch.operators.keys import HOT_KEY_ROWS, first_per_key, invoice_key, salted_join
 from lapsewatch.params import ReportParams
 
 INVOICE_FIELDS = ("guest_code", "invoice_no", "package_name", "package_start_date", "status")
@@ -63,6 +63,7 @@ def scope_invoices(
     best_visits: DataFrame,
     params: ReportParams,
     scope: Sequence[str] = (),
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Scoped invoice grain: one row per (guest, invoice) of guests in the visit report.
 
@@ -74,7 +75,8 @@ def scope_invoices(
     the guest only, so keeping first before scoping gives the same rows.  Then
     the inner join with the best-visit table (one row per guest, or per scope
     value and guest) scopes the invoices and attaches the chosen visit, phone
-    and location; adaptive execution may split a hot guest on the invoice side.
+    and location; a guest holding a large share of the invoices is salted over
+    several tasks (see :func:`salted_join`).
 
     Output: line_no, guest_code, invoice_no, inv_key, package_name,
     package_start_date (parsed), status, package_year_bucket, visit_date, phone,
@@ -92,7 +94,7 @@ def scope_invoices(
     visits = best_visits.select(*visit_cols)
     rows = invoice_rows.where(F.col("guest_code").isNotNull()).withColumn("inv_key", invoice_key("invoice_no"))
     first = first_per_key(rows, ["guest_code", "inv_key"], [F.col("line_no").asc()])
-    joined = first.join(visits, "guest_code", "inner")
+    joined = salted_join(first, visits, "guest_code", F.col("inv_key"), hot_key_rows)
     return with_parsed_date(joined, "package_start_date").withColumn(
         "package_year_bucket", era_label(F.col("package_start_date"), params)
     )

@@ -59,6 +59,7 @@ class LapseReport:
         scope: Sequence[str] = (),
         persist: bool = False,
         checkpoint: bool = False,
+        hot_key_rows: int | None = None,
     ) -> None:
         self.raw_visits = visits
         self.raw_invoices = invoices
@@ -69,6 +70,7 @@ class LapseReport:
         self.scope = tuple(scope)
         self.persist = persist
         self.checkpoint = checkpoint
+        self.hot_key_rows = hot_key_rows
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -104,7 +106,8 @@ class LapseReport:
 
     @cached_property
     def scoped_invoices(self) -> DataFrame:
-        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope)
+        extra = {} if self.hot_key_rows is None else {"hot_key_rows": self.hot_key_rows}
+        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope, **extra)
 
     @cached_property
     def clean_invoices(self) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import local_timestamp
 from lapsewatch.operators import status as st
+from lapsewatch.operators.keys import salted_join
 from lapsewatch.operators import visits as vis
 from lapsewatch.plans.report import LapseReport
 
@@ -49,7 +50,7 @@ def as_of_decisions(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFr
         "as_of", "guest_code", F.col("last_visit_date").alias("visit_date"), "phone"
     )
     grain = st.attach_totals(report.scoped_invoices, report.match_totals, report.key_mode).drop("visit_date", "phone")
-    replay = grain.join(best, "guest_code", "inner")
+    replay = salted_join(grain, best, "guest_code", F.col("inv_key"))
     return st.decide(replay, report.params, today=F.col("as_of"))
 
 

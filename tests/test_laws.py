@@ -130,3 +130,24 @@ def test_notes_report_every_nonzero_counter(spark, data_root):
     counters = jobs.invoice_quality_counts(spark, f"{data_root}/odd").first()
     assert notes.get("exact_repeats") == counters.invoicing_exact_duplicate_rows_dropped
     assert "guest_count_integrity" not in notes
+
+
+def test_hot_guests_salted_over_buckets_give_the_same_list(spark, data_root):
+    from compare import duckdb_connection, diff
+    from lapsewatch.sql import statement
+
+    data = f"{data_root}/odd"
+    salted = jobs.LapseReport(
+        jobs._read(spark, data, "guest_visits"),
+        jobs._read(spark, data, "package_invoices"),
+        jobs._read(spark, data, "benefit_lines"),
+        jobs._read(spark, data, "service_categories"),
+        jobs.REPORT_PARAMS,
+        hot_key_rows=20,
+    )
+    hot = (
+        salted.invoice_rows.groupBy("guest_code").count().where(F.col("count") >= 20).count()
+    )
+    assert hot >= 1
+    problem = diff(salted.invoice_status, duckdb_connection(data), statement("invoice_status"))
+    assert problem is None, problem

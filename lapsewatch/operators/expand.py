@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.benefits import benefit_keys, with_match_keys
 from lapsewatch.operators.categories import attach_category
+from lapsewatch.operators.keys import HOT_KEY_ROWS, salted_join
 from lapsewatch.params import KeyMode
 
 LIST_COLUMNS = (
@@ -36,6 +37,7 @@ def expand_to_lines(
     lines: DataFrame,
     mode: KeyMode,
     dim: DataFrame,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """One row per (invoice row, matching benefit line); lineless invoices appear once.
 
@@ -53,7 +55,8 @@ def expand_to_lines(
         "balance_qty",
     )
     left = invoice_rows
-    matched = left.join(detail, keys, "inner")
+    sizes = left.select(*keys, F.coalesce(F.col("benefit_lines"), F.lit(0)).alias("_rows"))
+    matched = salted_join(detail, left, keys, F.col("benefit_line_no"), hot_key_rows, counts=sizes)
     lineless = left.where(F.coalesce(F.col("benefit_lines"), F.lit(0)) == 0).select(
         *left.columns,
         F.lit(None).cast("long").alias("benefit_line_no"),
@@ -67,25 +70,33 @@ def expand_to_lines(
 def category_summary(expanded: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per guest: distinct categories sorted by code point, joined with ', ', and their count.
 
+    ``_rows`` (the guest's rows) is kept for sizing the joins that attach the summary.
+
     The distinct set is bounded by the category table, and ``collect_set`` combines
     map-side, so a guest with a third of all lines is reduced before the shuffle.
     """
     cats = F.array_sort(F.collect_set("individual_category"))
     return (
         expanded.groupBy(*scope, "guest_code")
-        .agg(cats.alias("_cats"))
+        .agg(cats.alias("_cats"), F.count(F.lit(1)).alias("_rows"))
         .select(
             *scope,
             "guest_code",
             F.size("_cats").cast("long").alias("categories"),
             F.array_join("_cats", ", ").alias("summary"),
+            "_rows",
         )
     )
 
 
-def with_summary(expanded: DataFrame, summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Attach each guest's category summary to all of the guest's rows."""
-    return expanded.join(summary.select(*scope, "guest_code", "summary"), [*scope, "guest_code"], "inner")
+def with_summary(
+    expanded: DataFrame, summary: DataFrame, scope: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Attach each guest's category summary to all of the guest's rows (hot guests salted)."""
+    keys = [*scope, "guest_code"]
+    spread = F.xxhash64("inv_key", "benefit_line_no")
+    sizes = summary.select(*keys, "_rows")
+    return salted_join(expanded, summary.select(*keys, "summary"), keys, spread, hot_key_rows, counts=sizes)
 
 
 def list_columns(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

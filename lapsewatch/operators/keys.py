@@ -28,22 +28,27 @@ SALT_BUCKETS = 32
 def salted_join(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: Column,
     hot_key_rows: int = HOT_KEY_ROWS,
     buckets: int = SALT_BUCKETS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner join of a large side with a side holding few rows per ``key``, salting hot keys.
+    """Inner join of a large side with a side holding few rows per key, salting hot keys.
 
     Keys with at least ``hot_key_rows`` rows on the large side are hot.  There
     are at most ``rows / hot_key_rows`` of them, a bounded list that is
     broadcast.  A hot key's large-side rows are spread over ``buckets`` salt
-    values by ``spread_by`` and its small-side row is repeated once per bucket;
-    every other key keeps salt 0.  So no task receives more than about
+    values by ``spread_by`` and its small-side rows are repeated once per
+    bucket; every other key keeps salt 0.  So no task receives more than about
     ``1 / buckets`` of a hot key's rows, and only hot keys are replicated.
+    ``counts`` (key columns and ``_rows``) may supply per-key sizes computed
+    elsewhere; any upper bound works, since salting never changes the result.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") >= hot_key_rows).select(key, F.lit(True).alias("_hot"))
+    key = [key] if isinstance(key, str) else list(key)
+    if counts is None:
+        counts = big.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") >= hot_key_rows).select(*key, F.lit(True).alias("_hot"))
     hot = F.broadcast(hot)
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     left = big.join(hot, key, "left").withColumn(
@@ -51,7 +56,7 @@ def salted_join(
     )
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     right = small.join(hot, key, "left").withColumn("_salt", F.explode(salts.cast("array<bigint>")))
-    return left.drop("_hot").join(right.drop("_hot"), [key, "_salt"], "inner").drop("_salt")
+    return left.drop("_hot").join(right.drop("_hot"), [*key, "_salt"], "inner").drop("_salt")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

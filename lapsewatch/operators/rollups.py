@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.keys import HOT_KEY_ROWS, salted_join
 from lapsewatch.params import ACTIVE, CLOSED, GRAND_TOTAL, INACTIVE, ReportParams
 
 INVOICE_LIST_COLUMNS = (
@@ -44,14 +45,24 @@ def guest_summary(invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[s
     )
 
 
-def invoice_level_list(invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def invoice_level_list(
+    invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """The list collapsed back to one row per (guest, invoice), without line detail.
 
     Equal to dropping the line columns of the expanded list and merging the now
     identical rows, because the invoice grain is unique per (guest, invoice);
     deriving it from the invoice grain skips a wide de-duplication shuffle.
     """
-    joined = invoice_rows.join(summary.select(*scope, "guest_code", "summary"), [*scope, "guest_code"], "inner")
+    keys = [*scope, "guest_code"]
+    joined = salted_join(
+        invoice_rows,
+        summary.select(*keys, "summary"),
+        keys,
+        F.col("inv_key"),
+        hot_key_rows,
+        counts=summary.select(*keys, "_rows"),
+    )
     return joined.select(*scope, *INVOICE_LIST_COLUMNS)
 
 

@@ -73,6 +73,9 @@ class LapseReport:
         self.hot_key_rows = hot_key_rows
         self._persisted: list[DataFrame] = []
 
+    def _hot(self) -> dict[str, int]:
+        return {} if self.hot_key_rows is None else {"hot_key_rows": self.hot_key_rows}
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.checkpoint:
             from lapsewatch.session import checkpoint_root
@@ -106,8 +109,7 @@ class LapseReport:
 
     @cached_property
     def scoped_invoices(self) -> DataFrame:
-        extra = {} if self.hot_key_rows is None else {"hot_key_rows": self.hot_key_rows}
-        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope, **extra)
+        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope, **self._hot())
 
     @cached_property
     def clean_invoices(self) -> DataFrame:
@@ -160,7 +162,7 @@ class LapseReport:
         return cat.service_category_dim(self.raw_categories)
 
     def _expanded(self, rows: DataFrame) -> DataFrame:
-        return exp.expand_to_lines(rows, self.benefit_lines, self.key_mode, self.category_dim)
+        return exp.expand_to_lines(rows, self.benefit_lines, self.key_mode, self.category_dim, **self._hot())
 
     @cached_property
     def full_expanded(self) -> DataFrame:
@@ -180,12 +182,12 @@ class LapseReport:
 
     @cached_property
     def full_list(self) -> DataFrame:
-        rows = exp.with_summary(self.full_expanded, self.full_category_summary, self.scope)
+        rows = exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, **self._hot())
         return exp.list_columns(rows, self.scope)
 
     @cached_property
     def inactivity_list(self) -> DataFrame:
-        rows = exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope)
+        rows = exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, **self._hot())
         return exp.list_columns(rows, self.scope)
 
     # ---- rollups ------------------------------------------------------------
@@ -199,11 +201,13 @@ class LapseReport:
 
     @cached_property
     def full_benefit_list(self) -> DataFrame:
-        return rol.invoice_level_list(self.decided, self.full_category_summary, self.scope)
+        return rol.invoice_level_list(self.decided, self.full_category_summary, self.scope, **self._hot())
 
     @cached_property
     def full_benefit_list_inactive(self) -> DataFrame:
-        return rol.invoice_level_list(self.inactive_decided, self.inactive_category_summary, self.scope)
+        return rol.invoice_level_list(
+            self.inactive_decided, self.inactive_category_summary, self.scope, **self._hot()
+        )
 
     @cached_property
     def dated_status_pivot_full(self) -> DataFrame:

@@ -149,5 +149,12 @@ def test_hot_guests_salted_over_buckets_give_the_same_list(spark, data_root):
         salted.invoice_rows.groupBy("guest_code").count().where(F.col("count") >= 20).count()
     )
     assert hot >= 1
-    problem = diff(salted.invoice_status, duckdb_connection(data), statement("invoice_status"))
-    assert problem is None, problem
+    con = duckdb_connection(data)
+    for table, query in (
+        (salted.invoice_status, "invoice_status"),
+        (salted.full_list, "build_full_list"),
+        (salted.inactivity_list, "inactivity_list"),
+        (salted.full_benefit_list, "full_benefit_list"),
+    ):
+        problem = diff(table, con, statement(query))
+        assert problem is None, f"{query}: {problem}"

@@ -69,14 +69,20 @@ def invoice_level_list(
 def dated_status_pivot(invoice_list: DataFrame, params: ReportParams) -> DataFrame:
     """Count of invoices per (era, status as typed) with per-era, per-status and overall totals.
 
-    One cube pass yields the pair counts and every total; the zero cells come from
-    the statuses that occur, paired (by equality with the occurring eras) with
-    both era labels, so no cross product of data-sized tables is formed.
+    One cube pass yields the pair counts and every total; its result (a few rows
+    per status) is checkpointed so the cells, the totals and the grid read it
+    instead of recomputing the list.  The zero cells come from the statuses
+    that occur, paired (by equality with the occurring eras) with both era
+    labels, so no cross product of data-sized tables is formed.
     """
+    from lapsewatch.session import checkpoint_root
+
     era, status = F.col("package_year_bucket"), F.col("effective_status")
     cube = invoice_list.cube(era.alias("dated_2025"), status.alias("package_status")).agg(
         F.count(F.lit(1)).alias("invoice_count"), F.grouping_id().alias("_gid")
     )
+    checkpoint_root(invoice_list.sparkSession)
+    cube = cube.checkpoint(eager=True)
     totals = cube.where(F.col("_gid") != 0).select(
         F.when(F.col("_gid") >= 2, F.lit(GRAND_TOTAL)).otherwise(F.col("dated_2025")).alias("dated_2025"),
         F.when(F.col("_gid").isin(1, 3), F.lit(GRAND_TOTAL)).otherwise(F.col("package_status")).alias("package_status"),

@@ -127,9 +127,10 @@ def colliding_invoice_numbers(scoped: DataFrame, scope: Sequence[str] = ()) -> D
 
 def out_of_scope_guests(deduped_rows: DataFrame, best_visits: DataFrame) -> DataFrame:
     """Invoice guests absent from the visit report, with their invoice row counts."""
+    coded = deduped_rows.where(F.col("guest_code").isNotNull())
+    visitors = best_visits.select("guest_code")
     return (
-        deduped_rows.where(F.col("guest_code").isNotNull())
-        .join(best_visits.select("guest_code"), "guest_code", "left_anti")
+        salted_join(coded, visitors, "guest_code", F.col("line_no"), how="left_anti")
         .groupBy("guest_code")
         .agg(F.count(F.lit(1)).alias("invoice_rows"))
     )

@@ -33,8 +33,13 @@ def salted_join(
     hot_key_rows: int = HOT_KEY_ROWS,
     buckets: int = SALT_BUCKETS,
     counts: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of a large side with a side holding few rows per key, salting hot keys.
+    """Join a large side to a side holding few rows per key, salting hot keys.
+
+    ``how`` is ``inner``, ``left`` or ``left_anti`` (the large side is the left
+    side); every large-side row meets exactly the small-side rows of its key,
+    so the result is that of the plain join.
 
     Keys with at least ``hot_key_rows`` rows on the large side are hot.  There
     are at most ``rows / hot_key_rows`` of them, a bounded list that is
@@ -56,7 +61,9 @@ def salted_join(
     )
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     right = small.join(hot, key, "left").withColumn("_salt", F.explode(salts.cast("array<bigint>")))
-    return left.drop("_hot").join(right.drop("_hot"), [*key, "_salt"], "inner").drop("_salt")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"unsupported join type for salting: {how}")
+    return left.drop("_hot").join(right.drop("_hot"), [*key, "_salt"], how).drop("_salt")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -158,3 +158,19 @@ def test_hot_guests_salted_over_buckets_give_the_same_list(spark, data_root):
     ):
         problem = diff(table, con, statement(query))
         assert problem is None, f"{query}: {problem}"
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    from lapsewatch.operators.keys import salted_join
+
+    # Made-up rows: guest 'H' is hot (six rows), 'M' has no partner, one key is null.
+    big = spark.createDataFrame(
+        [(i, "H") for i in range(6)] + [(10, "A"), (11, "M"), (12, None)], "line_no long, guest_code string"
+    )
+    small = spark.createDataFrame([("H", "p1"), ("A", "p2"), ("Z", "p3")], "guest_code string, phone string")
+    salted = salted_join(big, small, "guest_code", F.col("line_no"), hot_key_rows=3, buckets=4, how=how)
+    plain = big.join(small, "guest_code", how)
+    assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
+        map(tuple, plain.collect()), key=str
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import simhash, token_counts
+from lapsewatch.llm import simhash, token_counts, token_files
+from lapsewatch.llm.store import shared_path
 
 #: Tokens that fit a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -24,3 +25,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a training sequence."""
     counted = token_counts.count_tokens(_table(spark, data_dir, "documents"))
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as entropy-coded token files, read them back and digest each document's ids."""
+    path = shared_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path)
+    return token_files.read_token_files(spark, path)

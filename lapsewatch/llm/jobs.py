@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import simhash, token_counts, token_files
+from lapsewatch.llm import decontaminate, mixing, simhash, token_counts, token_files
 from lapsewatch.llm.store import shared_path
 
 #: Tokens that fit a training sequence.
@@ -32,3 +32,23 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_path(spark, "token-files")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path)
     return token_files.read_token_files(spark, path)
+
+
+def mixed_source_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix takes of every document; sources weigh 1, 2, 3 in turn."""
+    docs = _table(spark, data_dir, "documents")
+    mixed = mixing.mix_sources(docs, mixing.repeating_weights(docs, [1, 2, 3]))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a 10-word window of a benchmark item, and which items."""
+    found = decontaminate.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

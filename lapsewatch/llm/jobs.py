@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import decontaminate, mixing, simhash, token_counts, token_files
+from lapsewatch.llm import decontaminate, mixing, neighbours, quality, simhash, token_counts, token_files
 from lapsewatch.llm.store import shared_path
 
 #: Tokens that fit a training sequence.
@@ -52,3 +52,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are neither junk nor toxic, with both probabilities; a source is a host, its languages are the paths."""
+    scores = quality.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scores.where("junk <= 0.5 and toxic <= 0.5").select("doc_id", "junk", "toxic")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)

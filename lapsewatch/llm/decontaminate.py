@@ -12,21 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.store import materialise
+from lapsewatch.llm.store import broadcast_if_small, materialise
 
 #: What separates words: all ASCII characters but letters and digits.
 GAP = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
-#: A table of benchmark words is broadcast up to so many rows (about 50 MB), and joined by a shuffle beyond.
-BROADCAST_ROWS = 500_000
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """``table`` with a broadcast hint if it is small enough."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _phrase(words: Column) -> Column:
     """Words joined by spaces, with A-Z in lower case."""
     return F.translate(F.concat_ws(" ", words), UPPER, LOWER)
@@ -54,7 +46,7 @@ def rarest_words(phrases: DataFrame, docs: DataFrame, text_col: str = "text") ->
     Words are looked up in lower case, of all alphabets; the phrase decides exactly.
     """
     placed = phrases.select("words", "items", F.posexplode("words").alias("offset", "w")).withColumn("w", F.lower("w"))
-    terms = _small(materialise(placed.select(F.col("w").alias("term")).distinct(), "benchmark-terms"))
+    terms = broadcast_if_small(materialise(placed.select(F.col("w").alias("term")).distinct(), "benchmark-terms"))
     seen = docs.select(F.explode(F.split(F.lower(text_col), GAP)).alias("word")).join(terms, F.col("word") == F.col("term"))
     counts = seen.groupBy("term").agg(F.count("*").alias("n"))
     # A window with a word that no document has cannot occur.
@@ -82,7 +74,7 @@ def postings(docs: DataFrame, seeds: DataFrame, window: int, id_col: str = "doc_
     first = F.greatest(F.col("at") - window + 1, F.lit(0))
     return (
         words.select("id", "text_hash", "all_words", F.posexplode("all_words").alias("at", "word"))
-        .join(_small(seeds.select("seed")), F.lower("word") == F.col("seed"))
+        .join(broadcast_if_small(seeds.select("seed")), F.lower("word") == F.col("seed"))
         .select("id", "text_hash", "seed", "at", first.alias("first"), F.slice("all_words", first + 1, F.lit(2 * window - 1)).alias("around"))
     )
 
@@ -118,7 +110,7 @@ def benchmark_matches(
     span = lambda w: F.struct(
         (F.col("at") - w["offset"]).alias("start"), (F.col("at") - w["offset"] + w["n"]).alias("end"), w["items"].alias("items")
     )
-    found = index.join(_small(seeds), "seed").select(
+    found = index.join(broadcast_if_small(seeds), "seed").select(
         "id",
         "text_hash",
         F.transform(F.filter("windows", exact), span).alias("spans"),

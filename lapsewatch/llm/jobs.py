@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import decontaminate, mixing, neighbours, quality, simhash, token_counts, token_files
+from lapsewatch.llm import decontaminate, mixing, neighbours, pii, quality, simhash, token_counts, token_files
 from lapsewatch.llm.store import shared_path
 
 #: Tokens that fit a training sequence.
@@ -64,3 +64,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth embedding."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the pattern matches, and all spans."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+    name = lambda s: F.concat_ws(":", F.element_at(F.array(*map(F.lit, pii.KINDS)), s["kind"] + 1), s["start"], s["end"])
+    number = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{pii.KINDS[k]}")
+    base = F.filter("spans", lambda s: s["kind"] != pii.KINDS.index("term"))
+    return found.select(
+        "doc_id",
+        *map(number, range(4)),
+        F.sha2(F.array_join(F.transform(base, name), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", name), ",").alias("spans"),
+    )

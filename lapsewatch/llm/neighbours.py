@@ -62,9 +62,10 @@ def choose_pivots(rows: DataFrame, pivots: int) -> np.ndarray:
         return candidates
     squares = (candidates**2).sum(axis=1)
     distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * candidates @ candidates.T, 0))
+    least = np.median(distances) / 2
     apart, close = [], []
     for k in range(len(candidates)):
-        (apart if distances[k, apart].min(initial=np.inf) > np.median(distances) / 2 else close).append(k)
+        (apart if distances[k, apart].min(initial=np.inf) > least else close).append(k)
     return candidates[(apart + close)[:pivots]]
 
 

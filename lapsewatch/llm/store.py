@@ -5,10 +5,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.session import checkpoint_root
 
 
+#: Tables of words or ids are broadcast up to so many rows (some 50 MB) and joined by a shuffle beyond.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, with a broadcast hint if its rows are few."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def shared_path(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared checkpoint folder; Spark's writers create it."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

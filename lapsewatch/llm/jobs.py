@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import decontaminate, mixing, neighbours, pii, quality, simhash, token_counts, token_files
+from lapsewatch.llm import decontaminate, mixing, neighbours, pii, quality, repeats, simhash, token_counts, token_files
 from lapsewatch.llm.store import shared_path
 
 #: Tokens that fit a training sequence.
@@ -78,3 +78,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(base, name), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", name), ",").alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that lie in a 100-byte passage seen earlier, and a digest of the others."""
+    cleaned = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

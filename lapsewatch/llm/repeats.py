@@ -35,6 +35,8 @@ PIECE = 1 << 21
 #: Ranges of one anchor that are compared in one task; those of more frequent anchors are dealt out by window.
 COMPARED_TOGETHER = 1000
 
+SPANS = "array<struct<start: bigint, end: bigint>>"
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64((1 << 22) - 1)
 
@@ -99,9 +101,13 @@ ROW = ["hash", "kind", "doc", "text_hash", "start", "n", "repeated"]
 
 
 def _rows(ids: pa.Array, texts: pa.Array, doc: np.ndarray, hashes: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Rows of one batch, of documents in id order; those it settles itself get hashes of their own to spread them."""
+    """Rows of one batch.  Ranges that it settles itself are joined where they touch, and get hashes of their own to spread them."""
     rank = np.asarray(pc.rank(ids, null_placement="at_start", tiebreaker="dense")).astype(np.int64)
     repeated = settled(hashes, (rank[doc] << 40) + start)
+    touches = repeated[1:] & repeated[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + n[:-1])
+    first = np.flatnonzero(np.r_[True, ~touches])
+    n = np.add.reduceat(n, first)
+    doc, hashes, start, repeated = doc[first], hashes[first], start[first], repeated[first]
     hashes = np.where(repeated[:, None], _mixed((start + doc * PIECE).astype(np.uint64)).view(np.int64)[:, None], hashes)
     return pa.RecordBatch.from_arrays(
         [pa.array(hashes[:, 0]), pa.array(hashes[:, 1]), ids.take(pa.array(doc)), texts.take(pa.array(doc)), pa.array(start), pa.array(n.astype(np.int32)), pa.array(repeated)],
@@ -112,7 +118,7 @@ def _rows(ids: pa.Array, texts: pa.Array, doc: np.ndarray, hashes: np.ndarray, s
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(k, *part) for k, text in enumerate(batch.column(2)) for part in window_ranges(text.as_py() or b"")]
-        if found:
+        if found:  # in the order of the texts and of the windows in them
             doc = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
             anchor, kind, start, n = (np.concatenate(part) for part in list(zip(*found))[1:])
             yield _rows(batch.column(0), batch.column(1), doc, np.c_[anchor, kind], start, n)
@@ -180,6 +186,23 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _rows(batch["doc"], batch["text_hash"], row, np.c_[hashes, np.asarray(batch["hash"])[row]], start, np.ones(len(row), np.int32))
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans that the sorted ``ranges`` of each document cover together."""
+    for batch in batches:
+        joined = []
+        for ranges in batch.column(2):
+            spans: list[dict] = []
+            for row in ranges.as_py():
+                start, end = row["start"], row["start"] + row["n"] + WINDOW - 1
+                if spans and start <= spans[-1]["end"]:
+                    spans[-1]["end"] = max(end, spans[-1]["end"])
+                else:
+                    spans.append({"start": start, "end": end})
+            joined.append(spans)
+        span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(joined, span_type)], ["d", "h", "spans"])
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Ranges of repeated windows (``doc``, ``text_hash``, ``start``, ``n``) of ``docs`` (``doc``, ``text_hash``, ``data``)."""
     kind = docs.schema["doc"].dataType.simpleString()
@@ -200,7 +223,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("hash", "ranges", "start", "n")).alias("wanted"))
     )
     same = F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
-    texts = docs.join(broadcast_if_small(materialise(open_ranges, "open-ranges")), same).drop("d", "h")
+    open_ranges = materialise(open_ranges, "open-ranges")
+    texts = docs.join(broadcast_if_small(open_ranges, F.size("wanted")), same).drop("d", "h")
     contexts = materialise(texts.mapInArrow(_contexts, f"hash bigint, ranges bigint, {place}, data binary"), "range-bytes")
     few, many = contexts.where(F.col("ranges") <= COMPARED_TOGETHER), contexts.where(F.col("ranges") > COMPARED_TOGETHER)
     compared = few.repartition("hash").sortWithinPartitions("hash", "doc", "text_hash", "start").mapInArrow(_compare, place)
@@ -218,33 +242,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("data"))
-    ranges = materialise(repeated_ranges(rows), "repeats").distinct()
-    spans = ranges.groupBy(F.col("doc").alias("d"), F.col("text_hash").alias("h")).agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("found"))
+    ranges = materialise(repeated_ranges(rows), "repeats")
+    found = ranges.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("ranges"))
+    spans = materialise(found.mapInArrow(_joined, f"d {kind}, h bigint, spans {SPANS}"), "repeat-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, removed, kept = [], [], []
-            for text, found in zip(batch.column(1), batch.column(2)):
-                text, parts, spans = text.as_py() or b"", [], []
-                for row in found.as_py() or []:
-                    start, end = row["start"], row["start"] + row["n"] + WINDOW - 1
-                    if spans and start <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(end, spans[-1]["end"])
-                    else:
-                        spans.append({"start": start, "end": end})
-                at = 0
-                for span in spans:
-                    parts.append(text[at : span["start"]])
-                    at = span["end"]
+            sizes, kept = [], []
+            for text, spans in zip(batch.column(1), batch.column(2)):
+                text, spans = text.as_py() or b"", spans.as_py()
+                ends = [0, *(s["end"] for s in spans)]
+                starts = [*(s["start"] for s in spans), len(text)]
                 sizes.append(len(text))
-                removed.append(spans)
-                kept.append(b"".join([*parts, text[at:]]))
-            span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span_type), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"]
-            )
+                kept.append(b"".join(text[a:b] for a, b in zip(ends, starts)))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), batch.column(2), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "spans", "kept"])
 
     same = F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
-    joined = rows.join(broadcast_if_small(materialise(spans, "repeat-spans")), same, "left").select("doc", "data", "found")
-    cleaned = joined.mapInArrow(cut, f"id {kind}, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
+    joined = rows.join(broadcast_if_small(spans, F.size("spans")), same, "left")
+    joined = joined.select("doc", "data", F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"))
+    cleaned = joined.mapInArrow(cut, f"id {kind}, n_bytes bigint, spans {SPANS}, kept binary")
     return cleaned.withColumnRenamed("id", id_col)

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.store import broadcast_if_small, materialise
+from lapsewatch.llm.store import materialise
 from lapsewatch.llm.workers import ship_package
 
 WINDOW, ANCHOR = 100, 32
@@ -223,8 +223,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("hash", "ranges", "start", "n")).alias("wanted"))
     )
     same = F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
-    open_ranges = materialise(open_ranges, "open-ranges")
-    texts = docs.join(broadcast_if_small(open_ranges, F.size("wanted")), same).drop("d", "h")
+    texts = docs.join(materialise(open_ranges, "open-ranges"), same).drop("d", "h")
     contexts = materialise(texts.mapInArrow(_contexts, f"hash bigint, ranges bigint, {place}, data binary"), "range-bytes")
     few, many = contexts.where(F.col("ranges") <= COMPARED_TOGETHER), contexts.where(F.col("ranges") > COMPARED_TOGETHER)
     compared = few.repartition("hash").sortWithinPartitions("hash", "doc", "text_hash", "start").mapInArrow(_compare, place)
@@ -259,7 +258,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "spans", "kept"])
 
     same = F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
-    joined = rows.join(broadcast_if_small(spans, F.size("spans")), same, "left")
+    joined = rows.join(spans, same, "left")
     joined = joined.select("doc", "data", F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"))
     cleaned = joined.mapInArrow(cut, f"id {kind}, n_bytes bigint, spans {SPANS}, kept binary")
     return cleaned.withColumnRenamed("id", id_col)

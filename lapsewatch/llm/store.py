@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.session import checkpoint_root
 
 
-#: Tables are broadcast up to so many values (some 50 MB with words) and joined by a shuffle beyond.
-BROADCAST_VALUES = 500_000
+#: Tables of words are broadcast up to so many rows (some 50 MB) and joined by a shuffle beyond.
+BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(table: DataFrame, values: Column | None = None) -> DataFrame:
-    """``table``, with a broadcast hint if it is small: by its rows, or by the sum of ``values`` where rows hold lists."""
-    size = table.count() if values is None else table.agg(F.sum(values)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_VALUES else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, with a broadcast hint if its rows are few."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def shared_path(spark: SparkSession, purpose: str) -> str:

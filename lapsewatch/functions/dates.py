@@ -57,6 +57,12 @@ def _clock(parts: Column, i: int) -> Column:
     return F.coalesce(_num(parts, i), F.lit(0))
 
 
+def _second(parts: Column) -> Column:
+    """Seconds of the minute; null, and with it the whole date, from 60 on."""
+    second = _clock(parts, 6)
+    return F.when(second < 60, second)
+
+
 def _parse(t: Column, parts: Column) -> Column:
     number = t.try_cast("double")
     serial = F.when(
@@ -68,7 +74,7 @@ def _parse(t: Column, parts: Column) -> Column:
         ),
     )
     day_first = F.try_make_timestamp_ntz(
-        _num(parts, 3), _num(parts, 2), _num(parts, 1), _clock(parts, 4), _clock(parts, 5), _clock(parts, 6)
+        _num(parts, 3), _num(parts, 2), _num(parts, 1), _clock(parts, 4), _clock(parts, 5), _second(parts)
     )
     month_first = F.when(
         t.rlike(_MONTH_FIRST),
@@ -81,7 +87,7 @@ def _parse(t: Column, parts: Column) -> Column:
         _num(parts, 3), F.nullif(month_no, F.lit(0)).cast("int"), _num(parts, 1), F.lit(0), F.lit(0), F.lit(0)
     )
     iso = F.try_make_timestamp_ntz(
-        _num(parts, 1), _num(parts, 2), _num(parts, 3), _clock(parts, 4), _clock(parts, 5), _clock(parts, 6)
+        _num(parts, 1), _num(parts, 2), _num(parts, 3), _clock(parts, 4), _clock(parts, 5), _second(parts)
     )
     return (
         F.when(t.rlike(NUMBER_SHAPE), serial)

@@ -558,7 +558,7 @@ def pick_best_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for report, schema in REPORT_SCHEMAS.items():
         chosen = pick_best_table(candidates, schema)
         rows.append(
-            (report, chosen.table_name, len(schema.fields), len(chosen.columns), ", ".join(sorted(chosen.columns)))
+            (report, chosen.table_name, len(schema.spellings), len(chosen.columns), ", ".join(sorted(chosen.columns)))
         )
     return spark.createDataFrame(
         rows, "report string, table_name string, fields bigint, bound_fields bigint, bound string"

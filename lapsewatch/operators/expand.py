@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.benefits import benefit_keys, with_match_keys
 from lapsewatch.operators.categories import attach_category
-from lapsewatch.operators.keys import HOT_KEY_ROWS, salted_join
+from lapsewatch.operators.keys import JOIN_PARTS, salted_join
 from lapsewatch.params import KeyMode
 
 LIST_COLUMNS = (
@@ -37,7 +37,7 @@ def expand_to_lines(
     lines: DataFrame,
     mode: KeyMode,
     dim: DataFrame,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    join_parts: int = JOIN_PARTS,
 ) -> DataFrame:
     """One row per (invoice row, matching benefit line); lineless invoices appear once.
 
@@ -56,7 +56,7 @@ def expand_to_lines(
     )
     left = invoice_rows
     sizes = left.select(*keys, F.coalesce(F.col("benefit_lines"), F.lit(0)).alias("_rows"))
-    matched = salted_join(detail, left, keys, F.col("benefit_line_no"), hot_key_rows, counts=sizes)
+    matched = salted_join(detail, left, keys, F.col("benefit_line_no"), join_parts, counts=sizes)
     lineless = left.where(F.coalesce(F.col("benefit_lines"), F.lit(0)) == 0).select(
         *left.columns,
         F.lit(None).cast("long").alias("benefit_line_no"),
@@ -90,13 +90,13 @@ def category_summary(expanded: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def with_summary(
-    expanded: DataFrame, summary: DataFrame, scope: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS
+    expanded: DataFrame, summary: DataFrame, scope: Sequence[str] = (), join_parts: int = JOIN_PARTS
 ) -> DataFrame:
     """Attach each guest's category summary to all of the guest's rows (hot guests salted)."""
     keys = [*scope, "guest_code"]
     spread = F.xxhash64("inv_key", "benefit_line_no")
     sizes = summary.select(*keys, "_rows")
-    return salted_join(expanded, summary.select(*keys, "summary"), keys, spread, hot_key_rows, counts=sizes)
+    return salted_join(expanded, summary.select(*keys, "summary"), keys, spread, join_parts, counts=sizes)
 
 
 def list_columns(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import clean_code, local_timestamp, name_key, with_parsed_date
-from lapsewatch.operators.keys import HOT_KEY_ROWS, first_per_key, invoice_key, salted_join
+from lapsewatch.operators.keys import JOIN_PARTS, first_per_key, invoice_key, salted_join
 from lapsewatch.params import ReportParams
 
 INVOICE_FIELDS = ("guest_code", "invoice_no", "package_name", "package_start_date", "status")
@@ -63,7 +63,7 @@ def scope_invoices(
     best_visits: DataFrame,
     params: ReportParams,
     scope: Sequence[str] = (),
-    hot_key_rows: int = HOT_KEY_ROWS,
+    join_parts: int = JOIN_PARTS,
 ) -> DataFrame:
     """Scoped invoice grain: one row per (guest, invoice) of guests in the visit report.
 
@@ -94,7 +94,8 @@ def scope_invoices(
     visits = best_visits.select(*visit_cols)
     rows = invoice_rows.where(F.col("guest_code").isNotNull()).withColumn("inv_key", invoice_key("invoice_no"))
     first = first_per_key(rows, ["guest_code", "inv_key"], [F.col("line_no").asc()])
-    joined = salted_join(first, visits, "guest_code", F.col("inv_key"), hot_key_rows)
+    sizes = invoice_rows.groupBy("guest_code").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = salted_join(first, visits, "guest_code", F.col("inv_key"), join_parts, counts=sizes)
     return with_parsed_date(joined, "package_start_date").withColumn(
         "package_year_bucket", era_label(F.col("package_start_date"), params)
     )

@@ -20,9 +20,8 @@ def invoice_key(c: Column | str = "invoice_no") -> Column:
 
 NULL_INVOICE_KEY = "n"
 
-# A key with at least this many rows is treated as hot and spread over salt buckets.
-HOT_KEY_ROWS = 100_000
-SALT_BUCKETS = 32
+# Tasks that a join should keep busy; so many keys at most are spread over several of them.
+JOIN_PARTS = 200
 
 
 def salted_join(
@@ -30,40 +29,36 @@ def salted_join(
     small: DataFrame,
     key: str | Sequence[str],
     spread_by: Column,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    buckets: int = SALT_BUCKETS,
+    parts: int = JOIN_PARTS,
     counts: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Join a large side to a side holding few rows per key, salting hot keys.
+    """Join a large side to a side holding few rows per key, spreading the largest keys.
 
     ``how`` is ``inner``, ``left`` or ``left_anti`` (the large side is the left
     side); every large-side row meets exactly the small-side rows of its key,
     so the result is that of the plain join.
 
-    Keys with at least ``hot_key_rows`` rows on the large side are hot.  There
-    are at most ``rows / hot_key_rows`` of them, a bounded list that is
-    broadcast.  A hot key's large-side rows are spread over ``buckets`` salt
-    values by ``spread_by`` and its small-side rows are repeated once per
-    bucket; every other key keeps salt 0.  So no task receives more than about
-    ``1 / buckets`` of a hot key's rows, and only hot keys are replicated.
-    ``counts`` (key columns and ``_rows``) may supply per-key sizes computed
-    elsewhere; any upper bound works, since salting never changes the result.
+    The ``parts`` largest keys are looked up in a broadcast list of that length.
+    Each is cut into as many pieces as it has times the rows of the smallest of
+    them, up to ``parts``; its small-side rows are repeated once per piece.  A piece
+    is thus no larger than the keys left whole, which hold at most 1 / ``parts`` of all rows
+    each, however large the table or a key becomes.  ``counts`` (key columns and ``_rows``) may supply
+    per-key sizes from a cheaper scan; any estimate works, since it never changes the result.
     """
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"unsupported join type for salting: {how}")
     key = [key] if isinstance(key, str) else list(key)
     if counts is None:
         counts = big.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") >= hot_key_rows).select(*key, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    left = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(F.lit(0)).cast("long")
-    )
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    right = small.join(hot, key, "left").withColumn("_salt", F.explode(salts.cast("array<bigint>")))
-    if how not in ("inner", "left", "left_anti"):
-        raise ValueError(f"unsupported join type for salting: {how}")
-    return left.drop("_hot").join(right.drop("_hot"), [*key, "_salt"], how).drop("_salt")
+    largest = counts.where(F.col("_rows") > 0).orderBy(F.desc("_rows")).limit(parts).groupBy(*key).agg(F.max("_rows").alias("_rows"))
+    pieces = F.least(F.ceil(F.col("_rows") / F.min("_rows").over(Window.partitionBy(F.lit(0)))), F.lit(parts))
+    spread = F.broadcast(largest.select(*key, pieces.alias("_pieces")).where(F.col("_pieces") > 1))
+    number = F.coalesce(F.col("_pieces"), F.lit(1))
+    left = big.join(spread, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), number)).drop("_pieces")
+    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), number - 1))
+    right = small.join(spread, key, "left").withColumn("_salt", salts).drop("_pieces")
+    return left.join(right, [*key, "_salt"], how).drop("_salt")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

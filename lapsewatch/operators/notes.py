@@ -1,30 +1,47 @@
-"""Human-readable notes of a report run, derived from its counters inside Spark.
+"""Notes of a report run: what its counters say, how many rows it concerns, and what to do.
 
-Each note is a candidate (level, code, rows, message) guarded by a condition on
-the one-row counter tables; the triggered ones are exploded into rows.  Nothing
-is collected to the driver.
+A note is a line of NOTES: the counter that triggers it, its level and code, what
+happened and what the reader should do.  The counters are turned into rows inside Spark and meet the
+notes in a join; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.quality import combine_rows
 from lapsewatch.params import KeyMode
 
 
-def _note(cond: Column, level: str, code: str, count: Column, *message: Column | str) -> Column:
-    parts = [m if isinstance(m, Column) else F.lit(m) for m in message]
-    return F.when(
-        cond,
-        F.struct(
-            F.lit(level).alias("level"),
-            F.lit(code).alias("code"),
-            count.cast("long").alias("rows"),
-            F.concat(*[p.cast("string") for p in parts]).alias("message"),
-        ),
-    )
+class Note(NamedTuple):
+    counter: str
+    level: str
+    code: str
+    happened: str
+    advice: str
+
+
+NOTES = [
+    Note("visit_blank_guest_code_rows", "WARNING", "visit_blank_codes", "visit rows without a guest code", "Complete the codes at the location and export again."),
+    Note("invoicing_blank_guest_code_rows", "WARNING", "invoice_blank_codes", "invoices without a buyer", "Look up the buyers; these packages appear on no list."),
+    Note("benefit_blank_guest_code_rows", "WARNING", "benefit_blank_codes", "benefit lines without a guest code", "Their sessions are missing from the balances; complete the codes."),
+    Note("future_last_visit_rows", "WARNING", "future_visits", "packages whose guest seems to have visited after the report date", "Correct the visit dates; until then the purchase date counts."),
+    Note("invoices_without_benefit_match", "WARNING", "unmatched_invoices", "packages without a readable balance", "Check their benefit lines before calling them redeemed."),
+    Note("guests_without_last_visit", "INFO", "missing_visits", "packages of guests without a visit date", "Ask the location when they last came."),
+    Note("last_visit_filled_from_creation_date", "INFO", "visit_fallback", "packages judged by their purchase date", "Read their inactive days as an upper bound."),
+    Note("invoicing_rows_outside_visit_scope", "INFO", "out_of_scope", "invoices of guests whom no location reports", "Nothing, if other branches serve them."),
+    Note("invoicing_exact_duplicate_rows_dropped", "INFO", "exact_repeats", "repeated invoice rows, each counted once", "Nothing; the export wrote them twice."),
+]
+
+#: What two guests with one invoice number mean for each way of matching benefits.
+SHARED_NUMBERS = {
+    KeyMode.GUEST_INVOICE: ("INFO", "Nothing; the guest code keeps their balances apart."),
+    KeyMode.INVOICE_PACKAGE: ("INFO", "Compare balances where both guests hold the same package."),
+    KeyMode.INVOICE: ("ERROR", "Do not rely on their balances; export the benefits with guest codes."),
+}
 
 
 def quality_notes(
@@ -35,51 +52,21 @@ def quality_notes(
     sample: DataFrame,
     key_mode: KeyMode,
 ) -> DataFrame:
-    """One row per triggered condition: level (ERROR, WARNING or INFO), code, rows affected, message."""
-    sample_text = sample.agg(
-        F.array_join(F.array_sort(F.collect_list("guest_code")), ", ").alias("_sample"),
-        F.max("n_more").alias("_more"),
-    )
-    row = combine_rows(visits, invoices, benefits, integrity, sample_text)
-    c = F.col
-    more = F.when(c("_more") > 0, F.concat(F.lit(", and "), c("_more").cast("string"), F.lit(" more"))).otherwise(F.lit(""))
-    colliding = c("invoicing_colliding_invoice_numbers")
+    """One row per triggered note: level (ERROR, WARNING or INFO), code, rows concerned and message."""
+    level, advice = SHARED_NUMBERS[key_mode]
     notes = [
-        _note(~c("ok"), "ERROR", "guest_count_integrity", c("final_guests"),
-              "The inactivity list names ", c("final_guests"), " guest(s) but the visit report holds only ",
-              c("visit_guests"), "; the matching is wrong and the report must not be used."),
-        _note(c("future_last_visit_rows") > 0, "WARNING", "future_visits", c("future_last_visit_rows"),
-              c("future_last_visit_rows"), " invoice row(s) have a last visit after today, a data-entry error in the "
-              "visit report; the package creation date was used instead."),
-        _note(c("last_visit_filled_from_creation_date") > 0, "INFO", "visit_fallback",
-              c("last_visit_filled_from_creation_date"), c("last_visit_filled_from_creation_date"),
-              " invoice row(s) had no usable last visit (missing or in the future); inactive days count from the "
-              "package creation date."),
-        _note(c("invoicing_exact_duplicate_rows_dropped") > 0, "INFO", "exact_repeats",
-              c("invoicing_exact_duplicate_rows_dropped"), c("invoicing_exact_duplicate_rows_dropped"),
-              " exact repeated row(s) of the invoicing report were ignored."),
-        _note(colliding > 0, "ERROR" if key_mode is KeyMode.INVOICE else "INFO", "colliding_invoices", colliding,
-              colliding, " invoice number(s) belong to two or more guests; benefit lines were matched by ",
-              F.lit({KeyMode.GUEST_INVOICE: "guest and invoice number, which tells them apart.",
-                     KeyMode.INVOICE_PACKAGE: "invoice number and package name, which tells most of them apart.",
-                     KeyMode.INVOICE: "invoice number alone, so their balances and statuses may be mixed."}[key_mode])),
-        _note(c("invoicing_rows_outside_visit_scope") > 0, "INFO", "out_of_scope",
-              c("invoicing_rows_outside_visit_scope"), c("invoicing_rows_outside_visit_scope"),
-              " invoicing row(s) belong to guests absent from the visit report and were left out of scope."),
-        _note(c("invoicing_blank_guest_code_rows") > 0, "WARNING", "invoice_blank_codes",
-              c("invoicing_blank_guest_code_rows"), c("invoicing_blank_guest_code_rows"),
-              " invoicing row(s) have no guest code and were left out."),
-        _note(c("visit_blank_guest_code_rows") > 0, "WARNING", "visit_blank_codes",
-              c("visit_blank_guest_code_rows"), c("visit_blank_guest_code_rows"),
-              " visit row(s) have no guest code and were ignored."),
-        _note(c("benefit_blank_guest_code_rows") > 0, "WARNING", "benefit_blank_codes",
-              c("benefit_blank_guest_code_rows"), c("benefit_blank_guest_code_rows"),
-              " benefit line(s) have no guest code and were ignored."),
-        _note(c("guests_without_last_visit") > 0, "INFO", "missing_visits", c("guests_without_last_visit"),
-              c("guests_without_last_visit"), " invoice row(s) belong to guests without a visit date; the package "
-              "creation date was used. Guest codes: ", F.coalesce(c("_sample"), F.lit("")), more),
-        _note(c("invoices_without_benefit_match") > 0, "WARNING", "unmatched_invoices",
-              c("invoices_without_benefit_match"), c("invoices_without_benefit_match"),
-              " invoice(s) have no readable benefit balance; they can only qualify as active but quiet."),
+        Note("surplus_guests", "ERROR", "guest_count_integrity", "guests on the inactivity list beyond those of the visit report", "Discard this report; its matching is wrong."),
+        Note("invoicing_colliding_invoice_numbers", level, "colliding_invoices", "invoice numbers shared by several guests", advice),
+        *NOTES,
     ]
-    return row.select(F.explode(F.filter(F.array(*notes), lambda n: n.isNotNull())).alias("n")).select("n.*")
+    examples = sample.agg(F.array_join(F.array_sort(F.collect_list("guest_code")), ", ").alias("examples"))
+    surplus = F.when(~F.col("ok"), F.col("final_guests") - F.col("visit_guests")).alias("surplus_guests")
+    counters = combine_rows(visits, invoices, benefits, integrity.select("ok", surplus), examples)
+    known = counters.sparkSession.createDataFrame(notes, ", ".join(f"{name} string" for name in Note._fields))
+    values = F.map_from_arrays(
+        F.array(*(F.lit(n.counter) for n in notes)), F.array(*(F.col(n.counter).cast("bigint") for n in notes))
+    )
+    rows = counters.select("examples", F.explode(values).alias("counter", "rows")).where("rows > 0")
+    for_example = F.when((F.col("code") == "missing_visits") & (F.col("examples") != ""), F.concat(F.lit(" For example: "), "examples", F.lit(".")))
+    message = F.concat(F.col("rows").cast("string"), F.lit(" "), "happened", F.lit(". "), "advice", F.coalesce(for_example, F.lit("")))
+    return rows.join(F.broadcast(known), "counter").select("level", "code", "rows", message.alias("message"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.keys import HOT_KEY_ROWS, salted_join
+from lapsewatch.operators.keys import JOIN_PARTS, salted_join
 from lapsewatch.params import ACTIVE, CLOSED, GRAND_TOTAL, INACTIVE, ReportParams
 
 INVOICE_LIST_COLUMNS = (
@@ -46,7 +46,7 @@ def guest_summary(invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[s
 
 
 def invoice_level_list(
-    invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS
+    invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = (), join_parts: int = JOIN_PARTS
 ) -> DataFrame:
     """The list collapsed back to one row per (guest, invoice), without line detail.
 
@@ -60,7 +60,7 @@ def invoice_level_list(
         summary.select(*keys, "summary"),
         keys,
         F.col("inv_key"),
-        hot_key_rows,
+        join_parts,
         counts=summary.select(*keys, "_rows"),
     )
     return joined.select(*scope, *INVOICE_LIST_COLUMNS)

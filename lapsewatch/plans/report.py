@@ -59,7 +59,7 @@ class LapseReport:
         scope: Sequence[str] = (),
         persist: bool = False,
         checkpoint: bool = False,
-        hot_key_rows: int | None = None,
+        join_parts: int | None = None,
     ) -> None:
         self.raw_visits = visits
         self.raw_invoices = invoices
@@ -70,11 +70,11 @@ class LapseReport:
         self.scope = tuple(scope)
         self.persist = persist
         self.checkpoint = checkpoint
-        self.hot_key_rows = hot_key_rows
+        self.join_parts = join_parts
         self._persisted: list[DataFrame] = []
 
-    def _hot(self) -> dict[str, int]:
-        return {} if self.hot_key_rows is None else {"hot_key_rows": self.hot_key_rows}
+    def _parts(self) -> dict[str, int]:
+        return {} if self.join_parts is None else {"join_parts": self.join_parts}
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.checkpoint:
@@ -109,7 +109,7 @@ class LapseReport:
 
     @cached_property
     def scoped_invoices(self) -> DataFrame:
-        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope, **self._hot())
+        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope, **self._parts())
 
     @cached_property
     def clean_invoices(self) -> DataFrame:
@@ -162,7 +162,7 @@ class LapseReport:
         return cat.service_category_dim(self.raw_categories)
 
     def _expanded(self, rows: DataFrame) -> DataFrame:
-        return exp.expand_to_lines(rows, self.benefit_lines, self.key_mode, self.category_dim, **self._hot())
+        return exp.expand_to_lines(rows, self.benefit_lines, self.key_mode, self.category_dim, **self._parts())
 
     @cached_property
     def full_expanded(self) -> DataFrame:
@@ -182,12 +182,12 @@ class LapseReport:
 
     @cached_property
     def full_list(self) -> DataFrame:
-        rows = exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, **self._hot())
+        rows = exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, **self._parts())
         return exp.list_columns(rows, self.scope)
 
     @cached_property
     def inactivity_list(self) -> DataFrame:
-        rows = exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, **self._hot())
+        rows = exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, **self._parts())
         return exp.list_columns(rows, self.scope)
 
     # ---- rollups ------------------------------------------------------------
@@ -201,12 +201,12 @@ class LapseReport:
 
     @cached_property
     def full_benefit_list(self) -> DataFrame:
-        return rol.invoice_level_list(self.decided, self.full_category_summary, self.scope, **self._hot())
+        return rol.invoice_level_list(self.decided, self.full_category_summary, self.scope, **self._parts())
 
     @cached_property
     def full_benefit_list_inactive(self) -> DataFrame:
         return rol.invoice_level_list(
-            self.inactive_decided, self.inactive_category_summary, self.scope, **self._hot()
+            self.inactive_decided, self.inactive_category_summary, self.scope, **self._parts()
         )
 
     @cached_property

@@ -126,26 +126,11 @@ def inactive_days_quantiles(report: LapseReport, accuracy: int = 10_000) -> Data
     )
 
 
-# Below this estimated size a location's distinct guests are counted exactly.
-EXACT_COUNT_BELOW = 1000
+def approx_guests_per_location(visit_rows: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct guests per location, from one theta sketch each.
 
-
-def approx_guests_per_location(visit_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct guests per location: HyperLogLog++, exact for small locations.
-
-    The sketch is a fixed-size buffer per location combined map-side.  Locations
-    whose estimate is under :data:`EXACT_COUNT_BELOW` are recounted exactly
-    (their distinct sets are small by construction), so small counts carry no
-    estimation error.
+    A sketch keeps up to 2**``log_size`` hashes and is combined map-side; locations with fewer guests are exact.
     """
-    coded = visit_rows.where(F.col("guest_code").isNotNull()).select("location_code", "guest_code")
-    approx = coded.groupBy("location_code").agg(F.approx_count_distinct("guest_code", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < EXACT_COUNT_BELOW).select("location_code")
-    exact = (
-        coded.join(small, "location_code", "left_semi")
-        .groupBy("location_code")
-        .agg(F.count_distinct("guest_code").alias("_exact"))
-    )
-    return approx.join(exact, "location_code", "left").select(
-        "location_code", F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_guests")
-    )
+    coded = visit_rows.where(F.col("guest_code").isNotNull())
+    sketches = coded.groupBy("location_code").agg(F.theta_sketch_agg("guest_code", log_size).alias("guests"))
+    return sketches.select("location_code", F.theta_sketch_estimate("guests").cast("double").alias("approx_guests"))

@@ -5,7 +5,6 @@ from lapsewatch.sources.schemas import (
     BENEFIT_SCHEMA,
     INVOICE_SCHEMA,
     VISIT_SCHEMA,
-    FieldSpec,
     ReportSchema,
     ReportValidationError,
     BoundExport,
@@ -22,7 +21,6 @@ __all__ = [
     "BENEFIT_SCHEMA",
     "INVOICE_SCHEMA",
     "VISIT_SCHEMA",
-    "FieldSpec",
     "ReportSchema",
     "ReportValidationError",
     "BoundExport",

@@ -143,7 +143,7 @@ def test_hot_guests_salted_over_buckets_give_the_same_list(spark, data_root):
         jobs._read(spark, data, "benefit_lines"),
         jobs._read(spark, data, "service_categories"),
         jobs.REPORT_PARAMS,
-        hot_key_rows=20,
+        join_parts=20,
     )
     hot = (
         salted.invoice_rows.groupBy("guest_code").count().where(F.col("count") >= 20).count()
@@ -169,7 +169,7 @@ def test_salted_join_equals_plain_join(spark, how):
         [(i, "H") for i in range(6)] + [(10, "A"), (11, "M"), (12, None)], "line_no long, guest_code string"
     )
     small = spark.createDataFrame([("H", "p1"), ("A", "p2"), ("Z", "p3")], "guest_code string, phone string")
-    salted = salted_join(big, small, "guest_code", F.col("line_no"), hot_key_rows=3, buckets=4, how=how)
+    salted = salted_join(big, small, "guest_code", F.col("line_no"), parts=2, how=how)
     plain = big.join(small, "guest_code", how)
     assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
         map(tuple, plain.collect()), key=str

@@ -10,18 +10,33 @@ from lapsewatch.sources.schemas import (
     VISIT_SCHEMA,
     ReportValidationError,
     bind_export,
-    find_column,
     pick_best_table,
 )
 
 
-def test_aliases_ignore_case_and_punctuation_in_alias_order():
-    assert find_column(["Guest Code", "UserCode"], VISIT_SCHEMA.fields[0].aliases) == "UserCode"
-    assert find_column(["Invoice No.", "x"], INVOICE_SCHEMA.fields[1].aliases) == "Invoice No."
-    assert find_column(["BLR guest", "Guest-Code"], BENEFIT_SCHEMA.fields[0].aliases) == "Guest-Code"
-    assert find_column(["BLR guest", "Balance"], BENEFIT_SCHEMA.fields[0].aliases) == "BLR guest"
-    assert find_column(["Status", "status "], INVOICE_SCHEMA.fields[4].aliases) == "status "
-    assert find_column(["Phone"], ("Phone No",)) is None
+def test_headers_bind_by_preferred_spelling():
+    assert VISIT_SCHEMA.bind(["Guest Code", "UserCode"]) == {"guest_code": "UserCode"}
+    assert INVOICE_SCHEMA.bind(["Invoice No.", "x"]) == {"invoice_no": "Invoice No."}
+    assert BENEFIT_SCHEMA.bind(["BLR guest", "Guest-Code"]) == {"guest_code": "Guest-Code"}
+    assert BENEFIT_SCHEMA.bind(["BLR guest", "Balance", "X guest"]) == {"guest_code": "BLR guest", "balance_qty": "Balance"}
+    assert INVOICE_SCHEMA.bind(["Status", "status "]) == {"status": "status "}
+    assert VISIT_SCHEMA.bind(["Telephone"]) == {}
+
+
+def test_repeated_csv_header_binds_to_its_last_column(spark, scratch):
+    # Made-up rows for the test.
+    with open(f"{scratch}/guest_visits.csv", "w") as fh:
+        fh.write("Guest Code,Guest Code,Last Visit\nG1,G2,13-04-2026\n")
+    raw = read_export(spark, scratch, "guest_visits", fmt="csv")
+    rows = bind_export(raw, VISIT_SCHEMA, "guest_visits").logical().collect()
+    assert [(r.guest_code, r.last_visit_date) for r in rows] == [("G2", "13-04-2026")]
+
+
+def test_header_queries_name_the_bound_columns(spark, data_root):
+    bound = {tuple(r)[:3] for r in jobs.bind_report_headers(spark, f"{data_root}/odd").collect()}
+    assert {("visit", "last_visit_date", "last_visit_date"), ("benefit", "balance_qty", "balance_qty")} <= bound
+    chosen = {r[0]: r[1] for r in jobs.pick_best_export_table(spark, f"{data_root}/odd").collect()}
+    assert set(chosen) == {"visit", "invoice", "benefit"} and chosen["visit"].endswith("visits")
 
 
 def test_csv_export_with_odd_headers_binds_and_nulls_na_words(spark, scratch):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.benefits import benefit_keys, with_match_keys
 from lapsewatch.operators.categories import attach_category
-from lapsewatch.operators.keys import JOIN_PARTS, salted_join
+from lapsewatch.operators.keys import JOIN_PARTS, NULL_INVOICE_KEY, salted_join
 from lapsewatch.params import KeyMode
 
 LIST_COLUMNS = (
@@ -55,9 +55,14 @@ def expand_to_lines(
         "balance_qty",
     )
     left = invoice_rows
+    has_lines = F.coalesce(F.col("benefit_lines"), F.lit(0)) > 0
+    if mode is not KeyMode.GUEST_INVOICE:
+        # Without the guest a null number says nothing; it would pair all guests with all lines.
+        detail = detail.where(F.col("inv_key") != NULL_INVOICE_KEY)
+        has_lines &= F.col("inv_key") != NULL_INVOICE_KEY
     sizes = left.select(*keys, F.coalesce(F.col("benefit_lines"), F.lit(0)).alias("_rows"))
     matched = salted_join(detail, left, keys, F.col("benefit_line_no"), join_parts, counts=sizes)
-    lineless = left.where(F.coalesce(F.col("benefit_lines"), F.lit(0)) == 0).select(
+    lineless = left.where(~has_lines).select(
         *left.columns,
         F.lit(None).cast("long").alias("benefit_line_no"),
         F.lit(None).cast("string").alias("benefit_name"),

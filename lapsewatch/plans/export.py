@@ -12,6 +12,7 @@ twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,7 @@ from lapsewatch.plans.report import LapseReport
 from lapsewatch.session import checkpoint_root
 from lapsewatch.sources.exports import drop_empty_rows, null_na_words, read_export
 from lapsewatch.sources.schemas import BENEFIT_SCHEMA, INVOICE_SCHEMA, VISIT_SCHEMA, bind_export
+from lapsewatch.streaming.tables import hadoop_path
 
 # Tables a report run writes, in writing order.
 REPORT_TABLES = (
@@ -78,17 +80,34 @@ class WrittenTable:
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> list[WrittenTable]:
-    """Write each table to ``out_dir/<name>`` (overwrite) and observe its row count."""
+    """Write each table to ``out_dir/<name>`` and observe its row count.
+
+    A table is written beside its place and moved there when it is complete, so a
+    failed write leaves the earlier table as it was.  The earlier table itself moves to
+    ``_replaced``, which Spark's readers skip.
+    """
     checkpoint_root(spark)
+    run, root = uuid.uuid4().hex, out_dir.rstrip("/")
     written = []
     for name, df in tables.items():
         obs = Observation(f"rows_{name}")
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        staged, path = f"{root}/_staged/{run}/{name}", f"{root}/{name}"
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+        place, fs = hadoop_path(spark, path)
+        if fs.exists(place):
+            aside, _ = hadoop_path(spark, f"{root}/_replaced/{run}")
+            fs.mkdirs(aside)
+            _move(fs, place, hadoop_path(spark, f"{root}/_replaced/{run}/{name}")[0])
+        _move(fs, hadoop_path(spark, staged)[0], place)
         written.append(WrittenTable(name, path, int(obs.get["rows"])))
     return written
 
 
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def written_summary(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:
     return spark.createDataFrame(
         [(w.table_name, w.row_count) for w in written], "table_name string, row_count bigint"

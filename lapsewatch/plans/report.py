@@ -162,7 +162,11 @@ class LapseReport:
         return cat.service_category_dim(self.raw_categories)
 
     def _expanded(self, rows: DataFrame) -> DataFrame:
-        return exp.expand_to_lines(rows, self.benefit_lines, self.key_mode, self.category_dim, **self._parts())
+        lines = self.benefit_lines
+        if "benefit_name" not in self.raw_benefits.columns:
+            # Lines without names tell nothing apart; each invoice stands once, without line detail.
+            rows, lines = rows.withColumn("benefit_lines", F.lit(0).cast("long")), lines.limit(0)
+        return exp.expand_to_lines(rows, lines, self.key_mode, self.category_dim, **self._parts())
 
     @cached_property
     def full_expanded(self) -> DataFrame:

@@ -174,3 +174,13 @@ def test_salted_join_equals_plain_join(spark, how):
     assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
         map(tuple, plain.collect()), key=str
     )
+
+
+def test_benefits_without_names_or_guests_expand_nothing(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    tables = [jobs._read(spark, data, t) for t in ("guest_visits", "package_invoices", "benefit_lines", "service_categories")]
+    nameless = jobs.LapseReport(*tables[:2], tables[2].drop("benefit_name"), tables[3], jobs.REPORT_PARAMS)
+    assert nameless.full_list.count() == nameless.invoice_status.count()
+    guestless = jobs.LapseReport(*tables[:2], tables[2].drop("guest_code", "package_name"), tables[3], jobs.REPORT_PARAMS)
+    unnumbered = guestless.full_list.where("invoice_no is null")
+    assert unnumbered.count() == guestless.invoice_status.where("invoice_no is null").count()

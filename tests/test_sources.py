@@ -99,3 +99,15 @@ def test_rows_without_any_cell_are_dropped_when_asked(spark):
         [(1, "G1", None), (2, None, None), (3, None, "x")], "line_no long, guest_code string, phone string"
     )
     assert [r.line_no for r in drop_empty_rows(df).orderBy("line_no").collect()] == [1, 3]
+
+
+def test_failed_write_leaves_the_earlier_table(spark, scratch):
+    from lapsewatch.plans.export import write_tables
+
+    good = spark.range(3)
+    write_tables(spark, {"numbers": good}, scratch)
+    with pytest.raises(Exception, match="no luck"):
+        write_tables(spark, {"numbers": good.selectExpr("raise_error('no luck') as id")}, scratch)
+    assert spark.read.parquet(f"{scratch}/numbers").count() == 3
+    write_tables(spark, {"numbers": spark.range(5)}, scratch)
+    assert spark.read.parquet(f"{scratch}/numbers").count() == 5

@@ -474,6 +474,28 @@ def as_of_snapshots(spark: SparkSession, data_dir: str, params: ReportParams = R
     return whatif.as_of_snapshots(load_report(spark, data_dir, params), whatif.month_starts(2026, 1, 7))
 
 
+def guest_status_history(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Packages on the list of each month start since 2023, and how long they had been on it."""
+    from lapsewatch.plans import whatif
+
+    months = [m for year in (2023, 2024, 2025) for m in whatif.month_starts(year)] + whatif.month_starts(2026, 1, 7)
+    return whatif.status_history(load_report(spark, data_dir, params), months)
+
+
+def list_changes_since_last_run(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Packages that are new on the inactivity list, gone from it or kept, since the run at the start of the month."""
+    import dataclasses
+
+    from lapsewatch.functions import local_timestamp
+    from lapsewatch.plans import whatif
+
+    earlier = dataclasses.replace(params, today=params.today.replace(day=1))
+    visits, invoices, benefits = (_read(spark, data_dir, t) for t in ("guest_visits", "package_invoices", "benefit_lines"))
+    known = visits.where(F.col("exported_at") < local_timestamp(earlier.today))
+    previous = LapseReport(known, invoices, benefits, None, earlier)
+    return whatif.list_changes(previous, LapseReport(visits, invoices, benefits, None, params))
+
+
 def report_all_locations(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Invoice-grain inactivity list of every location at once, each scoped by its own visits."""
     return load_report(spark, data_dir, params, scope=("location_code",)).inactivity_invoices

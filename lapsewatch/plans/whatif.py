@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import local_timestamp
@@ -54,6 +54,46 @@ def as_of_decisions(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFr
     return st.decide(replay, report.params, today=F.col("as_of"))
 
 
+def status_history(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFrame:
+    """Packages on the inactivity list of each month start, and for how many months in a row.
+
+    ``as_of`` are consecutive month starts.  ``months_listed`` counts those up to and including
+    the row's own on which the package was listed without a gap; null invoice numbers of a guest are one package.
+    """
+    listed = as_of_decisions(report, as_of).where(F.col("match_reason").isNotNull())
+    month = F.year("as_of") * 12 + F.month("as_of")
+    package = Window.partitionBy("guest_code", "inv_key")
+    # Month number minus place in the list is the same along an unbroken run.
+    runs = listed.withColumn("_run", month - F.row_number().over(package.orderBy("as_of")))
+    months = F.row_number().over(Window.partitionBy("guest_code", "inv_key", "_run").orderBy("as_of"))
+    return runs.select(
+        F.to_date("as_of").alias("as_of"), "guest_code", "invoice_no", "match_reason", F.col("inactive_days").cast("int"), months.alias("months_listed")
+    )
+
+
+def list_changes(previous: LapseReport, current: LapseReport) -> DataFrame:
+    """Packages on the inactivity list of either run: ``new``, ``gone`` or ``kept``.
+
+    Phone and reason are those of the current run, for packages that are gone those of the previous one.
+    """
+    def listed(report: LapseReport, side: str) -> DataFrame:
+        values = F.struct("invoice_no", "phone", "match_reason", F.col("inactive_days").cast("int").alias("inactive_days"))
+        return report.inactive_decided.select("guest_code", "inv_key", values.alias(side))
+
+    both = listed(previous, "old").join(listed(current, "now"), ["guest_code", "inv_key"], "full")
+    change = F.when(F.col("old").isNull(), "new").when(F.col("now").isNull(), "gone").otherwise("kept")
+    shown = F.coalesce("now", "old")
+    return both.select(
+        "guest_code",
+        shown["invoice_no"].alias("invoice_no"),
+        change.alias("change"),
+        shown["phone"].alias("phone"),
+        shown["match_reason"].alias("match_reason"),
+        F.col("old.inactive_days").alias("previous_inactive_days"),
+        F.col("now.inactive_days").alias("inactive_days"),
+    )
+
+
 def as_of_snapshots(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFrame:
     """Inactivity-list size per (as-of date, reason)."""
     flagged = as_of_decisions(report, as_of).where(F.col("match_reason").isNotNull())

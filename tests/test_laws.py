@@ -184,3 +184,27 @@ def test_benefits_without_names_or_guests_expand_nothing(spark, data_root):
     guestless = jobs.LapseReport(*tables[:2], tables[2].drop("guest_code", "package_name"), tables[3], jobs.REPORT_PARAMS)
     unnumbered = guestless.full_list.where("invoice_no is null")
     assert unnumbered.count() == guestless.invoice_status.where("invoice_no is null").count()
+
+
+def test_status_history_counts_months_in_a_row(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    history = jobs.guest_status_history(spark, data).cache()
+    this_year = history.where("as_of >= date '2026-01-01'").groupBy("as_of", "match_reason")
+    counted = this_year.agg(F.count("*").alias("invoices"), F.count_distinct("guest_code").alias("guests"))
+    snapshots = jobs.as_of_snapshots(spark, data).select(*counted.columns)
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, snapshots.collect()))
+    months = {}
+    for row in sorted(history.collect(), key=lambda r: r.as_of):
+        key, month = (row.guest_code, row.invoice_no), row.as_of.year * 12 + row.as_of.month
+        before, length = months.get(key, (None, 0))
+        months[key] = (month, length + 1 if before == month - 1 else 1)
+        assert row.months_listed == months[key][1]
+
+
+def test_changes_hold_the_current_list(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    changes = jobs.list_changes_since_last_run(spark, data).cache()
+    assert {r.change for r in changes.select("change").distinct().collect()} <= {"new", "gone", "kept"}
+    current = changes.where("change <> 'gone'").select("guest_code", "invoice_no", "phone", "match_reason")
+    listed = jobs.inactivity_list_invoices(spark, data).select(*current.columns)
+    assert current.exceptAll(listed).count() == 0 and listed.exceptAll(current).count() == 0

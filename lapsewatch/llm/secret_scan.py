@@ -8,13 +8,13 @@ cover, the source it comes from and the words before it.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.store import materialise
+from lapsewatch.llm.store import materialise, shared_path
 
 #: The longest run of these characters in a word, from this length on, is a candidate.
 CANDIDATE = "[A-Za-z0-9+/_\\-]{16,}"
@@ -89,6 +89,10 @@ def scan_secrets(
     if len(labels) < 2:
         return found.select(*columns, F.lit(labels[0] if labels else 0.5).alias("probability"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(assemble.transform(known))
+    fitted = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(assemble.transform(known))
+    # A fitted forest keeps the session that trained it, which cannot always be sent to tasks; a loaded one does not.
+    path = shared_path(docs.sparkSession, "secret-forest")
+    fitted.save(path)
+    forest = RandomForestClassificationModel.load(path)
     judged = forest.transform(assemble.transform(_described(found, dictionary)).drop("probability"))
     return judged.select(*columns, vector_to_array("probability")[1].alias("probability"))

@@ -2,7 +2,9 @@
 
 Every job reads the exports it needs from ``data_dir`` (parquet files named after
 the export: ``guest_visits``, ``package_invoices``, ``benefit_lines``,
-``service_categories``, ``package_register``) and returns a lazy DataFrame.
+``service_categories``, ``package_register``) and returns a DataFrame.  Jobs with an
+``out_dir`` write their table there (by default to a fresh folder under the session's
+checkpoint folder) and return it as written.
 Parameters default to :data:`REPORT_PARAMS`; pass others to re-run a report for
 another date or threshold.
 """
@@ -10,6 +12,7 @@ another date or threshold.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +24,13 @@ from lapsewatch.operators import invoices as inv
 from lapsewatch.operators import quality as qa
 from lapsewatch.operators import visits as vis
 from lapsewatch.params import KeyMode, ReportParams
+from lapsewatch.plans.export import report_integrity, report_metrics, run_counters, written_table
 from lapsewatch.plans.report import LapseReport
+from lapsewatch.session import new_work_dir
 from lapsewatch.sources.exports import read_export
 
+log = logging.getLogger(__name__)
+
 # The as-of date of the bundled exports and the default inactivity threshold.
 REPORT_PARAMS = ReportParams(today=dt.datetime(2026, 7, 10), threshold_days=60)
 
@@ -64,6 +71,10 @@ def load_report(
     )
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame, out_dir: str | None) -> DataFrame:
+    return written_table(spark, name, df, out_dir or new_work_dir(spark, "report"))
+
+
 # ---- cell cleaning ------------------------------------------------------------
 def normalize_guest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned guest code of every visit row, beside the raw cell."""
@@ -198,14 +209,18 @@ def inactive_days(spark: SparkSession, data_dir: str, params: ReportParams = REP
 
 
 # ---- lists and rollups ------------------------------------------------------------
-def build_full_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def build_full_list(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """Every scoped invoice expanded into its benefit lines, with categories and summary."""
-    return load_report(spark, data_dir, params, checkpoint=True).full_list
+    return _written(spark, "full_list", load_report(spark, data_dir, params, checkpoint=True).full_list, out_dir)
 
 
-def inactivity_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def inactivity_list(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """The actionable inactivity list at benefit-line grain."""
-    return load_report(spark, data_dir, params, checkpoint=True).inactivity_list
+    return _written(spark, "inactivity_list", load_report(spark, data_dir, params, checkpoint=True).inactivity_list, out_dir)
 
 
 def guest_category_summary(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
@@ -213,36 +228,46 @@ def guest_category_summary(spark: SparkSession, data_dir: str, params: ReportPar
     return load_report(spark, data_dir, params, checkpoint=True).full_category_summary.drop("_rows")
 
 
-def guest_summary_full(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def guest_summary_full(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """One row per guest of the full list."""
-    return load_report(spark, data_dir, params, checkpoint=True).guest_summary_full
+    return _written(spark, "guest_summary_full", load_report(spark, data_dir, params, checkpoint=True).guest_summary_full, out_dir)
 
 
-def guest_summary_inactive(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def guest_summary_inactive(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """One row per guest of the inactivity list."""
-    return load_report(spark, data_dir, params, checkpoint=True).guest_summary_inactive
+    return _written(spark, "guest_summary_inactive", load_report(spark, data_dir, params, checkpoint=True).guest_summary_inactive, out_dir)
 
 
-def full_benefit_list(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def full_benefit_list(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """The full list collapsed to one row per (guest, invoice)."""
-    return load_report(spark, data_dir, params, checkpoint=True).full_benefit_list
+    return _written(spark, "full_benefit_list", load_report(spark, data_dir, params, checkpoint=True).full_benefit_list, out_dir)
 
 
-def full_benefit_list_inactive(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def full_benefit_list_inactive(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """The inactivity list collapsed to one row per (guest, invoice)."""
-    return load_report(spark, data_dir, params, checkpoint=True).full_benefit_list_inactive
+    return _written(spark, "full_benefit_list_inactive", load_report(spark, data_dir, params, checkpoint=True).full_benefit_list_inactive, out_dir)
 
 
-def dated_status_pivot_full(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def dated_status_pivot_full(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """Era-by-status cross-tab of the full benefit list, with grand totals."""
-    return load_report(spark, data_dir, params, checkpoint=True).dated_status_pivot_full
+    return _written(spark, "dated_status_pivot_full", load_report(spark, data_dir, params, checkpoint=True).dated_status_pivot_full, out_dir)
 
 
 def dated_status_pivot_inactive(
-    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
 ) -> DataFrame:
     """Era-by-status cross-tab of the inactive benefit list, with grand totals."""
-    return load_report(spark, data_dir, params, checkpoint=True).dated_status_pivot_inactive
+    return _written(spark, "dated_status_pivot_inactive", load_report(spark, data_dir, params, checkpoint=True).dated_status_pivot_inactive, out_dir)
 
 
 # ---- quality counters and notes ------------------------------------------------------
@@ -251,42 +276,27 @@ def visit_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return vis.visit_quality_counts(vis.clean_visit_rows(_read(spark, data_dir, "guest_visits")))
 
 
-def _invoice_counts(r: LapseReport) -> DataFrame:
-    colliding = inv.colliding_invoice_numbers(r.clean_invoices)
-    return qa.invoice_quality_counts(r.raw_invoices, r.best_visits, r.clean_invoices, colliding)
-
-
 def invoice_quality_counts(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Counters of the invoicing report's cleaning stages."""
-    return _invoice_counts(load_report(spark, data_dir, params))
+    return run_counters(load_report(spark, data_dir, params))[1]
 
 
 def benefit_match_counts(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Counters of benefit matching, visit gaps and the inclusion split."""
-    r = load_report(spark, data_dir, params)
-    return qa.benefit_match_counts(r.raw_benefits, r.decided, params)
-
-
-def run_counters(r: LapseReport) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three one-row counter tables of a report run."""
-    return (
-        vis.visit_quality_counts(r.visit_rows),
-        _invoice_counts(r),
-        qa.benefit_match_counts(r.raw_benefits, r.decided, r.params),
-    )
+    return run_counters(load_report(spark, data_dir, params))[2]
 
 
-def metric_value_table(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+def metric_value_table(
+    spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
     """Every counter of a run as (Metric, Value) text rows."""
-    r = load_report(spark, data_dir, params, checkpoint=True)
-    has_guest = str("guest_code" in r.raw_benefits.columns)
-    return qa.metric_value_table(*run_counters(r), extra={"benefit_has_guest_code": has_guest})
+    metrics = report_metrics(load_report(spark, data_dir, params, checkpoint=True))
+    return _written(spark, "metric_value_table", metrics, out_dir)
 
 
 def guest_count_integrity(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
-    """Distinct guests of the inactivity list never exceed those of the visit report."""
-    r = load_report(spark, data_dir, params)
-    return qa.guest_count_integrity(r.inactive_decided, vis.visit_quality_counts(r.visit_rows))
+    """Distinct guests of the inactivity list never exceed those of the visit report; an error is logged if they do."""
+    return report_integrity(load_report(spark, data_dir, params))
 
 
 def rule_split_counts(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
@@ -447,10 +457,15 @@ def reconcile_control_list(spark: SparkSession, data_dir: str, params: ReportPar
     """Package keys on exactly one side of the full list and the package register.
 
     The full list's (guest, invoice) keys are those of its invoice grain, so the
-    set is taken there, before the benefit-line expansion.
+    set is taken there, before the benefit-line expansion.  How many keys each side
+    lacks is logged.
     """
     r = load_report(spark, data_dir, params)
-    return qa.reconcile_keys(r.decided, _read(spark, data_dir, "package_register"))
+    differing = qa.reconcile_keys(r.decided, _read(spark, data_dir, "package_register"))
+    written = _written(spark, "differing_keys", differing, None)
+    counts = {row.side: row["count"] for row in written.groupBy("side").count().collect()}
+    log.warning("keys only in the report: %d, only in the register: %d", counts.get("report_only", 0), counts.get("register_only", 0))
+    return written
 
 
 def control_list_subset(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
@@ -501,6 +516,14 @@ def report_all_locations(spark: SparkSession, data_dir: str, params: ReportParam
     return load_report(spark, data_dir, params, scope=("location_code",)).inactivity_invoices
 
 
+def quiet_here_seen_elsewhere(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Packages that a location's report calls quiet although their guest lately visited another location."""
+    from lapsewatch.plans import whatif
+
+    by_location = load_report(spark, data_dir, params, scope=("location_code",))
+    return whatif.seen_elsewhere(by_location, vis.best_visit_per_guest(by_location.visit_rows, params.today))
+
+
 def inactivity_by_location(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Inactivity-list counts per location of the chosen visit row and per reason."""
     from lapsewatch.plans import whatif
@@ -599,10 +622,10 @@ def export_report_tables(
     checkpoint folder.
     """
     from lapsewatch.plans.export import report_tables, write_tables, written_summary
-    from lapsewatch.session import new_work_dir
 
     report = load_report(spark, data_dir, params, checkpoint=True)
     written = write_tables(spark, report_tables(report), out_dir or new_work_dir(spark, "report"))
+    report_integrity(report)
     return written_summary(spark, written)
 
 
@@ -611,32 +634,70 @@ def build_lapse_report(
     data_dir: str,
     out_dir: str | None = None,
     params: ReportParams = REPORT_PARAMS,
+    skip_empty_rows: bool = False,
 ) -> DataFrame:
     """End-to-end run: read and bind the exports, build and write every table, return the inactivity list.
 
     Headers are bound first (a missing required field fails before any data is
     read), whole-cell NA words become nulls, every list, rollup and counter
     table is written under ``out_dir`` (replacing earlier content), and the
-    written inactivity list is returned.
+    written inactivity list is returned.  ``skip_empty_rows`` leaves out rows without any cell.
     """
     from lapsewatch.plans.export import bound_report_inputs, report_tables, write_tables
-    from lapsewatch.session import new_work_dir
 
-    inputs = bound_report_inputs(spark, data_dir)
-    report = LapseReport(
-        inputs["visits"], inputs["invoices"], inputs["benefits"], inputs["categories"], params, checkpoint=True
-    )
+    inputs = bound_report_inputs(spark, data_dir, skip_empty_rows=skip_empty_rows)
+    report = LapseReport(**inputs, params=params, checkpoint=True)
     written = write_tables(spark, report_tables(report), out_dir or new_work_dir(spark, "report"))
+    report_integrity(report)
     path = next(w.path for w in written if w.table_name == "inactivity_list")
     return spark.read.parquet(path)
 
 
+def write_readable_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """Both lists as staff open them, written as CSV with their summaries, benefit lists and pivots."""
+    from lapsewatch.plans.readable import write_readable_reports as write
+
+    report = load_report(spark, data_dir, params, checkpoint=True)
+    return write(spark, report, out_dir or new_work_dir(spark, "readable"))
+
+
+def quarantine_unusable_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """Every export cell that the report cannot use, with its place and fault, written to a quarantine table."""
+    from lapsewatch.operators.faults import unusable_cells
+
+    tables = (_read(spark, data_dir, name) for name in ("guest_visits", "package_invoices", "benefit_lines"))
+    return _written(spark, "unusable_cells", unusable_cells(*tables, params), out_dir)
+
+
+# ---- newly joined branches ---------------------------------------------------------------------
+NEW_BRANCHES = ("east", "west")
+
+
+def report_new_branches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """The inactivity lists of the new branches, each from its own exports, written as one table."""
+    from lapsewatch.plans.branches import branch_reports, combined_list
+
+    combined = combined_list(branch_reports(spark, data_dir, NEW_BRANCHES, params))
+    return _written(spark, "inactivity_list_new_branches", combined, out_dir)
+
+
+def new_branch_metrics(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """All counters of the new branches' runs."""
+    from lapsewatch.plans.branches import branch_reports, combined_metrics
+
+    return combined_metrics(branch_reports(spark, data_dir, NEW_BRANCHES, params))
+
+
 # ---- continuous and incremental runs ---------------------------------------------------------
 # Each run keeps its checkpoint and tables in a fresh folder under the session's
 # checkpoint folder; pass ``state_dir`` to resume an earlier run instead.
 def _state_dir(spark: SparkSession, purpose: str, state_dir: str | None) -> str:
-    from lapsewatch.session import new_work_dir
-
     return state_dir or new_work_dir(spark, purpose)
 
 

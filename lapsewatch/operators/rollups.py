@@ -66,9 +66,10 @@ def invoice_level_list(
     return joined.select(*scope, *INVOICE_LIST_COLUMNS)
 
 
-def dated_status_pivot(invoice_list: DataFrame, params: ReportParams) -> DataFrame:
+def dated_status_pivot(invoice_rows: DataFrame, params: ReportParams) -> DataFrame:
     """Count of invoices per (era, status as typed) with per-era, per-status and overall totals.
 
+    ``invoice_rows`` has one row per invoice of the list; benefit lines are not needed to count them.
     One cube pass yields the pair counts and every total; its result (a few rows
     per status) is checkpointed so the cells, the totals and the grid read it
     instead of recomputing the list.  The zero cells come from the statuses
@@ -78,10 +79,10 @@ def dated_status_pivot(invoice_list: DataFrame, params: ReportParams) -> DataFra
     from lapsewatch.session import checkpoint_root
 
     era, status = F.col("package_year_bucket"), F.col("effective_status")
-    cube = invoice_list.cube(era.alias("dated_2025"), status.alias("package_status")).agg(
+    cube = invoice_rows.cube(era.alias("dated_2025"), status.alias("package_status")).agg(
         F.count(F.lit(1)).alias("invoice_count"), F.grouping_id().alias("_gid")
     )
-    checkpoint_root(invoice_list.sparkSession)
+    checkpoint_root(invoice_rows.sparkSession)
     cube = cube.checkpoint(eager=True)
     totals = cube.where(F.col("_gid") != 0).select(
         F.when(F.col("_gid") >= 2, F.lit(GRAND_TOTAL)).otherwise(F.col("dated_2025")).alias("dated_2025"),

@@ -12,6 +12,7 @@ twice.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -23,10 +24,12 @@ from lapsewatch.operators import visits as vis
 from lapsewatch.operators import invoices as inv
 from lapsewatch.plans.report import LapseReport
 from lapsewatch.session import checkpoint_root
-from lapsewatch.sources.exports import drop_empty_rows, null_na_words, read_export
+from lapsewatch.sources.exports import EXPORT_TABLES, drop_empty_rows, null_na_words, read_export
 from lapsewatch.sources.schemas import BENEFIT_SCHEMA, INVOICE_SCHEMA, VISIT_SCHEMA, bind_export
 from lapsewatch.streaming.tables import hadoop_path
 
+log = logging.getLogger(__name__)
+
 # Tables a report run writes, in writing order.
 REPORT_TABLES = (
     "full_list",
@@ -41,17 +44,31 @@ REPORT_TABLES = (
 )
 
 
-def report_metrics(report: LapseReport) -> DataFrame:
-    """Every counter of the run as (Metric, Value) rows."""
+def run_counters(report: LapseReport) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three one-row counter tables of a run: visits, invoices and benefit matching."""
     colliding = inv.colliding_invoice_numbers(report.clean_invoices)
-    return qa.metric_value_table(
+    return (
         vis.visit_quality_counts(report.visit_rows),
         qa.invoice_quality_counts(report.raw_invoices, report.best_visits, report.clean_invoices, colliding),
         qa.benefit_match_counts(report.raw_benefits, report.decided, report.params),
-        extra={"benefit_has_guest_code": str("guest_code" in report.raw_benefits.columns)},
     )
 
 
+def report_metrics(report: LapseReport) -> DataFrame:
+    """Every counter of the run as (Metric, Value) rows."""
+    has_guest = str("guest_code" in report.raw_benefits.columns)
+    return qa.metric_value_table(*run_counters(report), extra={"benefit_has_guest_code": has_guest})
+
+
+def report_integrity(report: LapseReport, name: str = "report") -> DataFrame:
+    """Compare the guests of the inactivity list with those of the visit export, and log an error if it names more."""
+    counted = qa.guest_count_integrity(report.inactive_decided, vis.visit_quality_counts(report.visit_rows))
+    row = counted.first()
+    if not row.ok:
+        log.error("%s: the inactivity list names %d guests, its visit export only %d", name, row.final_guests, row.visit_guests)
+    return counted.sparkSession.createDataFrame([row], counted.schema)
+
+
 def report_tables(report: LapseReport) -> dict[str, DataFrame]:
     """The written tables of a run, by table name.
 
@@ -79,7 +96,9 @@ class WrittenTable:
     row_count: int
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> list[WrittenTable]:
+def write_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", **options: str
+) -> list[WrittenTable]:
     """Write each table to ``out_dir/<name>`` and observe its row count.
 
     A table is written beside its place and moved there when it is complete, so a
@@ -92,7 +111,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
     for name, df in tables.items():
         obs = Observation(f"rows_{name}")
         staged, path = f"{root}/_staged/{run}/{name}", f"{root}/{name}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**options).save(staged)
         place, fs = hadoop_path(spark, path)
         if fs.exists(place):
             aside, _ = hadoop_path(spark, f"{root}/_replaced/{run}")
@@ -108,6 +127,12 @@ def _move(fs, source, target) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def written_table(spark: SparkSession, name: str, df: DataFrame, out_dir: str) -> DataFrame:
+    """``df`` as written to ``out_dir/<name>``."""
+    (written,) = write_tables(spark, {name: df}, out_dir)
+    return spark.read.schema(df.schema).parquet(written.path)
+
+
 def written_summary(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:
     return spark.createDataFrame(
         [(w.table_name, w.row_count) for w in written], "table_name string, row_count bigint"
@@ -115,29 +140,30 @@ def written_summary(spark: SparkSession, written: list[WrittenTable]) -> DataFra
 
 
 def bound_report_inputs(
-    spark: SparkSession, data_dir: str, fmt: str = "parquet", skip_empty_rows: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    fmt: str = "parquet",
+    skip_empty_rows: bool = False,
+    tables: dict[str, str] = EXPORT_TABLES,
 ) -> dict[str, DataFrame]:
-    """Read the exports, bind their headers (failing early) and null whole-cell NA words.
+    """Read the exports named in ``tables``, bind their headers (failing early) and null whole-cell NA words.
 
-    With ``skip_empty_rows`` rows with no cell at all are dropped first (blank
+    With ``skip_empty_rows`` rows with no cell at all are dropped (blank
     spreadsheet rows); by default every stored row counts in the counters.
     Returns the logical visit, invoice and benefit tables and the category table.
+    The invoices keep their unbound columns, because repeated rows are equal in all columns.
     """
-    visits = bind_export(
-        read_export(spark, data_dir, "guest_visits", fmt), VISIT_SCHEMA, "guest_visits", ("line_no", "location_code")
-    )
-    invoices = bind_export(read_export(spark, data_dir, "package_invoices", fmt), INVOICE_SCHEMA, "package_invoices")
-    benefits = bind_export(read_export(spark, data_dir, "benefit_lines", fmt), BENEFIT_SCHEMA, "benefit_lines")
-    tables = {
-        "visits": null_na_words(visits.logical(), keep=("line_no", "location_code")),
-        "invoices": null_na_words(invoices.logical()),
-        "benefits": null_na_words(benefits.logical()),
-    }
-    if skip_empty_rows:
-        tables = {
-            name: drop_empty_rows(df, keep=("line_no", "location_code")) for name, df in tables.items()
-        }
+
+    def read(name: str) -> DataFrame:
+        cells = null_na_words(read_export(spark, data_dir, tables[name], fmt))
+        return drop_empty_rows(cells) if skip_empty_rows else cells
+
+    visits = bind_export(read("visits"), VISIT_SCHEMA, tables["visits"], ("line_no", "location_code"))
+    invoices = bind_export(read("invoices"), INVOICE_SCHEMA, tables["invoices"])
+    benefits = bind_export(read("benefits"), BENEFIT_SCHEMA, tables["benefits"])
     return {
-        **tables,
-        "categories": read_export(spark, data_dir, "service_categories", fmt),
+        "visits": visits.logical(),
+        "invoices": invoices.logical(others=True),
+        "benefits": benefits.logical(),
+        "categories": read("categories"),
     }

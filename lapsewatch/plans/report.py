@@ -184,15 +184,23 @@ class LapseReport:
     def inactive_category_summary(self) -> DataFrame:
         return exp.category_summary(self.inactive_expanded, self.scope)
 
+    @cached_property
+    def full_rows(self) -> DataFrame:
+        """The full list with its internal columns, such as the invoice's ``line_no``."""
+        return exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, **self._parts())
+
+    @cached_property
+    def inactive_rows(self) -> DataFrame:
+        """The inactivity list with its internal columns."""
+        return exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, **self._parts())
+
     @cached_property
     def full_list(self) -> DataFrame:
-        rows = exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, **self._parts())
-        return exp.list_columns(rows, self.scope)
+        return exp.list_columns(self.full_rows, self.scope)
 
     @cached_property
     def inactivity_list(self) -> DataFrame:
-        rows = exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, **self._parts())
-        return exp.list_columns(rows, self.scope)
+        return exp.list_columns(self.inactive_rows, self.scope)
 
     # ---- rollups ------------------------------------------------------------
     @cached_property
@@ -215,8 +223,8 @@ class LapseReport:
 
     @cached_property
     def dated_status_pivot_full(self) -> DataFrame:
-        return rol.dated_status_pivot(self.full_benefit_list, self.params)
+        return rol.dated_status_pivot(self.decided, self.params)
 
     @cached_property
     def dated_status_pivot_inactive(self) -> DataFrame:
-        return rol.dated_status_pivot(self.full_benefit_list_inactive, self.params)
+        return rol.dated_status_pivot(self.inactive_decided, self.params)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions import local_timestamp
+from lapsewatch.functions import local_timestamp, whole_days_between
 from lapsewatch.operators import status as st
 from lapsewatch.operators.keys import salted_join
 from lapsewatch.operators import visits as vis
@@ -174,3 +174,20 @@ def approx_guests_per_location(visit_rows: DataFrame, log_size: int = 14) -> Dat
     coded = visit_rows.where(F.col("guest_code").isNotNull())
     sketches = coded.groupBy("location_code").agg(F.theta_sketch_agg("guest_code", log_size).alias("guests"))
     return sketches.select("location_code", F.theta_sketch_estimate("guests").cast("double").alias("approx_guests"))
+
+
+def seen_elsewhere(by_location: LapseReport, best_visits: DataFrame) -> DataFrame:
+    """Packages that a location calls quiet although their guest lately visited another one.
+
+    ``by_location`` is a run scoped by ``location_code``; ``best_visits`` holds each guest's best visit anywhere.
+    """
+    params = by_location.params
+    days = whole_days_between(F.col("seen_on"), local_timestamp(params.today))
+    seen = best_visits.select(
+        "guest_code", F.col("location_code").alias("seen_location"), F.col("last_visit_date").alias("seen_on")
+    ).withColumn("days_since_seen", days)
+    lately = seen.where(F.col("days_since_seen").between(0, params.threshold_days - 1))
+    quiet = by_location.inactivity_invoices.select("location_code", "guest_code", "invoice_no", "match_reason", "inactive_days")
+    sizes = by_location.invoice_rows.groupBy("guest_code").agg(F.count(F.lit(1)).alias("_rows"))
+    spread = F.xxhash64("location_code", "invoice_no")
+    return salted_join(quiet, lately, "guest_code", spread, counts=sizes).select(*quiet.columns, "seen_location", "seen_on", "days_since_seen")

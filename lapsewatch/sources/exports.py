@@ -5,12 +5,12 @@ explicitly, so no reader-side inference can turn ``00123`` into ``123`` or an
 ambiguous date into the wrong one.  Parquet tables are read directly (filters and
 column pruning reach the scan); CSV and JSON exports are read with every column
 as a string.  Each export carries ``line_no``, its file order, which decides every
-"first row" rule; exports without one get it from the scan position.
+"first row" rule; exports without one get it from the place of each row in their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Logical names of the exports a report run reads, mapped to their file stems.
@@ -33,32 +33,40 @@ def _path(data_dir: str, stem: str, fmt: str) -> str:
     return f"{data_dir.rstrip('/')}/{stem}.{fmt}"
 
 
-def read_export(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one export (``table`` is a file stem such as ``guest_visits``)."""
+def read_export(
+    spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet", line_breaks: bool = True
+) -> DataFrame:
+    """Read one export (``table`` is a file stem such as ``guest_visits``), stored as a file or a folder of files.
+
+    A CSV file whose cells may hold line breaks is read by one task; set ``line_breaks``
+    to False for exports that have none, and large files are split.
+    """
     path = _path(data_dir, table, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
+        df = spark.read.csv(path, header=True, inferSchema=False, multiLine=line_breaks, escape='"')
     elif fmt == "json":
         df = spark.read.option("primitivesAsString", "true").json(path)
     else:
         raise ValueError(f"unsupported export format: {fmt}")
     if "line_no" not in df.columns:
-        df = with_scan_order(df, fmt)
+        df = with_file_order(df)
     return df
 
 
-def with_scan_order(df: DataFrame, fmt: str) -> DataFrame:
-    """Add ``line_no`` from the scan position, assigned before any shuffle.
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Add ``line_no``: rows counted from 0 through all files, in the order of their paths.
 
-    Parquet exposes the exact row index within its file; text formats do not, so
-    their order is the monotonically increasing id of the scan, which follows the
-    file's split offsets for a single-file export.
+    A file is read in pieces.  Row ids rise within a piece, so a piece's rows are
+    counted once and its ids are moved behind those of all earlier pieces.
     """
-    if fmt == "parquet":
-        return df.withColumn("line_no", F.col("_metadata.row_index"))
-    return df.withColumn("line_no", F.monotonically_increasing_id())
+    piece = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_piece")
+    placed = df.select("*", piece, F.monotonically_increasing_id().alias("_at"))
+    pieces = placed.groupBy("_piece").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    moves = pieces.select("_piece", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_move"))
+    return placed.join(moves, "_piece").withColumn("line_no", F.col("_at") + F.col("_move")).drop("_piece", "_at", "_move")
 
 
 def read_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

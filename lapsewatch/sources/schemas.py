@@ -129,10 +129,17 @@ class BoundExport:
     def has(self, key: str) -> bool:
         return key in self.columns
 
-    def logical(self) -> DataFrame:
-        """Project to the bound logical fields (absent optional fields stay absent)."""
+    def logical(self, others: bool = False) -> DataFrame:
+        """Project to the bound logical fields (absent optional fields stay absent).
+
+        With ``others`` the unbound columns follow, numbered, so that rows can be compared as a whole.
+        """
         cols = [F.col(f"`{c}`") for c in self.passthrough if c in self.df.columns]
         cols += [F.col(f"`{phys}`").alias(key) for key, phys in self.columns.items()]
+        if others:
+            taken = {*self.passthrough, *self.columns.values()}
+            unbound = [c for c in self.df.columns if c not in taken]
+            cols += [F.col(f"`{c}`").alias(f"other_{n}") for n, c in enumerate(unbound)]
         return self.df.select(*cols)
 
     def binding_rows(self) -> list[tuple[str, str, str, bool]]:

@@ -1,2 +1,3 @@
--- build_lapse_report
+-- inactivity_list on exports without NA words
+__WITH_CLEANED__
 SELECT * FROM inactive_list

@@ -1,5 +1,6 @@
 -- Common table expressions of the DuckDB statements that restate each report query.
--- __WS__ stands for the Unicode white-space class; __TODAY__ and __THRESHOLD__ for the run clock.
+-- __WS__ stands for the Unicode white-space class; __TODAY__ and __THRESHOLD__ for the run clock;
+-- __MATCHING__ for the way in which benefits find their invoices.
 visit_cells AS (
     SELECT line_no, location_code, phone,
            guest_code AS guest_code_raw,
@@ -77,8 +78,7 @@ invoice_rows AS (
     FROM invoice_cells i LEFT JOIN parsed_dates p ON p.src = 'i' AND p.line_no = i.line_no
 ),
 invoice_dedup AS (
-    SELECT min(line_no) AS line_no FROM package_invoices
-    GROUP BY guest_code, invoice_no, package_name, package_start_date, status
+    SELECT line_no FROM (SELECT COLUMNS(* EXCLUDE line_no), min(line_no) AS line_no FROM package_invoices GROUP BY ALL)
 ),
 invoice_dedup_rows AS (
     SELECT r.* FROM invoice_rows r JOIN invoice_dedup d USING (line_no)
@@ -189,7 +189,7 @@ decided_all AS (
                     SELECT *, coalesce(CASE WHEN NOT (visit_date > today) THEN visit_date END, package_start_date) AS last_visit_date
                     FROM grain_all))))
 ),
-decided AS (SELECT * FROM decided_all WHERE mode = 'gi'),
+decided AS (SELECT * FROM decided_all WHERE mode = '__MATCHING__'),
 category_dim AS (
     SELECT service_key, service_name, treatment_type, line_no FROM (
         SELECT *, row_number() OVER (PARTITION BY service_key ORDER BY line_no) AS rn FROM (

@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("guest_visits", "package_invoices", "benefit_lines", "service_categories", "package_register")
+TABLES = (
+    "guest_visits", "package_invoices", "benefit_lines", "service_categories", "package_register",
+    "east_visits", "east_invoices", "east_benefits", "west_visits", "west_invoices", "west_benefits",
+)
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -85,11 +85,23 @@ def test_export_replaces_tables_on_rerun(spark, data_root, scratch):
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
 
 
-def test_end_to_end_run_returns_the_inactivity_list(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
-    result = jobs.build_lapse_report(spark, data, scratch)
-    expected = jobs.inactivity_list(spark, data)
-    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+def test_repeated_rows_agree_in_unbound_columns_too(spark, scratch):
+    # Made-up rows for the test: the second one differs from the first only in a column without a field.
+    from lapsewatch.operators.invoices import exact_repeat_groups
+
+    rows = [(1, "G1", "I1", "01-01-2026", "Ann"), (2, "G1", "I1", "01-01-2026", "Bob"), (3, "G1", "I1", "01-01-2026", "Ann")]
+    raw = spark.createDataFrame(rows, "line_no long, UserCode string, `Invoice No` string, `Start Date` string, seller string")
+    bound = bind_export(raw, INVOICE_SCHEMA, "invoices").logical(others=True)
+    assert [tuple(r) for r in exact_repeat_groups(bound).collect()] == [(1, 2)]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_rows_of_several_files_are_numbered_in_file_order(spark, scratch, fmt):
+    for part in range(3):
+        rows = spark.range(part * 100, part * 100 + 100).selectExpr("cast(id as string) as guest_code").coalesce(1)
+        rows.write.format(fmt).option("header", "true").save(f"{scratch}/guest_visits.{fmt}/part={part}")
+    read = read_export(spark, scratch, "guest_visits", fmt).select("line_no", "guest_code").collect()
+    assert sorted((r.line_no, int(r.guest_code)) for r in read) == [(n, n) for n in range(300)]
 
 
 def test_rows_without_any_cell_are_dropped_when_asked(spark):

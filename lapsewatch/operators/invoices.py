@@ -58,6 +58,24 @@ def era_label(d: Column, params: ReportParams) -> Column:
     )
 
 
+def kept_invoices(invoice_rows: DataFrame) -> DataFrame:
+    """First row by ``line_no`` per (guest, invoice number), null numbers being equal.
+
+    This also drops exact repeated export rows, since a repeat shares its key with an
+    earlier row and is never first.  It runs on the scanned rows, so Spark's exchange on the full
+    key carries a map-side limit and a hot key is cut before the shuffle.
+    """
+    rows = invoice_rows.where(F.col("guest_code").isNotNull()).withColumn("inv_key", invoice_key("invoice_no"))
+    return first_per_key(rows, ["guest_code", "inv_key"], [F.col("line_no").asc()])
+
+
+def with_era(kept: DataFrame, params: ReportParams) -> DataFrame:
+    """Parse the package creation date and add its era."""
+    return with_parsed_date(kept, "package_start_date").withColumn(
+        "package_year_bucket", era_label(F.col("package_start_date"), params)
+    )
+
+
 def scope_invoices(
     invoice_rows: DataFrame,
     best_visits: DataFrame,
@@ -67,12 +85,7 @@ def scope_invoices(
 ) -> DataFrame:
     """Scoped invoice grain: one row per (guest, invoice) of guests in the visit report.
 
-    First the first row by ``line_no`` per (guest, invoice number) is kept, null
-    numbers being equal; this keep-first also drops exact repeated export rows,
-    since a repeat shares its key with an earlier row and is never first.  It
-    runs on the scanned rows, so Spark's exchange on the full key carries a
-    map-side limit and a hot key is cut before the shuffle.  Scope depends on
-    the guest only, so keeping first before scoping gives the same rows.  Then
+    Scope depends on the guest only, so :func:`kept_invoices` may come first.  Then
     the inner join with the best-visit table (one row per guest, or per scope
     value and guest) scopes the invoices and attaches the chosen visit, phone
     and location; a guest holding a large share of the invoices is salted over
@@ -92,22 +105,18 @@ def scope_invoices(
     if "location_code" in best_visits.columns and "location_code" not in scope:
         visit_cols.append(F.col("location_code").alias("visit_location_code"))
     visits = best_visits.select(*visit_cols)
-    rows = invoice_rows.where(F.col("guest_code").isNotNull()).withColumn("inv_key", invoice_key("invoice_no"))
-    first = first_per_key(rows, ["guest_code", "inv_key"], [F.col("line_no").asc()])
+    first = kept_invoices(invoice_rows)
     sizes = invoice_rows.groupBy("guest_code").agg(F.count(F.lit(1)).alias("_rows"))
     joined = salted_join(first, visits, "guest_code", F.col("inv_key"), join_parts, counts=sizes)
-    return with_parsed_date(joined, "package_start_date").withColumn(
-        "package_year_bucket", era_label(F.col("package_start_date"), params)
-    )
+    return with_era(joined, params)
 
 
 def first_invoice_per_key(invoice_rows: DataFrame) -> DataFrame:
     """Organisation-wide invoice dimension: first row per (guest, invoice) and its copy count."""
-    rows = invoice_rows.where(F.col("guest_code").isNotNull()).withColumn("inv_key", invoice_key("invoice_no"))
-    copies = rows.groupBy("guest_code", "inv_key").agg(F.count(F.lit(1)).alias("copies"))
-    first = first_per_key(rows, ["guest_code", "inv_key"], [F.col("line_no").asc()])
-    joined = first.join(copies, ["guest_code", "inv_key"])
-    return with_parsed_date(joined, "package_start_date").select(
+    rows = invoice_rows.where(F.col("guest_code").isNotNull())
+    others = F.struct("line_no", "package_name", "status", "package_start_date")
+    first = rows.groupBy("guest_code", "invoice_no").agg(F.min_by(others, "line_no").alias("_first"), F.count("*").alias("copies"))
+    return with_parsed_date(first.select("guest_code", "invoice_no", "_first.*", "copies"), "package_start_date").select(
         "guest_code", "invoice_no", "line_no", "package_name", "status", "package_start_date", "copies"
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import local_timestamp, whole_days_between
+from lapsewatch.operators import invoices as inv
 from lapsewatch.operators import status as st
 from lapsewatch.operators.keys import salted_join
 from lapsewatch.operators import visits as vis
@@ -49,8 +50,10 @@ def as_of_decisions(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFr
     best = vis.best_visit_per_guest(visit_rows, F.col("as_of"), scope=("as_of",)).select(
         "as_of", "guest_code", F.col("last_visit_date").alias("visit_date"), "phone"
     )
-    grain = st.attach_totals(report.scoped_invoices, report.match_totals, report.key_mode).drop("visit_date", "phone")
-    replay = salted_join(grain, best, "guest_code", F.col("inv_key"))
+    invoices = inv.with_era(inv.kept_invoices(report.invoice_rows), report.params)
+    grain = st.attach_totals(invoices, report.match_totals, report.key_mode)
+    sizes = report.invoice_rows.groupBy("guest_code").agg(F.count(F.lit(1)).alias("_rows"))
+    replay = salted_join(grain, best, "guest_code", F.col("inv_key"), counts=sizes)
     return st.decide(replay, report.params, today=F.col("as_of"))
 
 

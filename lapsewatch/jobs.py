@@ -715,7 +715,7 @@ def stream_latest_visits(
 def incremental_visit_merge(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, params: ReportParams = REPORT_PARAMS
 ) -> DataFrame:
-    """Best visit per guest maintained by merging the visit export one export day at a time."""
+    """Best visit per guest maintained by merging the export days that have arrived since the last run."""
     from lapsewatch.streaming.visits import BEST_VISIT_COLUMNS
     from lapsewatch.streaming.visits import incremental_visit_merge as run
 

@@ -4,8 +4,9 @@
     python -m lapsewatch job <name> <data_dir> <out_dir> [--today ...] [--threshold ...]
 
 ``report`` writes every report table under ``out_dir`` (see the README);
-``job`` writes the named job's result as one parquet folder.  The Spark master
-and settings come from the environment (``spark-submit`` or ``SPARK_*``).
+``job`` writes the named job's result as one parquet folder, or the tables that the job
+itself writes.  An earlier result is moved to ``_replaced``.  The Spark master and
+settings come from the environment (``spark-submit`` or ``SPARK_*``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import inspect
 
 from lapsewatch import jobs
 from lapsewatch.params import ReportParams
+from lapsewatch.plans.export import written_table
 from lapsewatch.session import build_session
 
 
@@ -26,6 +28,14 @@ def _params(args: argparse.Namespace) -> ReportParams:
     return ReportParams(today=today, threshold_days=args.threshold)
 
 
+def find_job(name: str):
+    """The job of that name: a public function of the jobs module that takes a data folder and returns a table."""
+    fn = getattr(jobs, name, None)
+    if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__ or fn.__annotations__["return"] != "DataFrame":
+        raise SystemExit(f"unknown job: {name}")
+    return fn
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lapsewatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,18 +49,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--threshold", type=int, default=60, help="inactivity threshold in days")
     args = parser.parse_args(argv)
 
+    run = find_job(args.name) if args.command == "job" else jobs.build_lapse_report
     spark = build_session()
-    params = _params(args)
-    if args.command == "report":
-        result = jobs.build_lapse_report(spark, args.data_dir, args.out_dir, params)
-        print(f"inactivity list rows: {result.count()}; tables written under {args.out_dir}")
-        return
-    fn = getattr(jobs, args.name, None)
-    if fn is None or args.name.startswith("_") or not callable(fn):
-        raise SystemExit(f"unknown job: {args.name}")
-    kwargs = {"params": params} if "params" in inspect.signature(fn).parameters else {}
-    fn(spark, args.data_dir, **kwargs).write.mode("overwrite").parquet(f"{args.out_dir.rstrip('/')}/{args.name}")
-    print(f"wrote {args.name} under {args.out_dir}")
+    offered = {"params": _params(args), "out_dir": args.out_dir}
+    accepted = {name: value for name, value in offered.items() if name in inspect.signature(run).parameters}
+    result = run(spark, args.data_dir, **accepted)
+    if "out_dir" not in accepted:
+        result = written_table(spark, args.name, result, args.out_dir)
+    print(f"{result.count()} rows; written under {args.out_dir}")
 
 
 if __name__ == "__main__":

@@ -3,8 +3,8 @@
 The run's heavy intermediates (the invoice-grain decision and both expanded
 lists) are computed first into Spark's reliable checkpoint folder
 (``checkpoint()`` cuts the lineage and survives the loss of executors); the
-tables are cheap projections and rollups of those, written each with overwrite
-mode to ``<out_dir>/<table>``, so a failure in the heavy part leaves earlier
+tables are cheap projections and rollups of those.  Each is written beside its
+place and moved to ``<out_dir>/<table>`` when complete, so a failure leaves earlier
 outputs untouched and a rerun with the same inputs replaces every table with
 identical content.  Row counts are observed while writing, so no table is read
 twice.

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.store import materialise, shared_path
 
-#: The longest run of these characters in a word, from this length on, is a candidate.
+#: Every run of these characters in a word, from this length on, is a candidate.
 CANDIDATE = "[A-Za-z0-9+/_\\-]{16,}"
 #: Words that announce a credential.
 ANNOUNCING = "(?i)(pass|pwd|token|secret|key|auth|cred|bearer)"
@@ -31,15 +31,21 @@ FEATURES = ["length", "digits", "capitals", "changes", "covered", "announced", "
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Every candidate: the id, ``word_no`` (from 0), ``value``, ``source`` and the words ``around`` it (two before, and its own)."""
+    """Every candidate: the id, ``word_no`` and ``run_no`` in that word (both from 0), ``value``, ``source`` and the text ``before`` it.
+
+    The first run of a word has two words and the start of its own before it, a later one the run before
+    and what stands between them; so a word of many runs, such as a line of JSON, stays of its own size.
+    """
     words = docs.select(F.col(id_col), F.col(source_col).cast("string").alias("source"), F.split(text_col, "[\\x20\\x09-\\x0D]+").alias("words"))
-    before = lambda k: F.coalesce(F.get("words", F.col("word_no") - k), F.lit(""))
+    earlier = lambda k: F.coalesce(F.get("words", F.col("word_no") - k), F.lit(""))
     return (
         words.select(id_col, "source", "words", F.posexplode("words").alias("word_no", "word"))
-        .where(F.length("word") >= 16)
-        .withColumn("value", F.regexp_extract("word", CANDIDATE, 0))
-        .where(F.col("value") != "")
-        .select(id_col, "word_no", "value", "source", F.concat_ws(" ", before(2), before(1), "word").alias("around"))
+        .where((F.length("word") >= 16) & F.col("word").rlike(CANDIDATE))
+        .select(id_col, "source", "word_no", F.concat_ws(" ", earlier(2), earlier(1), F.lit("")).alias("lead"), F.split("word", CANDIDATE).alias("gaps"), F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("runs"))
+        .withColumn("leads", F.concat(F.array("lead"), "runs"))
+        .select(id_col, "source", "word_no", F.posexplode(F.arrays_zip("leads", "gaps", "runs")).alias("run_no", "run"))
+        .where("run.runs is not null")
+        .select(id_col, "word_no", "run_no", F.col("run.runs").alias("value"), "source", F.concat("run.leads", "run.gaps").alias("before"))
     )
 
 
@@ -54,7 +60,7 @@ def _described(found: DataFrame, dictionary: list[str]) -> DataFrame:
     value = F.col("value")
     share = lambda kept: F.length(F.regexp_replace(value, kept, "")) / F.length(value)
     longest_first = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "$^"
-    before: Column = F.expr("substring_index(around, value, 1)")
+    before = F.col("before")
     return found.withColumns(
         {
             "length": F.length(value).cast("double"),
@@ -81,10 +87,10 @@ def scan_secrets(
     candidates; repeated rows give repeated findings.
     """
     dictionary = common_words(docs, text_col)
-    labelled = findings.where("is_secret is not null and value is not null").orderBy(F.xxhash64("value", "around"), "value", "around").limit(FITTED_ROWS)
+    labelled = findings.where("is_secret is not null and value is not null").orderBy(F.xxhash64("value", "before"), "value", "before").limit(FITTED_ROWS)
     known = materialise(_described(labelled.withColumn("label", F.col("is_secret").cast("double")), dictionary), "secret-findings")
     found = materialise(candidates(docs, id_col, text_col, source_col), "secret-candidates")
-    columns = [id_col, "word_no", "value", "source", "around"]
+    columns = [id_col, "word_no", "run_no", "value", "source", "before"]
     labels = [row.label for row in known.select("label").distinct().collect()]
     if len(labels) < 2:
         return found.select(*columns, F.lit(labels[0] if labels else 0.5).alias("probability"))

@@ -201,6 +201,20 @@ def test_forest_tells_secrets_from_long_words(spark, documents):
     assert all((r.probability > 0.5) == bool(re.fullmatch("[0-9a-f]{40}", r.value)) for r in judged)
 
 
+def test_every_run_of_a_word_is_a_candidate(documents):
+    # Made-up identifiers and keys, in texts without spaces.
+    one, two = "0123456789abcdef" * 2, "fedcba98" * 5
+    docs = documents([(1, f'{{"request_id":"{one}","token":"{two}"}}'), (2, f"a b {one} AWS_SECRET_ACCESS_KEY={two},")])
+    found = {(r.doc_id, r.word_no, r.run_no): (r.value, r.before) for r in secret_scan.candidates(docs).collect()}
+    assert found == {
+        (1, 0, 0): (one, '  {"request_id":"'),
+        (1, 0, 1): (two, f'{one}","token":"'),
+        (2, 2, 0): (one, "a b "),
+        (2, 3, 0): ("AWS_SECRET_ACCESS_KEY", f"b {one} "),
+        (2, 3, 1): (two, "AWS_SECRET_ACCESS_KEY="),
+    }
+
+
 def test_operators_take_empty_tables(spark, documents):
     none = documents([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

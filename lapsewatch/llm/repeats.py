@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.store import materialise
+from lapsewatch.llm.store import broadcast_if_small, materialise
 from lapsewatch.llm.workers import ship_package
 
 WINDOW, ANCHOR = 100, 32
@@ -231,6 +231,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return marked.where("repeated").select(*columns).union(compared).union(dealt.where("repeated").select(*columns))
 
 
+def one_of_each(rows: DataFrame) -> DataFrame:
+    """``rows`` with one row for each ``doc`` and ``text_hash``.  Only texts that are given more than once are shuffled."""
+    keys = rows.groupBy(F.col("doc").alias("d"), F.col("text_hash").alias("h")).agg(F.count("*").alias("n")).where("n > 1").select("d", "h")
+    repeated = materialise(keys, "repeated-rows")
+    if repeated.isEmpty():
+        return rows
+    repeated, same = broadcast_if_small(repeated), F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
+    firsts = rows.join(repeated, same, "left_semi").dropDuplicates(["doc", "text_hash"])
+    return rows.join(repeated, same, "left_anti").union(materialise(firsts, "repeated-texts"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``n_bytes``, ``spans`` (removed, as byte offsets ``start``, ``end``) and ``kept``, the other bytes.
 
@@ -241,7 +252,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("data"))
-    ranges = materialise(repeated_ranges(rows), "repeats")
+    ranges = materialise(repeated_ranges(one_of_each(rows)), "repeats")
     found = ranges.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("ranges"))
     spans = materialise(found.mapInArrow(_joined, f"d {kind}, h bigint, spans {SPANS}"), "repeat-spans")
 

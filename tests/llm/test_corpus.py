@@ -157,6 +157,13 @@ def test_repeated_passages_equal_brute_force(documents, texts):
     assert {i: bytes(r.kept) for i, r in found.items()} == expected
 
 
+def test_rows_given_twice_are_one_document(documents):
+    rng = random.Random(12)
+    long, other = words(rng, 80), words(rng, 80)
+    found = repeats.remove_repeats(documents([(1, long), (1, long), (2, long), (None, other), (None, other), (3, "short")]).repartition(4)).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == [(0, other), (0, other), (1, long), (1, long), (2, ""), (3, "short")]
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     vectors = np.r_[rng.normal(size=(1500, 16)), np.ones((300, 16)) + rng.normal(size=(300, 16)) / 100]

@@ -5,7 +5,7 @@ different value is a protected entity.  A word that stands near an entity again
 hardly ever elsewhere reveals it even where the value itself is cut out.  How much it
 reveals is measured over the whole corpus: the pointwise mutual information of word and entity,
 as a share of all the information that names the entity.  Words above a disclosure
-threshold become spans of their own, to be generalised like the values.
+threshold become spans of their own wherever they stand, to be generalised like the values.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.store import broadcast_if_small, materialise
+from lapsewatch.llm.store import BROADCAST_ROWS, broadcast_if_small, materialise
 from lapsewatch.llm.workers import ship_package
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -87,6 +87,17 @@ def near_terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
     return found
 
 
+def term_places(text: str, wanted: set[str] | None) -> list[tuple[str, int, int]]:
+    """Every place of the ``wanted`` terms (all terms if None) outside of values: (term, start, end)."""
+    found = [(term, *m.span()) for m in TERM.finditer(text) if (term := m[0].lower()) and (wanted is None or term in wanted)]
+    if found:
+        covered = bytearray(len(text))
+        for start, end, _ in find_values(text):
+            covered[start:end] = b"\1" * (end - start)
+        found = [place for place in found if not any(covered[place[1] : place[2]])]
+    return found
+
+
 def find_personal_data(
     docs: DataFrame, disclosure: float = DISCLOSURE, least_seen: int = LEAST_SEEN, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -117,8 +128,21 @@ def find_personal_data(
     found = materialise(rows.mapInArrow(scan, f"id {kind}, text_hash bigint, spans {SPAN}, near {NEAR}"), "personal-data")
     near = found.select("id", "text_hash", F.inline("near"))
     telling = materialise(telling_terms(found, near, docs, disclosure, least_seen, text_col), "telling-terms")
+    terms = telling.select("term").distinct()
+    few = terms.count() <= BROADCAST_ROWS
+    wanted = docs.sparkSession.sparkContext.broadcast({row.term for row in terms.toLocalIterator()} if few else None)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = [(k, *place) for k, text in enumerate(batch.column(2)) for place in term_places(text.as_py() or "", wanted.value)]
+            if hits:
+                row, term, start, end = zip(*hits)
+                ids = [column.take(pa.array(row)) for column in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(term), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["id", "text_hash", "term", "start", "end"])
+
+    standing = rows.mapInArrow(places, f"id {kind}, text_hash bigint, term string, start int, end int")
     added = (
-        near.join(telling, ["entity", "term"])
+        (standing if few else standing.join(terms, "term"))
         .groupBy("id", "text_hash")
         .agg(F.collect_set(F.struct("start", "end", F.lit(KINDS.index("term")).alias("kind"))).alias("added"))
         .withColumnsRenamed({"id": "i", "text_hash": "h"})

@@ -141,6 +141,17 @@ def test_personal_data_is_found_by_pattern_and_by_company(documents):
     assert "[term] [email]" in clean[0].text and clean[10].text == others[0][1] and clean[101].text is None
 
 
+def test_telling_terms_are_found_wherever_they_stand(documents):
+    rng = random.Random(14)
+    # Made up: a name that stands by an address, far from it in the same text, and in a text without it.
+    told = [(i, f"nightingale jo@mail.example.com {words(rng, 60)} Nightingale") for i in range(6)]
+    others = [(10 + i, words(rng, 30)) for i in range(60)]
+    docs = documents([*told, *others, (100, f"{words(rng, 5)} nightingale, {words(rng, 5)}")])
+    clean = by_id(pii.redact(docs, pii.find_personal_data(docs)))
+    assert not [i for i, r in clean.items() if "nightingale" in r.text.lower()]
+    assert clean[100].text.count("[term]") == 1 and all(clean[i].text == text for i, text in others)
+
+
 def test_repeated_passages_equal_brute_force(documents, texts):
     seen, expected = set(), {}
     rows = [r for r in texts if r[0] is not None]

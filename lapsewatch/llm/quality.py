@@ -31,6 +31,8 @@ TERM_SUPPORT = 3
 TERM_PRIOR = 2
 PREFIX = 4
 TOP_TERMS = 3
+#: Words among which repeated ones are counted, so that long texts compare with short ones.
+BLOCK = 200
 LETTERS = re.compile(r"[^\W\d_]+")
 PLAIN_ENDS = ".,;:?)\"'"
 ASPECTS = ("junk", "toxic")
@@ -43,12 +45,14 @@ def terms(text: str) -> set[str]:
 
 
 def shape(text: str) -> list[float]:
-    """Shares of shouted, symbol-ended, repeated and letterless words, of repeated lines and of common words, and the length."""
+    """Shares of shouted, symbol-ended, repeated and letterless words, of repeated lines and of common words (in all blocks and in the worst), and the length."""
     words = text.split()
     n = len(words)
     if not n:
-        return [0.0] * 19
-    head = words[:200]
+        return [0.0] * 22
+    # The last block is as long as the others and may overlap the one before.
+    starts = [*range(0, n - BLOCK, BLOCK), max(0, n - BLOCK)]
+    common = [1 - len(set(words[k : k + BLOCK])) / min(n, BLOCK) for k in starts]
     lines = text.split("\n")
     shares = [
         sum(word.isupper() and len(word) > 1 for word in words) / n,
@@ -56,7 +60,8 @@ def shape(text: str) -> list[float]:
         sum(map(str.__eq__, words, words[1:])) / n,
         1 - len(set(lines)) / len(lines),
         sum(not word[0].isalpha() and LETTERS.search(word) is None for word in words) / n,
-        1 - len(set(head)) / len(head),
+        sum(common) / len(common),
+        max(common),
     ]
     return [*shares, *map(math.sqrt, shares), *(float(s > 0.02) for s in shares), math.log(n) / 10]
 

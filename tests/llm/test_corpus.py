@@ -206,6 +206,19 @@ def test_classifier_on_held_out_documents(spark, documents):
     assert right >= 0.97 * 300
 
 
+def test_small_vocabulary_is_seen_after_a_normal_start(spark, documents):
+    rng = random.Random(10)
+    vocabulary = words(rng, 3000).split()
+    normal = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    # Made-up junk: the same dozen words in any order, other ones in each text.
+    junk = lambda n: " ".join(rng.choices(rng.sample(vocabulary, 12), k=n))
+    rows = [(i, junk(rng.randint(100, 900)) if i % 3 == 0 else normal(rng.randint(100, 900))) for i in range(600)]
+    late = [(1000 + i, f"{normal(200)} {junk(1500)}") for i in range(20)] + [(2000 + i, normal(1700)) for i in range(20)]
+    known = spark.createDataFrame([(i, int(i % 3 != 0), 0) for i, _ in rows], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.good_documents(documents(rows + late), known).collect()}
+    assert {i for i, _ in late} & kept == {2000 + i for i in range(20)}
+
+
 def test_forest_tells_secrets_from_long_words(spark, documents):
     rng = random.Random(6)
     # Made-up keys and long words.

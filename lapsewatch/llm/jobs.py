@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import decontaminate, mixing, neighbours, pii, quality, repeats, simhash, token_counts, token_files
-from lapsewatch.llm.store import shared_path
+from lapsewatch.llm import codebooks, decontaminate, mixing, neighbours, pieces, pii, quality, repeats, simhash, token_counts, token_files
+from lapsewatch.llm.store import broadcast_if_small, materialise, shared_path
 
 #: Tokens that fit a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -87,3 +89,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the merge-type vocabulary, decode the ids and digest both."""
+    spelled = pieces.decode_texts(pieces.encode_texts(_table(spark, data_dir, "documents")))
+    return spelled.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 8 bytes for every embedding, its error, the error of all embeddings with its label, and the codebooks' digest."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    length = codebooks.vector_length(vectors)
+    books = codebooks.learn_codebooks(vectors, length, parts=8, entries=16, rounds=6)
+    coded = materialise(codebooks.encode_vectors(vectors, books, length), "codes")
+    numbers = ",".join(map(str, codebooks.entry_numbers(books, length)))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

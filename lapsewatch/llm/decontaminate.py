@@ -43,11 +43,12 @@ def windows(items: DataFrame, window: int, item_col: str = "item_id", text_col:
 def rarest_words(phrases: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``seed`` (a window's rarest word in ``docs``) with ``windows``, all that wait for it.
 
-    Words are looked up in lower case, of all alphabets; the phrase decides exactly.
+    Words are looked up in lower case, of all alphabets; the phrase decides exactly.  Each is
+    lowered by itself, since some letters depend on what follows them in a text.
     """
     placed = phrases.select("words", "items", F.posexplode("words").alias("offset", "w")).withColumn("w", F.lower("w"))
     terms = broadcast_if_small(materialise(placed.select(F.col("w").alias("term")).distinct(), "benchmark-terms"))
-    seen = docs.select(F.explode(F.split(F.lower(text_col), GAP)).alias("word")).join(terms, F.col("word") == F.col("term"))
+    seen = docs.select(F.explode(F.split(text_col, GAP)).alias("word")).join(terms, F.lower("word") == F.col("term"))
     counts = seen.groupBy("term").agg(F.count("*").alias("n"))
     # A window with a word that no document has cannot occur.
     ranked = (
@@ -161,5 +162,5 @@ def clean_documents(
     docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` without those that hold a benchmark window."""
-    found = materialise(benchmark_matches(docs, items, window, id_col=id_col, text_col=text_col).select("text_hash").distinct(), "contaminated")
-    return docs.join(found, F.xxhash64(text_col) == F.col("text_hash"), "left_anti").select(*docs.columns)
+    found = materialise(benchmark_matches(docs, items, window, id_col=id_col, text_col=text_col).select(F.col("text_hash").alias("__found")).distinct(), "contaminated")
+    return docs.join(found, F.xxhash64(text_col) == F.col("__found"), "left_anti")

@@ -4,9 +4,10 @@ A source that should give 1.3 times its words takes every document once and thre
 tenths of them twice.  Which ones is decided by pivotal sampling: two documents with
 fractional shares meet, and words move at random from one to the other until one of
 them is whole (taken or not), while the sum and every expected share stay the same.
-Documents meet in small groups; what a group leaves over meets the rest of other groups on the
-next level of a reduction tree, so a source of any size ends with one leftover and is
-off its target by no more than half of one document.
+Documents of similar length meet in small groups; what a group leaves over meets the rest of
+other groups on the next level of a reduction tree, until one is left.  Long documents
+are decided first and shorter ones make up for them, so a source of any size is off its
+target by no more than half of a short document.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.store import materialise
+from lapsewatch.llm.store import broadcast_if_small, materialise
 
 #: A source gives at most so many copies of its words.
 MOST_COPIES = 3
 #: Documents that meet in one group of the reduction tree, on average.
-GROUP = 64
+GROUP = 256
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 
@@ -31,6 +32,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def _unit(id_col: str, text_col: str, source_col: str) -> Column:
+    """What is decided as one: rows that share id, text and source (null is a source of its own)."""
+    return F.xxhash64(id_col, text_col, F.col(source_col).isNull(), source_col)
+
+
 def source_targets(sources: DataFrame) -> DataFrame:
     """``target`` for each row of ``sources`` (``source``, ``source_size``, ``weight``).
 
@@ -70,17 +76,16 @@ def _meet(a: Column, x: Column) -> Column:
     )
 
 
-def settle(shares: DataFrame) -> DataFrame:
-    """``unit`` and ``taken`` for rows of ``source``, ``unit``, ``words`` and ``mass`` (words to take, between 0 and all)."""
-    counted = shares.groupBy("source").agg(F.count("*").alias("n"))
+def _reduce(rows: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Let the documents of each source meet until one is left: those that became whole, and the leftovers."""
+    counted = rows.groupBy("source").agg(F.count("*").alias("n"))
     groups = counted.agg(F.max("n")).first()[0] or 0
-    rows = materialise(shares.join(counted.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s"), "mix-shares")
+    rows = rows.join(broadcast_if_small(counted.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     settled = []
     while groups:
         groups = -(-groups // GROUP) if groups > 1 else 0
         rows = rows.withColumn("n", F.ceil(F.col("n") / GROUP).cast("bigint"))
-        # Long documents first: they settle against all shorter ones, and a short one is left over.
-        item = F.struct((-F.col("words")).alias("longest"), F.xxhash64("unit").alias("order"), "unit", "words", "mass")
+        item = F.struct(F.xxhash64("unit").alias("order"), "unit", "words", "mass")
         met = (
             rows.groupBy("source", "n", F.pmod(F.xxhash64(F.lit(groups), "unit"), F.col("n")).alias("group"))
             .agg(F.sort_array(F.collect_list(item)).alias("items"))
@@ -94,8 +99,40 @@ def settle(shares: DataFrame) -> DataFrame:
         rows = rows.drop("done")
         if groups <= 1:
             break
-    settled.append(rows.select("unit", (2 * F.col("mass") >= F.col("words")).alias("taken")))
-    return reduce(DataFrame.union, settled)
+    return settled, rows.drop("n")
+
+
+def settle(shares: DataFrame) -> DataFrame:
+    """``unit`` and ``taken`` for rows of ``source``, ``unit``, ``words`` and ``mass`` (words to take, between 0 and all).
+
+    Documents settle by length, long ones first.  A length's leftover is taken or not,
+    whichever is nearer; the words that its source is then over or under change the
+    shares of all shorter documents, so a source misses its sum by half a short document, not a long one.
+    """
+    rows = materialise(shares.withColumn("length", F.floor(F.log(2.0, "words") / 2)), "mix-shares")
+    exact = lambda column: F.sum(column.cast("decimal(30,6)")).cast("double")  # the same in any order
+    words, mass = F.col("words"), F.col("mass")
+    settled, owed = [], None
+    for (length,) in rows.select("length").distinct().orderBy(F.desc("length")).collect():
+        part = rows.where(F.col("length") == length).drop("length")
+        if owed is not None:
+            room = part.groupBy(F.col("source").alias("s")).agg(exact(words - mass).alias("above"), exact(mass).alias("below"))
+            paid = F.greatest(F.least("owed", "above"), -F.col("below")).alias("paid")
+            room = materialise(room.join(owed, F.col("s").eqNullSafe(F.col("of"))).select("s", "above", "below", "owed", paid), "mix-room")
+            more = F.coalesce(F.try_divide((words - mass) * F.col("paid"), F.col("above")), F.lit(0.0))
+            less = F.coalesce(F.try_divide(mass * F.col("paid"), F.col("below")), F.lit(0.0))
+            moved = mass + F.when(F.col("paid") > 0, more).when(F.col("paid") < 0, less).otherwise(0.0)
+            part = part.join(broadcast_if_small(room), F.col("source").eqNullSafe(F.col("s")), "left").select(
+                "source", "unit", "words", F.greatest(F.least(F.coalesce(moved, mass), words), F.lit(0.0)).alias("mass")
+            )
+        done, left = _reduce(part)
+        taken = 2 * mass >= words
+        settled += [*done, left.select("unit", taken.alias("taken"))]
+        rest = left.select(F.col("source").alias("of"), (mass - F.when(taken, words).otherwise(0.0)).alias("owed"))
+        if owed is not None:
+            rest = rest.union(owed).union(room.select("s", -F.col("paid")))
+        owed = materialise(rest.groupBy("of").agg(exact(F.col("owed")).alias("owed")), "mix-owed")
+    return reduce(DataFrame.union, settled) if settled else rows.selectExpr("unit", "false as taken")
 
 
 def mix_sources(
@@ -104,15 +141,15 @@ def mix_sources(
     """How often the mix takes each row of ``docs``.
 
     ``weights`` has a row (``source``, ``weight`` above 0) for each source, null
-    included.  Returns the id, ``unit`` (a hash of id and text), ``source``, ``size``
+    included.  Returns the id, ``unit`` (a hash of id, text and source), ``source``, ``size``
     (words), ``source_size``, ``target`` (of the source) and ``copies``.  Rows that
-    repeat both id and text are decided together.  A document without words costs the
+    repeat id, text and source are decided together.  A document without words costs the
     mix nothing and is taken once.  The same table gives the same mix, however it is partitioned.
     """
     sized = materialise(
         docs.select(
             F.col(id_col).alias("id"),
-            F.xxhash64(id_col, text_col).alias("unit"),
+            _unit(id_col, text_col, source_col).alias("unit"),
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
         ),
@@ -142,7 +179,7 @@ def mixed_documents(
     """``docs`` as mixed: each row as often as ``mix_sources`` takes it."""
     taken = mix_sources(docs, weights, id_col, text_col, source_col).where("copies > 0")
     copies = taken.select(F.col("unit").alias("__unit"), F.col("copies").alias("__copies")).distinct()
-    repeated = docs.join(copies, F.xxhash64(id_col, text_col) == F.col("__unit"))
+    repeated = docs.join(copies, _unit(id_col, text_col, source_col) == F.col("__unit"))
     return repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 

@@ -497,14 +497,16 @@ def guest_status_history(spark: SparkSession, data_dir: str, params: ReportParam
     return whatif.status_history(load_report(spark, data_dir, params), months)
 
 
+def _month_start(params: ReportParams) -> ReportParams:
+    """The run that came before: at the start of the month."""
+    return params.with_today(params.today.replace(day=1))
+
+
 def list_changes_since_last_run(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Packages that are new on the inactivity list, gone from it or kept, since the run at the start of the month."""
-    import dataclasses
-
-    from lapsewatch.functions import local_timestamp
     from lapsewatch.plans import whatif
 
-    earlier = dataclasses.replace(params, today=params.today.replace(day=1))
+    earlier = _month_start(params)
     visits, invoices, benefits = (_read(spark, data_dir, t) for t in ("guest_visits", "package_invoices", "benefit_lines"))
     known = visits.where(F.col("exported_at") < local_timestamp(earlier.today))
     previous = LapseReport(known, invoices, benefits, None, earlier)
@@ -639,18 +641,38 @@ def build_lapse_report(
     """End-to-end run: read and bind the exports, build and write every table, return the inactivity list.
 
     Headers are bound first (a missing required field fails before any data is
-    read), whole-cell NA words become nulls, every list, rollup and counter
-    table is written under ``out_dir`` (replacing earlier content), and the
-    written inactivity list is returned.  ``skip_empty_rows`` leaves out rows without any cell.
+    read), whole-cell NA words become nulls, and every list, rollup and counter
+    table is published under ``out_dir`` as the run of the report's date.  The published
+    inactivity list is returned.  ``skip_empty_rows`` leaves out rows without any cell.
     """
-    from lapsewatch.plans.export import bound_report_inputs, report_tables, write_tables
+    from lapsewatch.plans.export import bound_report_inputs, report_tables
+    from lapsewatch.plans.publish import publish_run, read_published
 
     inputs = bound_report_inputs(spark, data_dir, skip_empty_rows=skip_empty_rows)
     report = LapseReport(**inputs, params=params, checkpoint=True)
-    written = write_tables(spark, report_tables(report), out_dir or new_work_dir(spark, "report"))
+    root, run_date = out_dir or new_work_dir(spark, "report"), params.today.date()
+    publish_run(spark, report_tables(report), root, run_date)
     report_integrity(report)
-    path = next(w.path for w in written if w.table_name == "inactivity_list")
-    return spark.read.parquet(path)
+    return read_published(spark, root, "inactivity_list", run_date)
+
+
+def publish_report_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """Publish the report of the month's start and then the current one, each as a whole; list what readers find.
+
+    The first uses only visits exported by its date.
+    """
+    from lapsewatch.plans.export import report_tables
+    from lapsewatch.plans.publish import publish_run, published_row_counts
+
+    root = out_dir or new_work_dir(spark, "published")
+    exports = [_read(spark, data_dir, t) for t in ("guest_visits", "package_invoices", "benefit_lines", "service_categories")]
+    for run in (_month_start(params), params):
+        known = exports[0].where(F.col("exported_at") < local_timestamp(run.today)) if run is not params else exports[0]
+        report = LapseReport(known, *exports[1:], run, checkpoint=True)
+        publish_run(spark, report_tables(report), root, run.today.date())
+    return published_row_counts(spark, root)
 
 
 def write_readable_reports(

@@ -3,8 +3,8 @@
 The run's heavy intermediates (the invoice-grain decision and both expanded
 lists) are computed first into Spark's reliable checkpoint folder
 (``checkpoint()`` cuts the lineage and survives the loss of executors); the
-tables are cheap projections and rollups of those.  Each is written beside its
-place and moved to ``<out_dir>/<table>`` when complete, so a failure leaves earlier
+tables are cheap projections and rollups of those.  They are written beside their
+places and moved to ``<out_dir>/<table>`` when all are complete, so a failure leaves earlier
 outputs untouched and a rerun with the same inputs replaces every table with
 identical content.  Row counts are observed while writing, so no table is read
 twice.
@@ -23,10 +23,9 @@ from lapsewatch.operators import quality as qa
 from lapsewatch.operators import visits as vis
 from lapsewatch.operators import invoices as inv
 from lapsewatch.plans.report import LapseReport
-from lapsewatch.session import checkpoint_root
+from lapsewatch.session import checkpoint_root, hadoop_path
 from lapsewatch.sources.exports import EXPORT_TABLES, drop_empty_rows, null_na_words, read_export
 from lapsewatch.sources.schemas import BENEFIT_SCHEMA, INVOICE_SCHEMA, VISIT_SCHEMA, bind_export
-from lapsewatch.streaming.tables import hadoop_path
 
 log = logging.getLogger(__name__)
 
@@ -101,24 +100,29 @@ def write_tables(
 ) -> list[WrittenTable]:
     """Write each table to ``out_dir/<name>`` and observe its row count.
 
-    A table is written beside its place and moved there when it is complete, so a
-    failed write leaves the earlier table as it was.  The earlier table itself moves to
-    ``_replaced``, which Spark's readers skip.
+    All tables are written beside their places first and moved there when the last one is
+    complete, so a failure leaves every earlier table as it was and nothing of the new ones.
+    Earlier tables move to ``_replaced``, which Spark's readers skip.
     """
     checkpoint_root(spark)
     run, root = uuid.uuid4().hex, out_dir.rstrip("/")
+    staged, fs = hadoop_path(spark, f"{root}/_staged-{run}")
     written = []
-    for name, df in tables.items():
-        obs = Observation(f"rows_{name}")
-        staged, path = f"{root}/_staged/{run}/{name}", f"{root}/{name}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**options).save(staged)
-        place, fs = hadoop_path(spark, path)
-        if fs.exists(place):
-            aside, _ = hadoop_path(spark, f"{root}/_replaced/{run}")
-            fs.mkdirs(aside)
-            _move(fs, place, hadoop_path(spark, f"{root}/_replaced/{run}/{name}")[0])
-        _move(fs, hadoop_path(spark, staged)[0], place)
-        written.append(WrittenTable(name, path, int(obs.get["rows"])))
+    try:
+        for name, df in tables.items():
+            obs = Observation(f"rows_{name}")
+            counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            counted.write.format(fmt).options(**options).save(f"{root}/_staged-{run}/{name}")
+            written.append(WrittenTable(name, f"{root}/{name}", int(obs.get["rows"])))
+        for table in written:
+            place, _ = hadoop_path(spark, table.path)
+            if fs.exists(place):
+                aside, _ = hadoop_path(spark, f"{root}/_replaced/{run}")
+                fs.mkdirs(aside)
+                _move(fs, place, hadoop_path(spark, f"{root}/_replaced/{run}/{table.table_name}")[0])
+            _move(fs, hadoop_path(spark, f"{root}/_staged-{run}/{table.table_name}")[0], place)
+    finally:
+        fs.delete(staged, True)
     return written
 
 

@@ -225,7 +225,7 @@ def inactivity_list(
 
 def guest_category_summary(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Per guest of the full list: number of distinct categories and their sorted list."""
-    return load_report(spark, data_dir, params, checkpoint=True).full_category_summary.drop("_rows")
+    return load_report(spark, data_dir, params, checkpoint=True).full_category_summary
 
 
 def guest_summary_full(
@@ -344,7 +344,7 @@ def out_of_scope_invoices(spark: SparkSession, data_dir: str, params: ReportPara
     """Invoice guests absent from the visit report, with their invoice rows."""
     r = load_report(spark, data_dir, params)
     deduped = inv.drop_exact_repeats(r.raw_invoices).withColumn("guest_code", clean_code("guest_code"))
-    return inv.out_of_scope_guests(deduped, r.best_visits)
+    return inv.out_of_scope_guests(deduped, r.best_visits, r.large_buyers)
 
 
 def future_visit_rows(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:

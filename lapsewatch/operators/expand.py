@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.benefits import benefit_keys, with_match_keys
 from lapsewatch.operators.categories import attach_category
-from lapsewatch.operators.keys import JOIN_PARTS, NULL_INVOICE_KEY, salted_join
+from lapsewatch.operators.keys import NULL_INVOICE_KEY, LargeKeys, salted_join
 from lapsewatch.params import KeyMode
 
 LIST_COLUMNS = (
@@ -37,7 +37,7 @@ def expand_to_lines(
     lines: DataFrame,
     mode: KeyMode,
     dim: DataFrame,
-    join_parts: int = JOIN_PARTS,
+    large: LargeKeys | None = None,
 ) -> DataFrame:
     """One row per (invoice row, matching benefit line); lineless invoices appear once.
 
@@ -60,8 +60,7 @@ def expand_to_lines(
         # Without the guest a null number says nothing; it would pair all guests with all lines.
         detail = detail.where(F.col("inv_key") != NULL_INVOICE_KEY)
         has_lines &= F.col("inv_key") != NULL_INVOICE_KEY
-    sizes = left.select(*keys, F.coalesce(F.col("benefit_lines"), F.lit(0)).alias("_rows"))
-    matched = salted_join(detail, left, keys, F.col("benefit_line_no"), join_parts, counts=sizes)
+    matched = salted_join(detail, left, keys, F.col("benefit_line_no"), large)
     lineless = left.where(~has_lines).select(
         *left.columns,
         F.lit(None).cast("long").alias("benefit_line_no"),
@@ -75,33 +74,29 @@ def expand_to_lines(
 def category_summary(expanded: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per guest: distinct categories sorted by code point, joined with ', ', and their count.
 
-    ``_rows`` (the guest's rows) is kept for sizing the joins that attach the summary.
-
     The distinct set is bounded by the category table, and ``collect_set`` combines
     map-side, so a guest with a third of all lines is reduced before the shuffle.
     """
     cats = F.array_sort(F.collect_set("individual_category"))
     return (
         expanded.groupBy(*scope, "guest_code")
-        .agg(cats.alias("_cats"), F.count(F.lit(1)).alias("_rows"))
+        .agg(cats.alias("_cats"))
         .select(
             *scope,
             "guest_code",
             F.size("_cats").cast("long").alias("categories"),
             F.array_join("_cats", ", ").alias("summary"),
-            "_rows",
         )
     )
 
 
 def with_summary(
-    expanded: DataFrame, summary: DataFrame, scope: Sequence[str] = (), join_parts: int = JOIN_PARTS
+    expanded: DataFrame, summary: DataFrame, scope: Sequence[str] = (), large: LargeKeys | None = None
 ) -> DataFrame:
-    """Attach each guest's category summary to all of the guest's rows (hot guests salted)."""
+    """Attach each guest's category summary to all of the guest's rows (large guests in pieces)."""
     keys = [*scope, "guest_code"]
     spread = F.xxhash64("inv_key", "benefit_line_no")
-    sizes = summary.select(*keys, "_rows")
-    return salted_join(expanded, summary.select(*keys, "summary"), keys, spread, join_parts, counts=sizes)
+    return salted_join(expanded, summary.select(*keys, "summary"), keys, spread, large)
 
 
 def list_columns(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import clean_code, local_timestamp, name_key, with_parsed_date
-from lapsewatch.operators.keys import JOIN_PARTS, first_per_key, invoice_key, salted_join
+from lapsewatch.operators.keys import LargeKeys, first_per_key, invoice_key, salted_join
 from lapsewatch.params import ReportParams
 
 INVOICE_FIELDS = ("guest_code", "invoice_no", "package_name", "package_start_date", "status")
@@ -81,14 +81,14 @@ def scope_invoices(
     best_visits: DataFrame,
     params: ReportParams,
     scope: Sequence[str] = (),
-    join_parts: int = JOIN_PARTS,
+    large: LargeKeys | None = None,
 ) -> DataFrame:
     """Scoped invoice grain: one row per (guest, invoice) of guests in the visit report.
 
     Scope depends on the guest only, so :func:`kept_invoices` may come first.  Then
     the inner join with the best-visit table (one row per guest, or per scope
     value and guest) scopes the invoices and attaches the chosen visit, phone
-    and location; a guest holding a large share of the invoices is salted over
+    and location; guests that are ``large`` are spread over
     several tasks (see :func:`salted_join`).
 
     Output: line_no, guest_code, invoice_no, inv_key, package_name,
@@ -106,8 +106,7 @@ def scope_invoices(
         visit_cols.append(F.col("location_code").alias("visit_location_code"))
     visits = best_visits.select(*visit_cols)
     first = kept_invoices(invoice_rows)
-    sizes = invoice_rows.groupBy("guest_code").agg(F.count(F.lit(1)).alias("_rows"))
-    joined = salted_join(first, visits, "guest_code", F.col("inv_key"), join_parts, counts=sizes)
+    joined = salted_join(first, visits, "guest_code", F.col("inv_key"), large)
     return with_era(joined, params)
 
 
@@ -135,12 +134,12 @@ def colliding_invoice_numbers(scoped: DataFrame, scope: Sequence[str] = ()) -> D
     )
 
 
-def out_of_scope_guests(deduped_rows: DataFrame, best_visits: DataFrame) -> DataFrame:
+def out_of_scope_guests(deduped_rows: DataFrame, best_visits: DataFrame, large: LargeKeys | None = None) -> DataFrame:
     """Invoice guests absent from the visit report, with their invoice row counts."""
     coded = deduped_rows.where(F.col("guest_code").isNotNull())
     visitors = best_visits.select("guest_code")
     return (
-        salted_join(coded, visitors, "guest_code", F.col("line_no"), how="left_anti")
+        salted_join(coded, visitors, "guest_code", F.col("line_no"), large, how="left_anti")
         .groupBy("guest_code")
         .agg(F.count(F.lit(1)).alias("invoice_rows"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.keys import JOIN_PARTS, salted_join
+from lapsewatch.operators.keys import LargeKeys, salted_join
 from lapsewatch.params import ACTIVE, CLOSED, GRAND_TOTAL, INACTIVE, ReportParams
 
 INVOICE_LIST_COLUMNS = (
@@ -46,7 +46,7 @@ def guest_summary(invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[s
 
 
 def invoice_level_list(
-    invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = (), join_parts: int = JOIN_PARTS
+    invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = (), large: LargeKeys | None = None
 ) -> DataFrame:
     """The list collapsed back to one row per (guest, invoice), without line detail.
 
@@ -55,14 +55,7 @@ def invoice_level_list(
     deriving it from the invoice grain skips a wide de-duplication shuffle.
     """
     keys = [*scope, "guest_code"]
-    joined = salted_join(
-        invoice_rows,
-        summary.select(*keys, "summary"),
-        keys,
-        F.col("inv_key"),
-        join_parts,
-        counts=summary.select(*keys, "_rows"),
-    )
+    joined = salted_join(invoice_rows, summary.select(*keys, "summary"), keys, F.col("inv_key"), large)
     return joined.select(*scope, *INVOICE_LIST_COLUMNS)
 
 

@@ -48,7 +48,7 @@ def run_counters(report: LapseReport) -> tuple[DataFrame, DataFrame, DataFrame]:
     colliding = inv.colliding_invoice_numbers(report.clean_invoices)
     return (
         vis.visit_quality_counts(report.visit_rows),
-        qa.invoice_quality_counts(report.raw_invoices, report.best_visits, report.clean_invoices, colliding),
+        qa.invoice_quality_counts(report.raw_invoices, report.best_visits, report.clean_invoices, colliding, report.large_buyers),
         qa.benefit_match_counts(report.raw_benefits, report.decided, report.params),
     )
 

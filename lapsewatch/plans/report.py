@@ -12,12 +12,13 @@ checkpoint folder, which also cuts their lineage.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions import clean_code, name_key
 from lapsewatch.operators import benefits as ben
 from lapsewatch.operators import categories as cat
 from lapsewatch.operators import expand as exp
@@ -25,6 +26,7 @@ from lapsewatch.operators import invoices as inv
 from lapsewatch.operators import rollups as rol
 from lapsewatch.operators import status as st
 from lapsewatch.operators import visits as vis
+from lapsewatch.operators.keys import WHOLE_KEY_ROWS, LargeKeys, invoice_key, large_keys
 from lapsewatch.params import KeyMode, ReportParams
 
 
@@ -59,7 +61,7 @@ class LapseReport:
         scope: Sequence[str] = (),
         persist: bool = False,
         checkpoint: bool = False,
-        join_parts: int | None = None,
+        whole_key_rows: int = WHOLE_KEY_ROWS,
     ) -> None:
         self.raw_visits = visits
         self.raw_invoices = invoices
@@ -70,12 +72,9 @@ class LapseReport:
         self.scope = tuple(scope)
         self.persist = persist
         self.checkpoint = checkpoint
-        self.join_parts = join_parts
+        self.whole_key_rows = whole_key_rows
         self._persisted: list[DataFrame] = []
 
-    def _parts(self) -> dict[str, int]:
-        return {} if self.join_parts is None else {"join_parts": self.join_parts}
-
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.checkpoint:
             from lapsewatch.session import checkpoint_root
@@ -93,6 +92,30 @@ class LapseReport:
             df.unpersist()
         self._persisted.clear()
 
+    # ---- keys too large for one task -----------------------------------------
+    @cached_property
+    def large_buyers(self) -> LargeKeys:
+        """Guests with very many invoices."""
+        guests = self.raw_invoices.select(clean_code("guest_code").alias("guest_code"))
+        return large_keys(guests, ["guest_code"], whole_rows=self.whole_key_rows)[0]
+
+    @cached_property
+    def _large_line_keys(self) -> list[LargeKeys]:
+        lines = self.raw_benefits
+        columns = {"guest_code": lambda: clean_code("guest_code"), "inv_key": lambda: invoice_key("invoice_no"), "name_key": lambda: name_key("package_name")}
+        keys = [ben.benefit_keys(self.key_mode)] + [["guest_code"]] * ("guest_code" in lines.columns)
+        return large_keys(lines.select(*(columns[c]().alias(c) for c in dict.fromkeys(sum(keys, [])))), *keys, whole_rows=self.whole_key_rows)
+
+    @property
+    def large_packages(self) -> LargeKeys:
+        """Keys that match very many benefit lines to invoices."""
+        return self._large_line_keys[0]
+
+    @property
+    def large_guests(self) -> LargeKeys:
+        """Guests with very many rows in the lists."""
+        return reduce(LargeKeys.with_those_of, self._large_line_keys[1:], self.large_buyers)
+
     # ---- visits -------------------------------------------------------------
     @cached_property
     def visit_rows(self) -> DataFrame:
@@ -109,7 +132,7 @@ class LapseReport:
 
     @cached_property
     def scoped_invoices(self) -> DataFrame:
-        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope, **self._parts())
+        return inv.scope_invoices(self.invoice_rows, self.best_visits, self.params, self.scope, self.large_buyers)
 
     @cached_property
     def clean_invoices(self) -> DataFrame:
@@ -166,7 +189,7 @@ class LapseReport:
         if "benefit_name" not in self.raw_benefits.columns:
             # Lines without names tell nothing apart; each invoice stands once, without line detail.
             rows, lines = rows.withColumn("benefit_lines", F.lit(0).cast("long")), lines.limit(0)
-        return exp.expand_to_lines(rows, lines, self.key_mode, self.category_dim, **self._parts())
+        return exp.expand_to_lines(rows, lines, self.key_mode, self.category_dim, self.large_packages)
 
     @cached_property
     def full_expanded(self) -> DataFrame:
@@ -187,12 +210,12 @@ class LapseReport:
     @cached_property
     def full_rows(self) -> DataFrame:
         """The full list with its internal columns, such as the invoice's ``line_no``."""
-        return exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, **self._parts())
+        return exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, self.large_guests)
 
     @cached_property
     def inactive_rows(self) -> DataFrame:
         """The inactivity list with its internal columns."""
-        return exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, **self._parts())
+        return exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, self.large_guests)
 
     @cached_property
     def full_list(self) -> DataFrame:
@@ -213,13 +236,11 @@ class LapseReport:
 
     @cached_property
     def full_benefit_list(self) -> DataFrame:
-        return rol.invoice_level_list(self.decided, self.full_category_summary, self.scope, **self._parts())
+        return rol.invoice_level_list(self.decided, self.full_category_summary, self.scope, self.large_buyers)
 
     @cached_property
     def full_benefit_list_inactive(self) -> DataFrame:
-        return rol.invoice_level_list(
-            self.inactive_decided, self.inactive_category_summary, self.scope, **self._parts()
-        )
+        return rol.invoice_level_list(self.inactive_decided, self.inactive_category_summary, self.scope, self.large_buyers)
 
     @cached_property
     def dated_status_pivot_full(self) -> DataFrame:

@@ -52,8 +52,7 @@ def as_of_decisions(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFr
     )
     invoices = inv.with_era(inv.kept_invoices(report.invoice_rows), report.params)
     grain = st.attach_totals(invoices, report.match_totals, report.key_mode)
-    sizes = report.invoice_rows.groupBy("guest_code").agg(F.count(F.lit(1)).alias("_rows"))
-    replay = salted_join(grain, best, "guest_code", F.col("inv_key"), counts=sizes)
+    replay = salted_join(grain, best, "guest_code", F.col("inv_key"), report.large_buyers)
     return st.decide(replay, report.params, today=F.col("as_of"))
 
 
@@ -191,6 +190,5 @@ def seen_elsewhere(by_location: LapseReport, best_visits: DataFrame) -> DataFram
     ).withColumn("days_since_seen", days)
     lately = seen.where(F.col("days_since_seen").between(0, params.threshold_days - 1))
     quiet = by_location.inactivity_invoices.select("location_code", "guest_code", "invoice_no", "match_reason", "inactive_days")
-    sizes = by_location.invoice_rows.groupBy("guest_code").agg(F.count(F.lit(1)).alias("_rows"))
     spread = F.xxhash64("location_code", "invoice_no")
-    return salted_join(quiet, lately, "guest_code", spread, counts=sizes).select(*quiet.columns, "seen_location", "seen_on", "days_since_seen")
+    return salted_join(quiet, lately, "guest_code", spread, by_location.large_buyers).select(*quiet.columns, "seen_location", "seen_on", "days_since_seen")

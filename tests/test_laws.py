@@ -143,12 +143,12 @@ def test_hot_guests_salted_over_buckets_give_the_same_list(spark, data_root):
         jobs._read(spark, data, "benefit_lines"),
         jobs._read(spark, data, "service_categories"),
         jobs.REPORT_PARAMS,
-        join_parts=20,
+        whole_key_rows=20,
     )
     hot = (
         salted.invoice_rows.groupBy("guest_code").count().where(F.col("count") >= 20).count()
     )
-    assert hot >= 1
+    assert hot >= 1 and all(k.pieces for k in (salted.large_buyers, salted.large_guests))
     con = duckdb_connection(data)
     for table, query in (
         (salted.invoice_status, "invoice_status"),
@@ -162,14 +162,16 @@ def test_hot_guests_salted_over_buckets_give_the_same_list(spark, data_root):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_plain_join(spark, how):
-    from lapsewatch.operators.keys import salted_join
+    from lapsewatch.operators.keys import large_keys, salted_join
 
     # Made-up rows: guest 'H' is hot (six rows), 'M' has no partner, one key is null.
     big = spark.createDataFrame(
         [(i, "H") for i in range(6)] + [(10, "A"), (11, "M"), (12, None)], "line_no long, guest_code string"
     )
     small = spark.createDataFrame([("H", "p1"), ("A", "p2"), ("Z", "p3")], "guest_code string, phone string")
-    salted = salted_join(big, small, "guest_code", F.col("line_no"), parts=2, how=how)
+    (large,) = large_keys(big, ["guest_code"], whole_rows=2)
+    assert list(large.pieces.values()) == [3]
+    salted = salted_join(big, small, "guest_code", F.col("line_no"), large, how=how)
     plain = big.join(small, "guest_code", how)
     assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
         map(tuple, plain.collect()), key=str
@@ -208,3 +210,17 @@ def test_changes_hold_the_current_list(spark, data_root):
     current = changes.where("change <> 'gone'").select("guest_code", "invoice_no", "phone", "match_reason")
     listed = jobs.inactivity_list_invoices(spark, data).select(*current.columns)
     assert current.exceptAll(listed).count() == 0 and listed.exceptAll(current).count() == 0
+
+
+def test_large_keys_of_several_columns_come_from_one_pass(spark):
+    from lapsewatch.operators.keys import large_keys, salted_join
+
+    # Made-up lines: one package of guest 'H' has most of them, another guest's package has no number.
+    rows = [("H", "vI1", n) for n in range(500)] + [("H", f"vJ{n}", n) for n in range(300)] + [("G", "n", n) for n in range(200)]
+    lines = spark.createDataFrame(rows, "guest_code string, inv_key string, line_no long")
+    packages, guests = large_keys(lines, ["guest_code", "inv_key"], ["guest_code"], whole_rows=100)
+    assert sorted(packages.pieces.values()) == [2, 5] and sorted(guests.pieces.values()) == [2, 8]
+    invoices = lines.select("guest_code", "inv_key").distinct()
+    joined = salted_join(lines, invoices, ["guest_code", "inv_key"], F.col("line_no"), packages)
+    assert joined.select(*lines.columns).exceptAll(lines).count() == 0 and joined.count() == len(rows)
+    assert large_keys(lines, ["guest_code"])[0].pieces == {}  # small exports are joined plainly

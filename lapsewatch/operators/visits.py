@@ -41,6 +41,30 @@ def best_visit_per_guest(
     return first_per_key(rows, [*scope, "guest_code"], order)
 
 
+def visits_by_guest(visit_rows: DataFrame, today: dt.datetime, scope: Sequence[str] = ()) -> DataFrame:
+    """Best visit (as in :func:`best_visit_per_guest`) and number of rows for each guest, rows without a guest included.
+
+    For runs that also count: both the report and its counters read this table instead of the export.
+    """
+    d = F.col("last_visit_date")
+    valid = d.isNotNull() & (d <= local_timestamp(today))
+    rank = F.struct(valid, F.when(valid, d), -F.col("line_no"))
+    others = [c for c in visit_rows.columns if c not in (*scope, "guest_code")]
+    return visit_rows.groupBy(*scope, "guest_code").agg(F.max_by(F.struct(*others), rank).alias("best"), F.count(F.lit(1)).alias("rows"))
+
+
+def visit_counts(by_guest: DataFrame) -> DataFrame:
+    """The counters of :func:`visit_quality_counts`, from the rows of :func:`visits_by_guest` without a scope."""
+    code, rows = F.col("guest_code"), F.col("rows")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+    return by_guest.agg(
+        total(rows).alias("visit_raw_rows"),
+        total(F.when(code.isNull(), rows)).alias("visit_blank_guest_code_rows"),
+        F.count(code).alias("visit_unique_guests"),
+        total(F.when(code.isNotNull(), rows - 1)).alias("visit_duplicates_dropped"),
+    )
+
+
 _EPOCH = dt.datetime(1970, 1, 1)
 
 

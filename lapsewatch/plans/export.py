@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import quality as qa
-from lapsewatch.operators import visits as vis
 from lapsewatch.operators import invoices as inv
 from lapsewatch.plans.report import LapseReport
 from lapsewatch.session import checkpoint_root, hadoop_path
@@ -47,8 +46,8 @@ def run_counters(report: LapseReport) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three one-row counter tables of a run: visits, invoices and benefit matching."""
     colliding = inv.colliding_invoice_numbers(report.clean_invoices)
     return (
-        vis.visit_quality_counts(report.visit_rows),
-        qa.invoice_quality_counts(report.raw_invoices, report.best_visits, report.clean_invoices, colliding, report.large_buyers),
+        report.visit_counts,
+        qa.invoice_quality_counts(report.raw_invoices, report.best_visits, report.clean_invoices, colliding),
         qa.benefit_match_counts(report.raw_benefits, report.decided, report.params),
     )
 
@@ -61,7 +60,7 @@ def report_metrics(report: LapseReport) -> DataFrame:
 
 def report_integrity(report: LapseReport, name: str = "report") -> DataFrame:
     """Compare the guests of the inactivity list with those of the visit export, and log an error if it names more."""
-    counted = qa.guest_count_integrity(report.inactive_decided, vis.visit_quality_counts(report.visit_rows))
+    counted = qa.guest_count_integrity(report.inactive_decided, report.visit_counts)
     row = counted.first()
     if not row.ok:
         log.error("%s: the inactivity list names %d guests, its visit export only %d", name, row.final_guests, row.visit_guests)

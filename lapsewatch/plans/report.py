@@ -121,8 +121,20 @@ class LapseReport:
     def visit_rows(self) -> DataFrame:
         return vis.clean_visit_rows(self.raw_visits)
 
+    @cached_property
+    def visits_by_guest(self) -> DataFrame:
+        """Best visit and number of rows per guest, computed once in runs that checkpoint."""
+        return self._keep(vis.visits_by_guest(self.visit_rows, self.params.today, self.scope))
+
+    @property
+    def visit_counts(self) -> DataFrame:
+        """The visit export's counters, one row."""
+        return vis.visit_counts(self.visits_by_guest) if self.checkpoint and not self.scope else vis.visit_quality_counts(self.visit_rows)
+
     @cached_property
     def best_visits(self) -> DataFrame:
+        if self.checkpoint:
+            return self.visits_by_guest.where(F.col("guest_code").isNotNull()).select(*self.scope, "guest_code", "best.*")
         return vis.best_visit_per_guest(self.visit_rows, self.params.today, self.scope)
 
     # ---- invoices -----------------------------------------------------------

@@ -3,10 +3,10 @@
 Each variant multiplies only the part of the plan that depends on the varied
 parameter.  A threshold only changes the final rule, so the invoice-grain
 decision is computed once and the thresholds are exploded onto it.  An as-of date
-changes which visit is valid, so the visit rows are exploded per date and the
-best visit is chosen per (date, guest); invoices, scope and benefit totals are
-shared by all dates.  Each multiplication is by a small fixed list, so the work
-grows linearly with the data.
+changes which visit is valid, so each guest gets one row that says from which date on
+which visit counts; packages meet that row once and are judged for every date
+after the join.  Each multiplication is by a small fixed list and behind
+the last shuffle, so the work grows linearly with the data.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import local_timestamp, whole_days_between
 from lapsewatch.operators import invoices as inv
 from lapsewatch.operators import status as st
 from lapsewatch.operators.keys import salted_join
-from lapsewatch.operators import visits as vis
 from lapsewatch.plans.report import LapseReport
 
 # Thresholds (days) of the what-if sweep.
@@ -43,16 +42,35 @@ def threshold_sweep(report: LapseReport, thresholds: Sequence[int] = SWEEP_THRES
     )
 
 
+def visit_periods(visit_rows: DataFrame, dates: Column) -> DataFrame:
+    """One row per guest with ``periods``: from which of the ascending ``dates`` on (by index) which visit counts.
+
+    The first period starts before all dates and has the guest's first row, which counts while
+    no visit has taken place.  A visit starts a period at the first date that is not before it, unless
+    a later one, or one from an earlier row of the same time, starts there too; so a guest has no
+    more periods than there are dates, and partial results combine before the shuffle.
+    """
+    visited, row = F.col("last_visit_date"), F.struct(F.col("last_visit_date").alias("visit_date"), "phone")
+    starts = F.when(visited.isNotNull(), F.size(F.filter(dates, lambda d: d < visited))).otherwise(F.size(dates))
+    by_start = visit_rows.where(F.col("guest_code").isNotNull()).groupBy("guest_code", starts.alias("start")).agg(
+        F.max_by(row, F.struct(visited, -F.col("line_no"))).alias("latest"), F.min(F.struct("line_no", row.alias("row"))).alias("first")
+    )
+    never = F.size(dates)
+    later = F.collect_list(F.when(F.col("start") < never, F.struct("start", F.col("latest").alias("visit"))))
+    before = F.struct(F.lit(-1).alias("start"), F.min("first")["row"].alias("visit"))
+    return by_start.groupBy("guest_code").agg(F.sort_array(F.concat(F.array(before), later)).alias("periods"))
+
+
 def as_of_decisions(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFrame:
     """Invoice-grain decisions replayed as of each date (column ``as_of``)."""
-    dates = F.array(*[local_timestamp(d) for d in as_of])
-    visit_rows = report.visit_rows.where(F.col("guest_code").isNotNull()).withColumn("as_of", F.explode(dates))
-    best = vis.best_visit_per_guest(visit_rows, F.col("as_of"), scope=("as_of",)).select(
-        "as_of", "guest_code", F.col("last_visit_date").alias("visit_date"), "phone"
-    )
+    dates = F.array(*[local_timestamp(d) for d in sorted(as_of)])
+    periods = visit_periods(report.visit_rows, dates)
     invoices = inv.with_era(inv.kept_invoices(report.invoice_rows), report.params)
     grain = st.attach_totals(invoices, report.match_totals, report.key_mode)
-    replay = salted_join(grain, best, "guest_code", F.col("inv_key"), report.large_buyers)
+    joined = salted_join(grain, periods, "guest_code", F.col("inv_key"), report.large_buyers)
+    valid = lambda at: F.element_at(F.filter("periods", lambda p: p["start"] <= at), -1)["visit"]
+    replay = joined.withColumn("_dated", F.explode(F.transform(dates, lambda d, at: F.struct(d.alias("as_of"), valid(at).alias("visit")))))
+    replay = replay.select("*", "_dated.as_of", "_dated.visit.*").drop("periods", "_dated")
     return st.decide(replay, report.params, today=F.col("as_of"))
 
 

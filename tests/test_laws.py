@@ -224,3 +224,26 @@ def test_large_keys_of_several_columns_come_from_one_pass(spark):
     joined = salted_join(lines, invoices, ["guest_code", "inv_key"], F.col("line_no"), packages)
     assert joined.select(*lines.columns).exceptAll(lines).count() == 0 and joined.count() == len(rows)
     assert large_keys(lines, ["guest_code"])[0].pieces == {}  # small exports are joined plainly
+
+
+def test_visit_periods_hold_the_best_visit_of_every_date(spark):
+    import random
+
+    from lapsewatch.functions import local_timestamp
+    from lapsewatch.operators.visits import best_visit_per_guest
+    from lapsewatch.plans.whatif import visit_periods
+
+    rng = random.Random(4)
+    days = [None, *(dt.datetime(2026, 1, 1) + dt.timedelta(days=n) for n in range(0, 150, 7)), dt.datetime(2026, 3, 1)]
+    rows = [(n, f"G{rng.randrange(40)}", rng.choice(days), f"p{n}") for n in range(200)]  # made-up visits
+    visits = spark.createDataFrame(rows, "line_no long, guest_code string, last_visit_date timestamp_ntz, phone string").repartition(5)
+    dates = [dt.datetime(2026, month, 1) for month in range(1, 6)]
+    found = {r.guest_code: r.periods for r in visit_periods(visits, F.array(*map(local_timestamp, dates))).collect()}
+    for at, date in enumerate(dates):
+        best = {r.guest_code: (r.last_visit_date, r.phone) for r in best_visit_per_guest(visits, date).collect()}
+        assert {guest: tuple([p for p in periods if p.start <= at][-1].visit) for guest, periods in found.items()} == best
+
+
+def test_visits_are_not_copied_for_each_date(spark, data_root):
+    plan = jobs.as_of_snapshots(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and plan.index("Generate explode") < plan.index("Join Inner")  # above the join

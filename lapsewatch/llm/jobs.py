@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import codebooks, decontaminate, mixing, neighbours, pieces, pii, quality, repeats, simhash, token_counts, token_files
+from lapsewatch.llm import codebooks, decontaminate, mixing, neighbours, pieces, pii, quality, repeats, secret_labels, secret_scan, simhash, token_counts, token_files
 from lapsewatch.llm.store import broadcast_if_small, materialise, shared_path
 
 #: Tokens that fit a training sequence.
@@ -117,3 +117,11 @@ def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: where they stand, a digest of the value, and the forest's probability."""
+    docs = _table(spark, data_dir, "documents")
+    found = materialise(secret_scan.candidates(docs), "secret-candidates")
+    judged = secret_scan.judge(found, secret_labels.labelled_findings(found), secret_scan.common_words(docs)).where("probability > 0.5")
+    return judged.select("doc_id", "word_no", "run_no", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "probability")

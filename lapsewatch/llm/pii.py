@@ -33,7 +33,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"(?<![^\W_])[^\W_]{3,}")
+TERM = re.compile(r"(?<![^\W_])[^\W_]+")
 
 SPAN = "array<struct<start: int, end: int, kind: int>>"
 NEAR = "array<struct<entity: bigint, term: string, start: int, end: int>>"
@@ -126,8 +126,7 @@ def find_personal_data(
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     found = materialise(rows.mapInArrow(scan, f"id {kind}, text_hash bigint, spans {SPAN}, near {NEAR}"), "personal-data")
-    near = found.select("id", "text_hash", F.inline("near"))
-    telling = materialise(telling_terms(found, near, docs, disclosure, least_seen, text_col), "telling-terms")
+    telling = materialise(telling_terms(found, docs, disclosure, least_seen, text_col), "telling-terms")
     terms = telling.select("term").distinct()
     few = terms.count() <= BROADCAST_ROWS
     wanted = docs.sparkSession.sparkContext.broadcast({row.term for row in terms.toLocalIterator()} if few else None)
@@ -154,7 +153,7 @@ def find_personal_data(
     return found.join(added, same, "left").select(F.col("id").alias(id_col), "text_hash", ordered.alias("spans"))
 
 
-def telling_terms(found: DataFrame, near: DataFrame, docs: DataFrame, disclosure: float, least_seen: int, text_col: str) -> DataFrame:
+def telling_terms(found: DataFrame, docs: DataFrame, disclosure: float, least_seen: int, text_col: str) -> DataFrame:
     """Pairs (``entity``, ``term``) whose mutual information is at least the given share of the entity's own."""
     total = found.count()
     # A document counts once for each entity and pair in it.

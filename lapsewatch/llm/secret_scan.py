@@ -20,6 +20,10 @@ from lapsewatch.llm.store import materialise, shared_path
 CANDIDATE = "[A-Za-z0-9+/_\\-]{16,}"
 #: Words that announce a credential.
 ANNOUNCING = "(?i)(pass|pwd|token|secret|key|auth|cred|bearer)"
+#: An assignment, with the name before it.  What follows is a candidate however short it is.
+ASSIGNMENT = ANNOUNCING + "[A-Za-z0-9_.\\-]*[\"'`\\]]*[ ]*[=:][=:> \"'`]*"
+#: What can be assigned: all up to a quote, comma, bracket or the end of the word.
+ASSIGNED = "[^\\s\"'`,;<>(){}\\[\\]]+"
 #: Frequent words of the corpus that count as its dictionary, and their letters.
 DICTIONARY_WORDS = 200
 DICTIONARY_WORD = "^[a-z]{3,10}$"
@@ -27,6 +31,9 @@ DICTIONARY_WORD = "^[a-z]{3,10}$"
 FITTED_ROWS = 20_000
 TREES, DEPTH = 30, 8
 
+#: Number of a word's first short value, beyond those of its runs.
+SHORT_RUNS = 1 << 30
+
 FEATURES = ["length", "digits", "capitals", "changes", "covered", "announced", "assigned", "quoted", "path"]
 
 
@@ -35,18 +42,31 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The first run of a word has two words and the start of its own before it, a later one the run before
     and what stands between them; so a word of many runs, such as a line of JSON, stays of its own size.
+    Values assigned to a credential's name that hold no such run follow, with ``run_no`` from SHORT_RUNS on.
     """
     words = docs.select(F.col(id_col), F.col(source_col).cast("string").alias("source"), F.split(text_col, "[\\x20\\x09-\\x0D]+").alias("words"))
     earlier = lambda k: F.coalesce(F.get("words", F.col("word_no") - k), F.lit(""))
-    return (
-        words.select(id_col, "source", "words", F.posexplode("words").alias("word_no", "word"))
-        .where((F.length("word") >= 16) & F.col("word").rlike(CANDIDATE))
+    placed = words.select(id_col, "source", "words", F.posexplode("words").alias("word_no", "word"))
+    lead = F.concat_ws(" ", earlier(2), earlier(1), F.lit(""))
+    # A value stands behind its name in the same word, or starts the word after an assignment.
+    behind = F.regexp_extract_all("word", F.lit(f"{ASSIGNMENT}({ASSIGNED})"), F.lit(2))
+    starts = F.when(lead.rlike(ASSIGNMENT + "$"), F.array(F.regexp_extract("word", f"^[\"'`]*({ASSIGNED})", 1)))
+    brief = lambda value: (value != "") & ~value.rlike(CANDIDATE)
+    short = (
+        placed.where(F.col("word").rlike("[=:]") | earlier(1).rlike("[=:][=:>\"'`]*$"))
+        .select(id_col, "word_no", "source", "word", lead.alias("lead"), F.filter(F.concat(F.coalesce(starts, F.array().cast("array<string>")), behind), brief).alias("values"))
+        .select(id_col, "word_no", "source", "word", "lead", F.posexplode("values").alias("run_no", "value"))
+        .select(id_col, "word_no", (F.col("run_no") + SHORT_RUNS).alias("run_no"), "value", "source", F.concat("lead", F.expr("substring_index(word, value, 1)")).alias("before"))
+    )
+    long = (
+        placed.where((F.length("word") >= 16) & F.col("word").rlike(CANDIDATE))
         .select(id_col, "source", "word_no", F.concat_ws(" ", earlier(2), earlier(1), F.lit("")).alias("lead"), F.split("word", CANDIDATE).alias("gaps"), F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("runs"))
         .withColumn("leads", F.concat(F.array("lead"), "runs"))
         .select(id_col, "source", "word_no", F.posexplode(F.arrays_zip("leads", "gaps", "runs")).alias("run_no", "run"))
         .where("run.runs is not null")
         .select(id_col, "word_no", "run_no", F.col("run.runs").alias("value"), "source", F.concat("run.leads", "run.gaps").alias("before"))
     )
+    return long.union(short)
 
 
 def common_words(docs: DataFrame, text_col: str = "text", limit: int = DICTIONARY_WORDS) -> list[str]:
@@ -86,10 +106,14 @@ def scan_secrets(
     can be told apart, and the probability is that of the label, or one half without labels.  Null texts have no
     candidates; repeated rows give repeated findings.
     """
-    dictionary = common_words(docs, text_col)
+    found = materialise(candidates(docs, id_col, text_col, source_col), "secret-candidates")
+    return judge(found, findings, common_words(docs, text_col), id_col)
+
+
+def judge(found: DataFrame, findings: DataFrame, dictionary: list[str], id_col: str = "doc_id") -> DataFrame:
+    """``scan_secrets`` for candidates that are at hand."""
     labelled = findings.where("is_secret is not null and value is not null").orderBy(F.xxhash64("value", "before"), "value", "before").limit(FITTED_ROWS)
     known = materialise(_described(labelled.withColumn("label", F.col("is_secret").cast("double")), dictionary), "secret-findings")
-    found = materialise(candidates(docs, id_col, text_col, source_col), "secret-candidates")
     columns = [id_col, "word_no", "run_no", "value", "source", "before"]
     labels = [row.label for row in known.select("label").distinct().collect()]
     if len(labels) < 2:
@@ -97,7 +121,7 @@ def scan_secrets(
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     fitted = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(assemble.transform(known))
     # A fitted forest keeps the session that trained it, which cannot always be sent to tasks; a loaded one does not.
-    path = shared_path(docs.sparkSession, "secret-forest")
+    path = shared_path(found.sparkSession, "secret-forest")
     fitted.save(path)
     forest = RandomForestClassificationModel.load(path)
     judged = forest.transform(assemble.transform(_described(found, dictionary)).drop("probability"))

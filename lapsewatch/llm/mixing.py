@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.store import broadcast_if_small, materialise
+from lapsewatch.llm.store import BROADCAST_ROWS, materialise
 
 #: A source gives at most so many copies of its words.
 MOST_COPIES = 3
@@ -76,11 +76,11 @@ def _meet(a: Column, x: Column) -> Column:
     )
 
 
-def _reduce(rows: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Let the documents of each source meet until one is left: those that became whole, and the leftovers."""
-    counted = rows.groupBy("source").agg(F.count("*").alias("n"))
-    groups = counted.agg(F.max("n")).first()[0] or 0
-    rows = rows.join(broadcast_if_small(counted.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+def _reduce(rows: DataFrame, groups: int) -> tuple[list[DataFrame], DataFrame]:
+    """Let the documents of each source meet until one is left: those that became whole, and the leftovers.
+
+    ``rows`` have the number ``n`` of their source's documents; ``groups`` is the largest of them.
+    """
     settled = []
     while groups:
         groups = -(-groups // GROUP) if groups > 1 else 0
@@ -109,23 +109,25 @@ def settle(shares: DataFrame) -> DataFrame:
     whichever is nearer; the words that its source is then over or under change the
     shares of all shorter documents, so a source misses its sum by half a short document, not a long one.
     """
-    rows = materialise(shares.withColumn("length", F.floor(F.log(2.0, "words") / 2)), "mix-shares")
+    sized = shares.withColumn("length", F.floor(F.log(2.0, "words") / 2))
+    counts = materialise(sized.groupBy(F.col("source").alias("s"), F.col("length").alias("l")).agg(F.count("*").alias("n")), "mix-counts")
+    few = F.broadcast if counts.count() <= BROADCAST_ROWS else lambda table: table
+    rows = materialise(sized.join(few(counts), F.col("source").eqNullSafe(F.col("s")) & (F.col("length") == F.col("l"))).drop("s", "l"), "mix-shares")
     exact = lambda column: F.sum(column.cast("decimal(30,6)")).cast("double")  # the same in any order
     words, mass = F.col("words"), F.col("mass")
     settled, owed = [], None
-    for (length,) in rows.select("length").distinct().orderBy(F.desc("length")).collect():
+    for length, most in counts.groupBy("l").agg(F.max("n")).orderBy(F.desc("l")).collect():
         part = rows.where(F.col("length") == length).drop("length")
         if owed is not None:
             room = part.groupBy(F.col("source").alias("s")).agg(exact(words - mass).alias("above"), exact(mass).alias("below"))
             paid = F.greatest(F.least("owed", "above"), -F.col("below")).alias("paid")
-            room = materialise(room.join(owed, F.col("s").eqNullSafe(F.col("of"))).select("s", "above", "below", "owed", paid), "mix-room")
-            more = F.coalesce(F.try_divide((words - mass) * F.col("paid"), F.col("above")), F.lit(0.0))
-            less = F.coalesce(F.try_divide(mass * F.col("paid"), F.col("below")), F.lit(0.0))
-            moved = mass + F.when(F.col("paid") > 0, more).when(F.col("paid") < 0, less).otherwise(0.0)
-            part = part.join(broadcast_if_small(room), F.col("source").eqNullSafe(F.col("s")), "left").select(
-                "source", "unit", "words", F.greatest(F.least(F.coalesce(moved, mass), words), F.lit(0.0)).alias("mass")
+            room = room.join(few(owed), F.col("s").eqNullSafe(F.col("of"))).select("s", "above", "below", paid)
+            share = F.when(F.col("paid") > 0, (words - mass) / F.col("above")).when(F.col("paid") < 0, mass / F.col("below"))
+            moved = F.coalesce(mass + share * F.col("paid"), mass)
+            part = part.join(few(room), F.col("source").eqNullSafe(F.col("s")), "left").select(
+                "source", "unit", "words", F.greatest(F.least(moved, words), F.lit(0.0)).alias("mass"), "n"
             )
-        done, left = _reduce(part)
+        done, left = _reduce(part, most)
         taken = 2 * mass >= words
         settled += [*done, left.select("unit", taken.alias("taken"))]
         rest = left.select(F.col("source").alias("of"), (mass - F.when(taken, words).otherwise(0.0)).alias("owed"))

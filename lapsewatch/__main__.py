@@ -3,7 +3,7 @@
     python -m lapsewatch report <data_dir> <out_dir> [--today 2026-07-10] [--threshold 60]
     python -m lapsewatch job <name> <data_dir> <out_dir> [--today ...] [--threshold ...]
 
-``report`` writes every report table under ``out_dir`` (see the README);
+``report`` publishes every report table under ``out_dir`` as one run (see the README);
 ``job`` writes the named job's result as one parquet folder, or the tables that the job
 itself writes.  An earlier result is moved to ``_replaced``.  The Spark master and
 settings come from the environment (``spark-submit`` or ``SPARK_*``).

@@ -27,7 +27,7 @@ from lapsewatch.params import KeyMode, ReportParams
 from lapsewatch.plans.export import report_integrity, report_metrics, run_counters, written_table
 from lapsewatch.plans.report import LapseReport
 from lapsewatch.session import new_work_dir
-from lapsewatch.sources.exports import read_export
+from lapsewatch.sources.exports import null_na_words, read_export
 
 log = logging.getLogger(__name__)
 
@@ -716,6 +716,50 @@ def new_branch_metrics(spark: SparkSession, data_dir: str, params: ReportParams
     return combined_metrics(branch_reports(spark, data_dir, NEW_BRANCHES, params))
 
 
+# ---- branches that upload workbooks --------------------------------------------------------------
+def _uploaded_reports(spark: SparkSession, data_dir: str, params: ReportParams):
+    from lapsewatch.plans.uploads import uploaded_reports
+
+    folder = data_dir.rstrip("/")
+    sheets, rows = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("uploaded_sheets", "uploaded_rows"))
+    categories = null_na_words(_read(spark, data_dir, "service_categories"))
+    return uploaded_reports(spark, sheets, rows, categories, params, new_work_dir(spark, "uploads"))
+
+
+def report_uploaded_branches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """The inactivity lists of all branches from the workbooks they uploaded, written as one table.
+
+    Written beside it: ``rejected_uploads``, in which no sheet has the required columns, with the headers
+    found, and ``incomplete_branches``, which have no list because an export is missing.
+    """
+    from lapsewatch.plans.export import write_tables
+    from lapsewatch.plans.uploads import combined_list
+
+    reports, root = _uploaded_reports(spark, data_dir, params), out_dir or new_work_dir(spark, "report")
+    listed = combined_list(reports)
+    name = "inactivity_list_uploaded_branches"
+    written = write_tables(spark, {name: listed, "rejected_uploads": reports.rejected, "incomplete_branches": reports.incomplete}, root)
+    for table in written[1:]:
+        if table.row_count:
+            log.warning("%s: %d, see %s", table.table_name.replace("_", " "), table.row_count, table.path)
+    return spark.read.schema(listed.schema).parquet(written[0].path)
+
+
+def unrecognized_package_statuses(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Status wordings of uploading branches that no inclusion rule knows; their quiet packages are missing from the lists.
+
+    Logs a warning for each branch that has any.
+    """
+    from lapsewatch.plans.uploads import unrecognized_statuses
+
+    found = _written(spark, "unrecognized_statuses", unrecognized_statuses(_uploaded_reports(spark, data_dir, params), params), None)
+    for row in found.groupBy("branch_code").agg(F.sum("quiet_packages").alias("n")).toLocalIterator():
+        log.warning("branch %s: %d quiet packages have a status that no rule knows", row.branch_code, row.n)
+    return found
+
+
 # ---- continuous and incremental runs ---------------------------------------------------------
 # Each run keeps its checkpoint and tables in a fresh folder under the session's
 # checkpoint folder; pass ``state_dir`` to resume an earlier run instead.

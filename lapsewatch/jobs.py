@@ -571,6 +571,23 @@ def approx_inactive_days_quantiles(
     return whatif.inactive_days_quantiles(load_report(spark, data_dir, params))
 
 
+def call_sheets_by_location(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: ReportParams = REPORT_PARAMS
+) -> DataFrame:
+    """The inactivity list as call sheets: one row per phone number, written in one folder per location.
+
+    Listed guests without any working number are written to ``guests_without_number``.
+    """
+    from lapsewatch.plans.call_sheets import call_sheets, listed_guests
+
+    root = out_dir or new_work_dir(spark, "call-sheets")
+    guests = _written(spark, "listed_guests", listed_guests(load_report(spark, data_dir, params, checkpoint=True)), None)
+    sheets = _written(spark, "call_sheets", call_sheets(guests, params.today), root)
+    sheets.withColumn("location", F.col("location_code")).write.partitionBy("location").mode("overwrite").parquet(f"{root}/by_location")
+    _written(spark, "guests_without_number", guests.where(F.col("number").isNull()).drop("number"), root)
+    return sheets
+
+
 # ---- header binding, table choice, export and the end-to-end run ---------------------------
 def bind_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binding of each export's headers to its report schema's logical fields.
@@ -717,13 +734,15 @@ def new_branch_metrics(spark: SparkSession, data_dir: str, params: ReportParams
 
 
 # ---- branches that upload workbooks --------------------------------------------------------------
+def _uploads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet") for name in ("uploaded_sheets", "uploaded_rows")]
+
+
 def _uploaded_reports(spark: SparkSession, data_dir: str, params: ReportParams):
     from lapsewatch.plans.uploads import uploaded_reports
 
-    folder = data_dir.rstrip("/")
-    sheets, rows = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("uploaded_sheets", "uploaded_rows"))
     categories = null_na_words(_read(spark, data_dir, "service_categories"))
-    return uploaded_reports(spark, sheets, rows, categories, params, new_work_dir(spark, "uploads"))
+    return uploaded_reports(spark, *_uploads(spark, data_dir), categories, params, new_work_dir(spark, "uploads"))
 
 
 def report_uploaded_branches(
@@ -760,6 +779,17 @@ def unrecognized_package_statuses(spark: SparkSession, data_dir: str, params: Re
     return found
 
 
+def package_balance_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Periods in which each package of the uploading branches had the same sessions left and status.
+
+    With the ``state_dir`` of an earlier run only uploads that have arrived since are read.
+    """
+    from lapsewatch.plans.balance_history import balance_periods, merge_uploads
+
+    shown, uploads = merge_uploads(spark, *_uploads(spark, data_dir), _state_dir(spark, "balance-history", state_dir))
+    return balance_periods(shown.read(), uploads.read())
+
+
 # ---- continuous and incremental runs ---------------------------------------------------------
 # Each run keeps its checkpoint and tables in a fresh folder under the session's
 # checkpoint folder; pass ``state_dir`` to resume an earlier run instead.

@@ -2,7 +2,7 @@
 
 Each variant multiplies only the part of the plan that depends on the varied
 parameter.  A threshold only changes the final rule, so the invoice-grain
-decision is computed once and the thresholds are exploded onto it.  An as-of date
+decision is computed once and counted for all thresholds side by side.  An as-of date
 changes which visit is valid, so each guest gets one row that says from which date on
 which visit counts; packages meet that row once and are judged for every date
 after the join.  Each multiplication is by a small fixed list and behind
@@ -32,14 +32,19 @@ def month_starts(year: int, first_month: int = 1, last_month: int = 12) -> list[
 
 
 def threshold_sweep(report: LapseReport, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
-    """Inactivity-list size per (threshold, reason) for several thresholds."""
-    base = report.decided
-    per = base.withColumn("threshold", F.explode(F.array(*[F.lit(int(t)) for t in thresholds])))
-    reason = st.match_reason(F.col("effective_status"), F.col("balance_sessions"), F.col("inactive_days"), F.col("threshold"))
-    flagged = per.withColumn("match_reason", reason).where(F.col("match_reason").isNotNull())
-    return flagged.groupBy("threshold", "match_reason").agg(
-        F.count(F.lit(1)).alias("invoices"), F.count_distinct("guest_code").alias("guests")
-    )
+    """Inactivity-list size per (threshold, reason) for several thresholds.
+
+    A package keeps its reason at every threshold that it reaches.  So packages are added up once per
+    guest and reason, for all thresholds side by side, and a guest counts wherever it has a package.
+    """
+    reason = st.match_reason(F.col("effective_status"), F.col("balance_sessions"), F.col("inactive_days"), min(thresholds))
+    flagged = report.decided.withColumn("match_reason", reason).where(F.col("match_reason").isNotNull())
+    days = F.col("inactive_days")
+    by_guest = flagged.groupBy("guest_code", "match_reason").agg(*(F.count_if(days >= t).alias(f"over_{t}") for t in thresholds))
+    sizes = (F.struct(F.sum(f"over_{t}").alias("invoices"), F.count_if(F.col(f"over_{t}") > 0).alias("guests")).alias(str(t)) for t in thresholds)
+    by_reason = by_guest.groupBy("match_reason").agg(*sizes)
+    long = by_reason.unpivot(["match_reason"], [str(t) for t in thresholds], "threshold", "size")
+    return long.select(F.col("threshold").cast("int"), "match_reason", "size.*").where("invoices > 0")
 
 
 def visit_periods(visit_rows: DataFrame, dates: Column) -> DataFrame:

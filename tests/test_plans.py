@@ -1,5 +1,7 @@
 """Physical-plan properties that keep the jobs scalable."""
 
+import re
+
 import pytest
 
 from lapsewatch import jobs
@@ -65,3 +67,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_category_dimension_is_broadcast_after_its_size_check(spark, data_root):
     plan = _plan(jobs.category_lookup(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("query", ["threshold_sweep", "control_list_subset"])
+def test_counts_over_many_groups_take_one_shuffle_by_key(spark, data_root, query):
+    plan = _plan(getattr(jobs, query)(spark, f"{data_root}/sf0.001"))
+    keyed = re.findall(r"hashpartitioning\(guest_code#\d+, (?:match_reason|invoice_no)#\d+", plan)
+    assert len(keyed) == 1, plan

@@ -1,15 +1,21 @@
 """Uploaded workbooks: all branches at once must give what each branch gives alone."""
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Row
 
 from lapsewatch import jobs
+from lapsewatch.plans.balance_history import balance_periods, merge_uploads
+from lapsewatch.plans.call_sheets import phone_number
 from lapsewatch.plans.report import LapseReport, choose_key_mode
+from lapsewatch.session import new_work_dir
 from lapsewatch.sources.exports import NA_WORDS, null_na_words
 from lapsewatch.sources.schemas import REPORT_SCHEMAS
 from lapsewatch.sources.uploads import bound_sheets
 
+PERIOD = ("branch_code", "guest_code", "invoice_no", "valid_from", "valid_to", "balance_sessions", "package_status")
 SHEETS = "sheet_id long, branch_code string, report string, uploaded_at timestamp_ntz, sheet_name string, headers array<string>"
 
 
@@ -89,3 +95,55 @@ def test_no_uploads_give_an_empty_list(spark, data_root, scratch):
     for name in ("uploaded_sheets", "uploaded_rows", "service_categories"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{scratch}/in/{name}.parquet")
     assert jobs.report_uploaded_branches(spark, f"{scratch}/in").collect() == []
+
+
+def test_balance_history_in_any_order_of_arrival(spark):
+    # Made-up uploads of one branch: (day, lines of guest, invoice, balance, status).
+    days = [
+        (1, [("A", "1", "2", "Active"), ("A", "1", "3", None), ("B", "2", None, None)]),
+        (2, [("A ", "1", "5", "Active"), ("B", "2", "x", None)]),
+        (3, [("B", "2", "1", None)]),
+        (4, [("A", "1", "5", "Active"), ("B", "2", "1", "Closed"), (None, "3", "1", None), ("C", None, "1", None)]),
+    ]
+    at = lambda day: dt.datetime(2026, 1, day)
+    headers = ["Guest Code", "Invoice No", "Balance", "Status"]
+    sheets = spark.createDataFrame([(day, "b", "benefit", at(day), "Data", headers) for day, _ in days], SHEETS)
+    lines = [(10 * day + n, day, list(cells)) for day, rows in days for n, cells in enumerate(rows)]
+    rows = spark.createDataFrame(lines, "row_id long, sheet_id long, cells array<string>")
+    expected = {
+        ("b", "A", "1", at(1), at(3), 5.0, "Active"),
+        ("b", "A", "1", at(4), None, 5.0, "Active"),
+        ("b", "B", "2", at(1), at(3), None, None),
+        ("b", "B", "2", at(3), at(4), 1.0, None),
+        ("b", "B", "2", at(4), None, 1.0, "Closed"),
+    }
+    for first in ("sheet_id in (2, 4)", "sheet_id < 3", "true"):
+        state = new_work_dir(spark, "history")
+        merge_uploads(spark, sheets.where(first), rows, state)
+        shown, uploads = merge_uploads(spark, sheets, rows, state)
+        assert sorted(map(str, balance_periods(shown.read(), uploads.read()).collect())) == sorted(
+            str(Row(**dict(zip(PERIOD, row)))) for row in expected
+        )
+
+
+def test_call_sheets_hold_each_listed_guest_once(spark, data_root, scratch):
+    found = jobs.call_sheets_by_location(spark, f"{data_root}/odd", scratch).collect()
+    called = [code for row in found for code in row.guest_codes]
+    silent = [row.guest_code for row in spark.read.parquet(f"{scratch}/guests_without_number").collect()]
+    listed = jobs.inactivity_list_invoices(spark, f"{data_root}/odd").collect()
+    assert sorted(called + silent) == sorted({row.guest_code for row in listed})
+    packages = Counter(row.guest_code for row in listed)
+    best = {row.guest_code: row for row in jobs.clean_visits(spark, f"{data_root}/odd").collect()}
+    today, never = jobs.REPORT_PARAMS.today, dt.datetime(1, 1, 1)
+    for row in found:
+        seen = lambda code: best[code].last_visit_date if (best[code].last_visit_date or dt.datetime.max) <= today else never
+        latest = max(map(seen, row.guest_codes))
+        assert row.location_code == best[min(code for code in row.guest_codes if seen(code) == latest)].location_code
+        assert row.packages == sum(packages[code] for code in row.guest_codes) and row.guest_codes == sorted(row.guest_codes)
+    assert len({row.number for row in found}) == len(found)
+
+
+def test_a_phone_number_does_not_depend_on_punctuation(spark):
+    cells = ["+1 (555) 010-2030", "555.010.2030", "1-555-010-2030", "010-2030", None, "+44 20 7946 0018 1"]
+    found = spark.createDataFrame([(c,) for c in cells], "phone string").select(phone_number("phone")).collect()
+    assert [row[0] for row in found] == ["5550102030"] * 3 + [None, None, "4420794600181"]

@@ -779,6 +779,13 @@ def unrecognized_package_statuses(spark: SparkSession, data_dir: str, params: Re
     return found
 
 
+def returns_after_listing(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
+    """Per branch, upload and reason, how many guests on that day's inactivity list have visited since."""
+    from lapsewatch.plans.returns import returns_after_listing as run
+
+    return run(spark, *_uploads(spark, data_dir), params, new_work_dir(spark, "returns"))
+
+
 def package_balance_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Periods in which each package of the uploading branches had the same sessions left and status.
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Row
 
 from lapsewatch import jobs
+from lapsewatch.params import ReportParams
 from lapsewatch.plans.balance_history import balance_periods, merge_uploads
 from lapsewatch.plans.call_sheets import phone_number
 from lapsewatch.plans.report import LapseReport, choose_key_mode
@@ -19,14 +20,14 @@ PERIOD = ("branch_code", "guest_code", "invoice_no", "valid_from", "valid_to", "
 SHEETS = "sheet_id long, branch_code string, report string, uploaded_at timestamp_ntz, sheet_name string, headers array<string>"
 
 
-def _latest_exports(data_dir, spark):
-    """Bound rows of each branch's latest exports, chosen and bound one sheet at a time."""
+def _latest_exports(data_dir, spark, until=dt.datetime.max):
+    """Bound rows of each branch's latest exports by a time, chosen and bound one sheet at a time."""
     cells = defaultdict(list)
     for row in spark.read.parquet(f"{data_dir}/uploaded_rows.parquet").collect():
         cells[row.sheet_id].append((row.row_id, [None if c in NA_WORDS else c for c in row.cells]))
     uploads = defaultdict(list)
     for sheet in spark.read.parquet(f"{data_dir}/uploaded_sheets.parquet").collect():
-        if cells[sheet.sheet_id]:
+        if cells[sheet.sheet_id] and sheet.uploaded_at <= until:
             schema = REPORT_SCHEMAS[sheet.report]
             bound = schema.bind(sheet.headers)
             places = {name: sheet.headers.index(header) for name, header in bound.items()}
@@ -147,3 +148,20 @@ def test_a_phone_number_does_not_depend_on_punctuation(spark):
     cells = ["+1 (555) 010-2030", "555.010.2030", "1-555-010-2030", "010-2030", None, "+44 20 7946 0018 1"]
     found = spark.createDataFrame([(c,) for c in cells], "phone string").select(phone_number("phone")).collect()
     assert [row[0] for row in found] == ["5550102030"] * 3 + [None, None, "4420794600181"]
+
+
+def test_returns_equal_a_run_per_listing(spark, data_root, single_runs):
+    data_dir, today = f"{data_root}/sf0.001", jobs.REPORT_PARAMS.today
+    found = {tuple(row)[:3]: tuple(row)[3:] for row in jobs.returns_after_listing(spark, data_dir).collect()}
+    assert len({branch for branch, _, _ in found}) > 3 and any(returned for _, returned in found.values())
+    branch = min(set(single_runs) & {b for b, _, _ in found})
+    since = {row.guest_code: row.last_visit_date for row in single_runs[branch].best_visits.collect()}
+    for listed_at in {at for b, at, _ in found if b == branch}:
+        exports = _latest_exports(data_dir, spark, listed_at)[branch]
+        visits, invoices, benefits = (spark.createDataFrame(*exports[report]) for report in ("visit", "invoice", "benefit"))
+        day = ReportParams(today=dt.datetime.combine(listed_at, dt.time()), threshold_days=60)
+        guests = defaultdict(set)
+        for row in LapseReport(visits, invoices, benefits, params=day).inactivity_invoices.collect():
+            guests[row.match_reason].add(row.guest_code)
+        back = lambda codes: sum(since.get(code) is not None and listed_at < since[code] <= today for code in codes)
+        assert {r: v for (b, at, r), v in found.items() if (b, at) == (branch, listed_at)} == {r: (len(g), back(g)) for r, g in guests.items()}

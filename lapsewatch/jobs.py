@@ -579,11 +579,12 @@ def call_sheets_by_location(
     Listed guests without any working number are written to ``guests_without_number``.
     """
     from lapsewatch.plans.call_sheets import call_sheets, listed_guests
+    from lapsewatch.plans.export import write_tables
 
     root = out_dir or new_work_dir(spark, "call-sheets")
     guests = _written(spark, "listed_guests", listed_guests(load_report(spark, data_dir, params, checkpoint=True)), None)
     sheets = _written(spark, "call_sheets", call_sheets(guests, params.today), root)
-    sheets.withColumn("location", F.col("location_code")).write.partitionBy("location").mode("overwrite").parquet(f"{root}/by_location")
+    write_tables(spark, {"by_location": sheets.withColumn("location", F.col("location_code"))}, root, folders_by="location")
     _written(spark, "guests_without_number", guests.where(F.col("number").isNull()).drop("number"), root)
     return sheets
 

@@ -95,13 +95,14 @@ class WrittenTable:
 
 
 def write_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", **options: str
+    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", folders_by: str | None = None, **options: str
 ) -> list[WrittenTable]:
     """Write each table to ``out_dir/<name>`` and observe its row count.
 
     All tables are written beside their places first and moved there when the last one is
     complete, so a failure leaves every earlier table as it was and nothing of the new ones.
-    Earlier tables move to ``_replaced``, which Spark's readers skip.
+    Earlier tables move to ``_replaced``, which Spark's readers skip.  ``folders_by`` names a column
+    whose values get a folder each.
     """
     checkpoint_root(spark)
     run, root = uuid.uuid4().hex, out_dir.rstrip("/")
@@ -111,7 +112,7 @@ def write_tables(
         for name, df in tables.items():
             obs = Observation(f"rows_{name}")
             counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            counted.write.format(fmt).options(**options).save(f"{root}/_staged-{run}/{name}")
+            counted.write.format(fmt).options(**options).save(f"{root}/_staged-{run}/{name}", partitionBy=folders_by)
             written.append(WrittenTable(name, f"{root}/{name}", int(obs.get["rows"])))
         for table in written:
             place, _ = hadoop_path(spark, table.path)

@@ -142,6 +142,7 @@ def test_call_sheets_hold_each_listed_guest_once(spark, data_root, scratch):
         assert row.location_code == best[min(code for code in row.guest_codes if seen(code) == latest)].location_code
         assert row.packages == sum(packages[code] for code in row.guest_codes) and row.guest_codes == sorted(row.guest_codes)
     assert len({row.number for row in found}) == len(found)
+    assert spark.read.parquet(f"{scratch}/by_location").count() == len(found)
 
 
 def test_a_phone_number_does_not_depend_on_punctuation(spark):

@@ -44,23 +44,24 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and what stands between them; so a word of many runs, such as a line of JSON, stays of its own size.
     Values assigned to a credential's name that hold no such run follow, with ``run_no`` from SHORT_RUNS on.
     """
-    split = lambda rows: rows.select(F.col(id_col), F.col(source_col).cast("string").alias("source"), F.split(text_col, "[\\x20\\x09-\\x0D]+").alias("words"))
-    place = lambda rows: split(rows).select(id_col, "source", "words", F.posexplode("words").alias("word_no", "word"))
-    earlier = lambda k: F.coalesce(F.get("words", F.col("word_no") - k), F.lit(""))
-    lead = F.concat_ws(" ", earlier(2), earlier(1), F.lit(""))
+    # Each word comes with the two before it; the whole list beside every word would grow with the square of a text.
+    words, earlier = F.split(text_col, "[\\x20\\x09-\\x0D]+"), lambda k: F.concat(F.array(*[F.lit("")] * k), F.col("words"))
+    split = lambda rows: rows.select(F.col(id_col), F.col(source_col).cast("string").alias("source"), words.alias("words"))
+    zipped = F.arrays_zip(F.col("words").alias("word"), earlier(1).alias("last"), earlier(2).alias("last_but_one"))
+    place = lambda rows: split(rows).select(id_col, "source", F.posexplode(zipped).alias("word_no", "at")).select(id_col, "source", "word_no", "at.*").where("word is not null")
+    lead = F.concat_ws(" ", "last_but_one", "last", F.lit(""))
     # A value stands behind its name in the same word, or starts the word after an assignment.
     behind = F.regexp_extract_all("word", F.lit(f"{ASSIGNMENT}({ASSIGNED})"), F.lit(2))
     starts = F.when(lead.rlike(ASSIGNMENT + "$"), F.array(F.regexp_extract("word", f"^[\"'`]*({ASSIGNED})", 1)))
     brief = lambda value: (value != "") & ~value.rlike(CANDIDATE)
     short = (
-        place(docs.where(F.col(text_col).rlike(ASSIGNMENT))).where(F.col("word").rlike("[=:]") | earlier(1).rlike("[=:][=:>\"'`]*$"))
-        .select(id_col, "word_no", "source", "word", lead.alias("lead"), F.filter(F.concat(F.coalesce(starts, F.array().cast("array<string>")), behind), brief).alias("values"))
-        .select(id_col, "word_no", "source", "word", "lead", F.posexplode("values").alias("run_no", "value"))
+        place(docs.where(F.col(text_col).rlike(ASSIGNMENT))).where(F.col("word").rlike("[=:]") | F.col("last").rlike("[=:][=:>\"'`]*$"))
+        .select(id_col, "word_no", "source", "word", lead.alias("lead"), F.posexplode(F.filter(F.concat(F.coalesce(starts, F.array().cast("array<string>")), behind), brief)).alias("run_no", "value"))
         .select(id_col, "word_no", (F.col("run_no") + SHORT_RUNS).alias("run_no"), "value", "source", F.concat("lead", F.expr("substring_index(word, value, 1)")).alias("before"))
     )
     long = (
         place(docs).where((F.length("word") >= 16) & F.col("word").rlike(CANDIDATE))
-        .select(id_col, "source", "word_no", F.concat_ws(" ", earlier(2), earlier(1), F.lit("")).alias("lead"), F.split("word", CANDIDATE).alias("gaps"), F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("runs"))
+        .select(id_col, "source", "word_no", lead.alias("lead"), F.split("word", CANDIDATE).alias("gaps"), F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("runs"))
         .withColumn("leads", F.concat(F.array("lead"), "runs"))
         .select(id_col, "source", "word_no", F.posexplode(F.arrays_zip("leads", "gaps", "runs")).alias("run_no", "run"))
         .where("run.runs is not null")

@@ -35,6 +35,14 @@ def test_short_values_are_candidates_only_behind_a_credential_name(documents):
     assert found == {(1, 2, "hunter2!"): 'password = "', (2, 0, "a1b2"): '  {"user":"jo","pwd":"', (2, 0, "x9"): '  {"user":"jo","pwd":"a1b2","token":"'}
 
 
+def test_candidates_of_a_long_text_stay_small(documents):
+    # Made-up credentials, one in each of very many words.
+    n = 40_000
+    found = secret_scan.candidates(documents([(1, "key=a1 " * n)]))
+    row = found.selectExpr("count(*) as found", "max(word_no) as last", "max(length(before)) as longest").first()
+    assert (row.found, row.last, row.longest) == (n, n - 1, len("key=a1 key=a1 key="))
+
+
 def test_a_bare_hash_gets_no_label(documents):
     value = hashlib.sha1(b"made up").hexdigest()
     texts = [f"see {value} for it", f"commit: {value}", f"token: {value}", "internationalization", "key: 1234567890123456789"]

@@ -54,6 +54,11 @@ def match_reason(status: Column, balance: Column, inactive_days: Column, thresho
     )
 
 
+def last_activity(visit: Column, created: Column, today: Column) -> Column:
+    """The visit, or the package's creation where there is none or it lies after ``today``, a data error."""
+    return F.coalesce(F.when(~(visit > today), visit), created)
+
+
 def attach_totals(scoped: DataFrame, totals: DataFrame, mode: KeyMode) -> DataFrame:
     """Left-join per-key benefit totals onto the scoped invoice grain (1:1 per key)."""
     keys = benefit_keys(mode)
@@ -81,8 +86,7 @@ def decide(
     thr = params.threshold_days if threshold is None else threshold
     thr = thr if isinstance(thr, Column) else F.lit(thr)
     today = local_timestamp(params.today) if today is None else today
-    visit = F.col("visit_date")
-    last = F.coalesce(F.when(~(visit > today), visit), F.col("package_start_date"))
+    last = last_activity(F.col("visit_date"), F.col("package_start_date"), today)
     days = whole_days_between(last, today)
     eff = effective_status(F.col("benefit_status"), F.col("status"))
     return (

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import local_timestamp, whole_days_between
@@ -66,15 +66,23 @@ def visit_periods(visit_rows: DataFrame, dates: Column) -> DataFrame:
     return by_start.groupBy("guest_code").agg(F.sort_array(F.concat(F.array(before), later)).alias("periods"))
 
 
+def _packages_with_periods(report: LapseReport, dates: Column) -> DataFrame:
+    """Every package with its totals and its guest's ``periods`` (see :func:`visit_periods`)."""
+    invoices = inv.with_era(inv.kept_invoices(report.invoice_rows), report.params)
+    grain = st.attach_totals(invoices, report.match_totals, report.key_mode)
+    return salted_join(grain, visit_periods(report.visit_rows, dates), "guest_code", F.col("inv_key"), report.large_buyers)
+
+
+def _valid_visit(at: Column) -> Column:
+    """The visit that counts at the date with index ``at``."""
+    return F.element_at(F.filter("periods", lambda p: p["start"] <= at), -1)["visit"]
+
+
 def as_of_decisions(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFrame:
     """Invoice-grain decisions replayed as of each date (column ``as_of``)."""
     dates = F.array(*[local_timestamp(d) for d in sorted(as_of)])
-    periods = visit_periods(report.visit_rows, dates)
-    invoices = inv.with_era(inv.kept_invoices(report.invoice_rows), report.params)
-    grain = st.attach_totals(invoices, report.match_totals, report.key_mode)
-    joined = salted_join(grain, periods, "guest_code", F.col("inv_key"), report.large_buyers)
-    valid = lambda at: F.element_at(F.filter("periods", lambda p: p["start"] <= at), -1)["visit"]
-    replay = joined.withColumn("_dated", F.explode(F.transform(dates, lambda d, at: F.struct(d.alias("as_of"), valid(at).alias("visit")))))
+    joined = _packages_with_periods(report, dates)
+    replay = joined.withColumn("_dated", F.explode(F.transform(dates, lambda d, at: F.struct(d.alias("as_of"), _valid_visit(at).alias("visit")))))
     replay = replay.select("*", "_dated.as_of", "_dated.visit.*").drop("periods", "_dated")
     return st.decide(replay, report.params, today=F.col("as_of"))
 
@@ -84,15 +92,21 @@ def status_history(report: LapseReport, as_of: Sequence[dt.datetime]) -> DataFra
 
     ``as_of`` are consecutive month starts.  ``months_listed`` counts those up to and including
     the row's own on which the package was listed without a gap; null invoice numbers of a guest are one package.
+    Each package is judged for all dates within its own row, so the months are never shuffled or sorted.
     """
-    listed = as_of_decisions(report, as_of).where(F.col("match_reason").isNotNull())
-    month = F.year("as_of") * 12 + F.month("as_of")
-    package = Window.partitionBy("guest_code", "inv_key")
-    # Month number minus place in the list is the same along an unbroken run.
-    runs = listed.withColumn("_run", month - F.row_number().over(package.orderBy("as_of")))
-    months = F.row_number().over(Window.partitionBy("guest_code", "inv_key", "_run").orderBy("as_of"))
-    return runs.select(
-        F.to_date("as_of").alias("as_of"), "guest_code", "invoice_no", "match_reason", F.col("inactive_days").cast("int"), months.alias("months_listed")
+    dates, threshold = F.array(*[local_timestamp(d) for d in sorted(as_of)]), F.lit(report.params.threshold_days)
+    status = st.effective_status(F.col("benefit_status"), F.col("status"))
+    # Only the inactive days depend on the date; a package has the same reason whenever it is quiet.
+    reason = st.match_reason(status, F.col("balance_sessions"), threshold, threshold)
+    packages = _packages_with_periods(report, dates).withColumn("match_reason", reason).where(F.col("match_reason").isNotNull())
+    idle = lambda d, at: whole_days_between(st.last_activity(_valid_visit(at)["visit_date"], F.col("package_start_date"), d), d).cast("int")
+    judged = packages.select("guest_code", "invoice_no", "match_reason", F.transform(dates, idle).alias("_days"))
+    quiet = lambda days: F.coalesce(days >= threshold, F.lit(False))
+    gaps = F.filter(F.transform("_days", lambda days, at: F.when(~quiet(days), at)), lambda at: at.isNotNull())
+    listed = judged.select("guest_code", "invoice_no", "match_reason", gaps.alias("_gaps"), F.posexplode("_days").alias("_at", "inactive_days"))
+    last_gap = F.coalesce(F.array_max(F.filter("_gaps", lambda gap: gap < F.col("_at"))), F.lit(-1))
+    return listed.where(quiet(F.col("inactive_days"))).select(
+        F.to_date(F.get(dates, F.col("_at"))).alias("as_of"), "guest_code", "invoice_no", "match_reason", "inactive_days", (F.col("_at") - last_gap).alias("months_listed")
     )
 
 

@@ -74,3 +74,9 @@ def test_counts_over_many_groups_take_one_shuffle_by_key(spark, data_root, query
     plan = _plan(getattr(jobs, query)(spark, f"{data_root}/sf0.001"))
     keyed = re.findall(r"hashpartitioning\(guest_code#\d+, (?:match_reason|invoice_no)#\d+", plan)
     assert len(keyed) == 1, plan
+
+
+def test_status_history_neither_shuffles_nor_sorts_months(spark, data_root):
+    plan = _plan(jobs.guest_status_history(spark, f"{data_root}/sf0.001"))
+    behind = plan.split("Generate posexplode(")[0]
+    assert not re.search("Exchange|Sort|Window|Join", behind), behind

@@ -225,7 +225,7 @@ def inactivity_list(
 
 def guest_category_summary(spark: SparkSession, data_dir: str, params: ReportParams = REPORT_PARAMS) -> DataFrame:
     """Per guest of the full list: number of distinct categories and their sorted list."""
-    return load_report(spark, data_dir, params, checkpoint=True).full_category_summary
+    return load_report(spark, data_dir, params, checkpoint=True).full_category_summary.drop("inactive_summary")
 
 
 def guest_summary_full(

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.session import checkpoint_root
+from lapsewatch.session import materialise, shared_path
 
+__all__ = ["BROADCAST_ROWS", "broadcast_if_small", "materialise", "shared_path"]
 
 #: Tables of words are broadcast up to so many rows (some 50 MB) and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
@@ -17,20 +16,3 @@ BROADCAST_ROWS = 500_000
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, with a broadcast hint if its rows are few."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
-def shared_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under the shared checkpoint folder; Spark's writers create it."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table and read it back.
-
-    Later steps start from the table instead of recomputing ``df``, and lose
-    nothing when an executor goes away.  The table stays in the checkpoint
-    folder, because the returned DataFrame is read after this call.
-    """
-    path = shared_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

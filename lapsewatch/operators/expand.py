@@ -74,29 +74,35 @@ def expand_to_lines(
 def category_summary(expanded: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per guest: distinct categories sorted by code point, joined with ', ', and their count.
 
+    ``inactive_summary`` is that of the guest's packages on the inactivity list, null if there are none.
+
     The distinct set is bounded by the category table, and ``collect_set`` combines
     map-side, so a guest with a third of all lines is reduced before the shuffle.
     """
-    cats = F.array_sort(F.collect_set("individual_category"))
+    cats = lambda category: F.array_sort(F.collect_set(category))
+    listed = F.when(F.col("match_reason").isNotNull(), F.col("individual_category"))
     return (
         expanded.groupBy(*scope, "guest_code")
-        .agg(cats.alias("_cats"))
+        .agg(cats("individual_category").alias("_cats"), cats(listed).alias("_listed"))
         .select(
             *scope,
             "guest_code",
             F.size("_cats").cast("long").alias("categories"),
             F.array_join("_cats", ", ").alias("summary"),
+            F.when(F.size("_listed") > 0, F.array_join("_listed", ", ")).alias("inactive_summary"),
         )
     )
 
 
 def with_summary(
-    expanded: DataFrame, summary: DataFrame, scope: Sequence[str] = (), large: LargeKeys | None = None
+    invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = (), large: LargeKeys | None = None
 ) -> DataFrame:
-    """Attach each guest's category summary to all of the guest's rows (large guests in pieces)."""
+    """Attach each guest's category summaries to all of the guest's invoices (large guests in pieces).
+
+    Before the expansion, so that no benefit line is shuffled for them.
+    """
     keys = [*scope, "guest_code"]
-    spread = F.xxhash64("inv_key", "benefit_line_no")
-    return salted_join(expanded, summary.select(*keys, "summary"), keys, spread, large)
+    return salted_join(invoice_rows, summary.select(*keys, "summary", "inactive_summary"), keys, F.col("inv_key"), large)
 
 
 def list_columns(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -82,6 +82,17 @@ def scope_invoices(
     params: ReportParams,
     scope: Sequence[str] = (),
     large: LargeKeys | None = None,
+) -> DataFrame:
+    """Scoped invoice grain of cleaned invoice rows: see :func:`scope_kept_invoices`."""
+    return scope_kept_invoices(kept_invoices(invoice_rows), best_visits, params, scope, large)
+
+
+def scope_kept_invoices(
+    kept: DataFrame,
+    best_visits: DataFrame,
+    params: ReportParams,
+    scope: Sequence[str] = (),
+    large: LargeKeys | None = None,
 ) -> DataFrame:
     """Scoped invoice grain: one row per (guest, invoice) of guests in the visit report.
 
@@ -93,7 +104,7 @@ def scope_invoices(
 
     Output: line_no, guest_code, invoice_no, inv_key, package_name,
     package_start_date (parsed), status, package_year_bucket, visit_date, phone,
-    visit_line_no and the scope and location columns.
+    visit_line_no, the scope and location columns and further columns of ``kept``.
     """
     visit_cols = [
         *scope,
@@ -105,8 +116,7 @@ def scope_invoices(
     if "location_code" in best_visits.columns and "location_code" not in scope:
         visit_cols.append(F.col("location_code").alias("visit_location_code"))
     visits = best_visits.select(*visit_cols)
-    first = kept_invoices(invoice_rows)
-    joined = salted_join(first, visits, "guest_code", F.col("inv_key"), large)
+    joined = salted_join(kept, visits, "guest_code", F.col("inv_key"), large)
     return with_era(joined, params)
 
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.keys import LargeKeys, salted_join
 from lapsewatch.params import ACTIVE, CLOSED, GRAND_TOTAL, INACTIVE, ReportParams
 
 INVOICE_LIST_COLUMNS = (
@@ -45,18 +44,14 @@ def guest_summary(invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[s
     )
 
 
-def invoice_level_list(
-    invoice_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = (), large: LargeKeys | None = None
-) -> DataFrame:
+def invoice_level_list(invoice_rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The list collapsed back to one row per (guest, invoice), without line detail.
 
     Equal to dropping the line columns of the expanded list and merging the now
     identical rows, because the invoice grain is unique per (guest, invoice);
     deriving it from the invoice grain skips a wide de-duplication shuffle.
     """
-    keys = [*scope, "guest_code"]
-    joined = salted_join(invoice_rows, summary.select(*keys, "summary"), keys, F.col("inv_key"), large)
-    return joined.select(*scope, *INVOICE_LIST_COLUMNS)
+    return invoice_rows.select(*scope, *INVOICE_LIST_COLUMNS)
 
 
 def dated_status_pivot(invoice_rows: DataFrame, params: ReportParams) -> DataFrame:

@@ -1,8 +1,8 @@
 """Writing a report run's tables, one folder per table, and the end-to-end run.
 
-The run's heavy intermediates (the invoice-grain decision and both expanded
-lists) are computed first into Spark's reliable checkpoint folder
-(``checkpoint()`` cuts the lineage and survives the loss of executors); the
+The run's heavy intermediates (the invoice-grain decision and the expanded
+list) are written first as tables in Spark's checkpoint folder
+(which cuts the lineage and survives the loss of executors); the
 tables are cheap projections and rollups of those.  They are written beside their
 places and moved to ``<out_dir>/<table>`` when all are complete, so a failure leaves earlier
 outputs untouched and a rerun with the same inputs replaces every table with
@@ -72,8 +72,7 @@ def report_tables(report: LapseReport) -> dict[str, DataFrame]:
 
     The heavy intermediates are materialised here, before anything is written.
     """
-    report.full_expanded
-    report.inactive_expanded
+    report.full_rows
     return {
         "full_list": report.full_list,
         "inactivity_list": report.inactivity_list,

@@ -5,7 +5,7 @@ outputs of one run.  Every attribute is a lazy DataFrame built once and shared,
 so the lists, rollups and counters of a run read the same cleaned inputs; with
 ``persist=True`` the invoice-grain decision and the expanded lists are kept
 (memory and disk) for runs that write many outputs, and with
-``checkpoint=True`` they are computed once into the session's reliable
+``checkpoint=True`` they are written once as compressed tables in the session's
 checkpoint folder, which also cuts their lineage.
 """
 
@@ -28,6 +28,7 @@ from lapsewatch.operators import status as st
 from lapsewatch.operators import visits as vis
 from lapsewatch.operators.keys import WHOLE_KEY_ROWS, LargeKeys, invoice_key, large_keys
 from lapsewatch.params import KeyMode, ReportParams
+from lapsewatch.session import materialise
 
 
 def choose_key_mode(benefit_columns: Sequence[str], invoice_columns: Sequence[str]) -> KeyMode:
@@ -77,10 +78,7 @@ class LapseReport:
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.checkpoint:
-            from lapsewatch.session import checkpoint_root
-
-            checkpoint_root(df.sparkSession)
-            return df.checkpoint(eager=True)
+            return materialise(df, "report-rows")
         if self.persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(df)
@@ -174,8 +172,10 @@ class LapseReport:
     @cached_property
     def decided(self) -> DataFrame:
         """Scoped invoice grain with totals and every rule column (internal columns kept)."""
-        grain = st.attach_totals(self.scoped_invoices, self.match_totals, self.key_mode)
-        return self._keep(st.decide(grain, self.params))
+        # Invoices lie by the totals' key already; the visits are joined by guest afterwards.
+        grain = st.attach_totals(inv.kept_invoices(self.invoice_rows), self.match_totals, self.key_mode)
+        scoped = inv.scope_kept_invoices(grain, self.best_visits, self.params, self.scope, self.large_buyers)
+        return self._keep(st.decide(scoped, self.params))
 
     @cached_property
     def invoice_status(self) -> DataFrame:
@@ -203,31 +203,40 @@ class LapseReport:
             rows, lines = rows.withColumn("benefit_lines", F.lit(0).cast("long")), lines.limit(0)
         return exp.expand_to_lines(rows, lines, self.key_mode, self.category_dim, self.large_packages)
 
-    @cached_property
-    def full_expanded(self) -> DataFrame:
-        return self._keep(self._expanded(self.decided))
-
-    @cached_property
+    @property
     def inactive_expanded(self) -> DataFrame:
-        return self._keep(self._expanded(self.inactive_decided))
+        """Benefit lines of the inactivity list with their categories, without summaries."""
+        return self._expanded(self.inactive_decided)
 
     @cached_property
     def full_category_summary(self) -> DataFrame:
-        return exp.category_summary(self.full_expanded, self.scope)
+        """Category summaries of each guest: over all packages and over those of the inactivity list."""
+        return self._keep(exp.category_summary(self._expanded(self.decided), self.scope))
 
     @cached_property
     def inactive_category_summary(self) -> DataFrame:
-        return exp.category_summary(self.inactive_expanded, self.scope)
+        listed = self.full_category_summary.where(F.col("inactive_summary").isNotNull())
+        return listed.select(*self.scope, "guest_code", F.col("inactive_summary").alias("summary"))
+
+    @cached_property
+    def summarised(self) -> DataFrame:
+        """The decided invoices with both category summaries of their guest."""
+        return self._keep(exp.with_summary(self.decided, self.full_category_summary, self.scope, self.large_guests))
 
     @cached_property
     def full_rows(self) -> DataFrame:
-        """The full list with its internal columns, such as the invoice's ``line_no``."""
-        return exp.with_summary(self.full_expanded, self.full_category_summary, self.scope, self.large_guests)
+        """The full list with the invoice's ``line_no`` and the guest's ``inactive_summary``."""
+        return self._keep(self._expanded(self.summarised).select(*self.scope, "line_no", *exp.LIST_COLUMNS, "inactive_summary"))
+
+    @staticmethod
+    def _inactive(rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that are on the inactivity list, with its summary."""
+        return rows.where(F.col("match_reason").isNotNull()).withColumn("summary", F.col("inactive_summary"))
 
     @cached_property
     def inactive_rows(self) -> DataFrame:
-        """The inactivity list with its internal columns."""
-        return exp.with_summary(self.inactive_expanded, self.inactive_category_summary, self.scope, self.large_guests)
+        """The inactivity list with the invoice's ``line_no``."""
+        return self._inactive(self.full_rows)
 
     @cached_property
     def full_list(self) -> DataFrame:
@@ -248,11 +257,11 @@ class LapseReport:
 
     @cached_property
     def full_benefit_list(self) -> DataFrame:
-        return rol.invoice_level_list(self.decided, self.full_category_summary, self.scope, self.large_buyers)
+        return rol.invoice_level_list(self.summarised, self.scope)
 
     @cached_property
     def full_benefit_list_inactive(self) -> DataFrame:
-        return rol.invoice_level_list(self.inactive_decided, self.inactive_category_summary, self.scope, self.large_buyers)
+        return rol.invoice_level_list(self._inactive(self.summarised), self.scope)
 
     @cached_property
     def dated_status_pivot_full(self) -> DataFrame:

@@ -80,3 +80,12 @@ def test_status_history_neither_shuffles_nor_sorts_months(spark, data_root):
     plan = _plan(jobs.guest_status_history(spark, f"{data_root}/sf0.001"))
     behind = plan.split("Generate posexplode(")[0]
     assert not re.search("Exchange|Sort|Window|Join", behind), behind
+
+
+def _written_without_shuffle(report):
+    lists = (report.full_list, report.inactivity_list, report.full_benefit_list, report.full_benefit_list_inactive)
+    assert not any("Exchange" in _plan(df) for df in lists)
+
+
+def test_lists_of_a_run_are_expanded_once(spark, data_root):
+    _written_without_shuffle(jobs.load_report(spark, f"{data_root}/sf0.001", checkpoint=True))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from lapsewatch import jobs
+from lapsewatch.plans.export import bound_report_inputs
+from lapsewatch.plans.report import LapseReport
 
 BATCH_QUERIES = [
     "clean_visits",
@@ -89,3 +91,8 @@ def _written_without_shuffle(report):
 
 def test_lists_of_a_run_are_expanded_once(spark, data_root):
     _written_without_shuffle(jobs.load_report(spark, f"{data_root}/sf0.001", checkpoint=True))
+
+
+def test_lists_of_a_run_over_bound_exports_are_expanded_once(spark, data_root):
+    inputs = bound_report_inputs(spark, f"{data_root}/sf0.001")
+    _written_without_shuffle(LapseReport(**inputs, params=jobs.REPORT_PARAMS, checkpoint=True))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from lapsewatch import jobs
+from lapsewatch.operators.expand import LIST_COLUMNS
+from lapsewatch.plans import readable
 from lapsewatch.plans.export import bound_report_inputs
 from lapsewatch.plans.report import LapseReport
 
@@ -96,3 +98,10 @@ def test_lists_of_a_run_are_expanded_once(spark, data_root):
 def test_lists_of_a_run_over_bound_exports_are_expanded_once(spark, data_root):
     inputs = bound_report_inputs(spark, f"{data_root}/sf0.001")
     _written_without_shuffle(LapseReport(**inputs, params=jobs.REPORT_PARAMS, checkpoint=True))
+
+
+def test_only_shown_columns_are_sorted_for_staff(spark, data_root, scratch, monkeypatch):
+    sorted_columns, numbered = [], readable.numbered
+    monkeypatch.setattr(readable, "numbered", lambda rows, *order: sorted_columns.append(set(rows.columns)) or numbered(rows, *order))
+    jobs.write_readable_reports(spark, f"{data_root}/sf0.001", scratch)
+    assert sorted_columns == [{"line_no", *LIST_COLUMNS}] * 2

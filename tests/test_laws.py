@@ -160,6 +160,36 @@ def test_hot_guests_salted_over_buckets_give_the_same_list(spark, data_root):
         assert problem is None, f"{query}: {problem}"
 
 
+@pytest.mark.parametrize("whole_key_rows", [1_000_000, 1])
+@pytest.mark.parametrize("checkpoint", [False, True])
+@pytest.mark.parametrize("mode, summaries", [
+    (KeyMode.GUEST_INVOICE, {"g1": ("Facial, Hair, Other", "Facial, Other"), "g2": ("Hair", None)}),
+    (KeyMode.INVOICE, {"g1": ("Facial, Hair, Other", "Facial, Other"), "g2": ("Other", None)}),
+])
+def test_category_summaries_cover_all_lines_of_a_guest(spark, mode, summaries, checkpoint, whole_key_rows):
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    report = jobs.LapseReport(
+        table([(1, "g1", "2026-01-01"), (2, "g2", "2026-07-01")], "line_no long, guest_code string, last_visit_date string"),
+        table(
+            [(1, "g1", "a", "Active"), (2, "g1", "b", "Paused"), (3, "g1", "c", "Active"), (4, "g2", None, "Active")],
+            "line_no long, guest_code string, invoice_no string, status string",
+        ).selectExpr("*", "'p' as package_name", "'2025-01-01' as package_start_date"),
+        table(
+            [(1, "g1", "a", "peel"), (2, "g1", "a", "peel"), (3, "g1", "b", "cut"), (4, "g1", "b", None), (5, "g2", None, "cut")],
+            "line_no long, guest_code string, invoice_no string, benefit_name string",
+        ).selectExpr("*", "'1' as balance_qty"),
+        table([(1, "Peel", "Facial"), (2, "Cut", "Hair")], "line_no long, service_name string, treatment_type string"),
+        jobs.REPORT_PARAMS,
+        key_mode=mode,
+        checkpoint=checkpoint,
+        whole_key_rows=whole_key_rows,
+    )
+    rows = report.full_rows.select("guest_code", "summary", "inactive_summary").distinct().collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == summaries and len(rows) == 2
+    assert {r.guest_code: r.summary for r in report.guest_summary_full.collect()} == {g: s[0] for g, s in summaries.items()}
+    assert {r.guest_code: r.summary for r in report.guest_summary_inactive.collect()} == {"g1": summaries["g1"][1]}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_plain_join(spark, how):
     from lapsewatch.operators.keys import large_keys, salted_join

@@ -6,7 +6,7 @@ import pytest
 
 from lapsewatch import jobs
 from lapsewatch.operators.expand import LIST_COLUMNS
-from lapsewatch.plans import readable
+from lapsewatch.plans import readable, report as report_plan
 from lapsewatch.plans.export import bound_report_inputs
 from lapsewatch.plans.report import LapseReport
 
@@ -100,6 +100,16 @@ def test_lists_of_a_run_over_bound_exports_are_expanded_once(spark, data_root):
     _written_without_shuffle(LapseReport(**inputs, params=jobs.REPORT_PARAMS, checkpoint=True))
 
 
+def test_a_run_brings_its_invoices_to_their_guests_once(spark, data_root, no_broadcast, monkeypatch):
+    plans, keep = [], report_plan.materialise
+    monkeypatch.setattr(report_plan, "materialise", lambda df, purpose: plans.append(_plan(df)) or keep(df, purpose))
+    inputs = bound_report_inputs(spark, f"{data_root}/sf0.001")
+    LapseReport(**inputs, params=jobs.REPORT_PARAMS, checkpoint=True).full_rows
+    by_guest = [len(re.findall(r"Exchange hashpartitioning\(guest_code#\d+, \d+\)", plan)) for plan in plans]
+    # the visits, the invoices with their guests' best visits, and the lists
+    assert by_guest == [1, 2, 0], plans
+
+
 def test_only_shown_columns_are_sorted_for_staff(spark, data_root, scratch, monkeypatch):
     sorted_columns, numbered = [], readable.numbered
     monkeypatch.setattr(readable, "numbered", lambda rows, *order: sorted_columns.append(set(rows.columns)) or numbered(rows, *order))
